@@ -96,9 +96,21 @@ def parse_datetime(text: Column, formats=DELIVERY_FORMATS,
     ``timestamp_ntz``; the session zone is only used for the round trip
     through Spark's parser and cancels out.
     """
-    cleaned = strip_weekday(trim_space(text))
-    parsed = F.coalesce(*[F.try_to_timestamp(cleaned, F.lit(f)) for f in formats])
-    parsed = parsed.cast("timestamp_ntz")
-    if earliest is not None:
-        parsed = F.when(parsed >= ts_lit(earliest), parsed)
-    return parsed
+    return keep_from(parse_cleaned(clean_date_text(text), formats), earliest)
+
+
+def clean_date_text(text: Column) -> Column:
+    """Trimmed text without a leading weekday, ready for :func:`parse_cleaned`."""
+    return strip_weekday(trim_space(text))
+
+
+def parse_cleaned(cleaned: Column, formats=DELIVERY_FORMATS) -> Column:
+    """First layout that reads ``cleaned`` completely, as ``timestamp_ntz``."""
+    return F.coalesce(*[F.try_to_timestamp(cleaned, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+
+
+def keep_from(parsed: Column, earliest: datetime | None = EARLIEST_DATETIME) -> Column:
+    """``parsed`` when on or after ``earliest``, else null."""
+    if earliest is None:
+        return parsed
+    return F.when(parsed >= ts_lit(earliest), parsed)
