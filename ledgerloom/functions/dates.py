@@ -68,7 +68,7 @@ def add_days(col: Column | str, days: int, keep_time: bool = True) -> Column:
     """Shift by whole days; timestamps keep their time of day unless ``keep_time`` is off."""
     col = F.col(col) if isinstance(col, str) else col
     if keep_time:
-        return F.timestampadd("DAY", F.lit(days), col)
+        return F.timestamp_add("DAY", F.lit(days), col)
     return F.date_add(F.to_date(col), days)
 
 

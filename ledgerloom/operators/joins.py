@@ -43,4 +43,4 @@ def flag_existing(df: DataFrame, existing: DataFrame, keys, flag: str) -> DataFr
     keys = _keys(keys)
     marks = existing.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
     out = df.join(marks, on=keys, how="left")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

@@ -55,8 +55,8 @@ def applied_flags(updates: DataFrame, target: DataFrame, keys, flag: str,
     if where is not None:
         hits = hits.where(where)
     marks = hits.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
-    return updates.join(marks, on=keys, how="left").withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False)))
+    return updates.join(marks, on=keys, how="left").select(
+        *updates.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def replace_key_groups(target: DataFrame, replacement: DataFrame, keys) -> DataFrame:
