@@ -21,6 +21,7 @@ from ..functions.dates import ts_lit
 from ..operators.joins import exclude_existing
 from ..operators.mutations import new_value, number_copies, replace_key_groups, update_by_key
 from ..operators.ordering import assign_ids, first_per_key
+from ..session import cut_lineage
 from ..sources.tables import append_rows
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 from .promotion import next_id
@@ -133,8 +134,12 @@ def profile_after_grant(profile: DataFrame, granted: DataFrame, promo: Promotion
 
 def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
                   as_of=QUALIFY_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """``(tracker, ledger, profile, new_ledger_rows)`` after granting."""
-    granted = granted_awards(tables, promo)
+    """``(tracker, ledger, profile, new_ledger_rows)`` after granting.
+
+    Only the granted set (one row per grant) is materialised; the three
+    tables are the old tables joined with it, written once by the caller.
+    """
+    granted = cut_lineage(granted_awards(tables, promo))
     new_rows = ledger_rows(granted, tables.ledger, promo, as_of)
     return (tracker_after_grant(tables.tracker, granted, promo),
             tables.ledger.unionByName(new_rows),

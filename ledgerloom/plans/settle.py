@@ -157,7 +157,9 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
                   .withColumn("point_status", F.when(F.col("qualified") & F.col("ledger_applied")
                                                      & F.col("profile_applied"), F.lit("A")).otherwise(F.lit("E"))))
         result = result.select(*OUTCOME_COLUMNS)
-        targets, profiles, result = _checkpointed(targets), _checkpointed(profiles), _checkpointed(result)
+        if rank < passes:
+            # The next pass reads these several times; the last pass's output is read once.
+            targets, profiles, result = _checkpointed(targets), _checkpointed(profiles), _checkpointed(result)
         outcomes = result if outcomes is None else outcomes.unionByName(result)
 
     if outcomes is None:

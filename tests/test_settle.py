@@ -56,3 +56,25 @@ def test_balances_never_go_negative(spark, sf_odd):
     _, _, profile, _ = T.settle(t)
     assert profile.where("pending_points < 0 or active_points < 0").count() == before
     assert profile.count() == t.profile.count()
+
+
+def test_daily_run_is_written_whole_and_resumes(spark, sf_small, scratch):
+    from datetime import date
+
+    from ledgerloom.plans import daily as D
+    sources = PromotionTables.load(spark, sf_small)
+    root = scratch + "/days"
+    first = D.run_days(spark, sources, root, date(2021, 3, 10), date(2021, 3, 11))
+    assert D.latest_complete_day(spark, root, date(2021, 3, 10), date(2021, 3, 12)) == date(2021, 3, 11)
+    # Resume: the two completed days are read back, only the third is computed.
+    resumed = D.run_days(spark, sources, root, date(2021, 3, 10), date(2021, 3, 12))
+    direct = D.run_days(spark, sources, scratch + "/direct", date(2021, 3, 10), date(2021, 3, 12))
+    for a, b in [(resumed.tracker, direct.tracker), (resumed.ledger, direct.ledger),
+                 (resumed.profile, direct.profile)]:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert first.tracker.count() <= resumed.tracker.count()
+    # A rerun of a day grants nothing twice.
+    again, report = D.run_day(resumed, as_of=datetime(2021, 3, 12, 12))
+    granted = {r.step: r.applied for r in report.collect()}["granted"]
+    assert granted == 0 or again.ledger.where("event_type = 'CourtesyPoint' and status = 'P'") \
+        .groupBy("customer_number").count().where("count > 1").count() == 0
