@@ -102,6 +102,18 @@ def code_usage(items: DataFrame, history: DataFrame, retired: DataFrame) -> Data
         F.coalesce(F.col("_r"), F.lit(False)).alias("retired"))
 
 
+def code_backlog(items: DataFrame, retired: DataFrame, batch: int = BATCH,
+                 limit: int | None = LIMIT) -> DataFrame:
+    """Per retired code with live items: how many wait, how many this run moves, and in which batches."""
+    chosen = select_retired(items, retired).select("transaction_number", "promotion_code")
+    planned = chosen.join(archive_batches(items, retired, batch, limit), "transaction_number", "left")
+    return planned.groupBy("promotion_code").agg(
+        F.count(F.lit(1)).alias("live_items"),
+        F.count("batch_number").alias("moved_this_run"),
+        F.min("batch_number").alias("first_batch"),
+        F.max("batch_number").alias("last_batch"))
+
+
 # Folder-level entry points.
 
 def _load(spark: SparkSession, folder: str):
@@ -145,3 +157,8 @@ def archive_overlap_items_from_folder(spark: SparkSession, folder: str) -> DataF
 
 def promotion_code_usage_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return code_usage(*_load(spark, folder))
+
+
+def archive_code_backlog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    items, _, retired = _load(spark, folder)
+    return code_backlog(items, retired)

@@ -57,3 +57,9 @@ WITH c AS (
 SELECT promotion_code, CAST(SUM(l) AS BIGINT) AS live_items, CAST(SUM(h) AS BIGINT) AS history_items,
        COALESCE(promotion_code IN (SELECT promotion_code FROM retired_codes), false) AS retired
 FROM c GROUP BY promotion_code"""
+
+ARCHIVE_CODE_BACKLOG_SQL = "WITH " + RETIRED_CTE + """
+SELECT r.promotion_code, COUNT(*) AS live_items, COUNT(m.batch_number) AS moved_this_run,
+       MIN(m.batch_number) AS first_batch, MAX(m.batch_number) AS last_batch
+FROM retired r LEFT JOIN moved m ON m.transaction_number = r.transaction_number
+GROUP BY r.promotion_code"""

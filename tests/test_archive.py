@@ -18,6 +18,7 @@ CASES = [
     (A.archive_live_items_from_folder, S.ARCHIVE_LIVE_ITEMS_SQL),
     (A.archive_overlap_items_from_folder, S.ARCHIVE_OVERLAP_ITEMS_SQL),
     (A.promotion_code_usage_from_folder, S.PROMOTION_CODE_USAGE_SQL),
+    (A.archive_code_backlog_from_folder, S.ARCHIVE_CODE_BACKLOG_SQL),
 ]
 
 
