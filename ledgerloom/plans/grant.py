@@ -42,7 +42,8 @@ def new_award_worklist(tracker: DataFrame, ledger: DataFrame,
     fresh = tracker.where(F.col("point_status").isNull()).select(
         "tracker_id", "customer_number", "qualify_invoice_number", "invoice_date", "so_number")
     fresh = exclude_existing(fresh, pending_courtesy(ledger, promo), "customer_number")
-    firsts = first_per_key(fresh, "customer_number", "tracker_id")
+    # One row per granted customer: materialise it once, so numbering does not rerun the joins.
+    firsts = cut_lineage(first_per_key(fresh, "customer_number", "tracker_id"))
     return assign_ids(firsts, "tracker_id", id_col="position")
 
 

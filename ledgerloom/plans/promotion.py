@@ -21,6 +21,7 @@ from ..functions.dates import ts_lit
 from ..operators.filters import within_last_days_condition, within_period
 from ..operators.joins import exclude_existing
 from ..operators.ordering import assign_ids
+from ..session import cut_lineage
 from ..sources.tables import append_rows
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 
@@ -140,7 +141,9 @@ def qualify_awards(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION
         F.col("winner.so_number").alias("so_number"),
         F.lit(promo.country).alias("country_code"),
         ts_lit(as_of).alias("in_date"), F.lit(promo.tracker_user).alias("in_user"))
-    rows = assign_ids(rows, "merchant_id", id_col="tracker_id", start=next_id(tables.tracker, "tracker_id"))
+    # One row per new award: materialise it once, so numbering does not rerun the joins.
+    rows = assign_ids(cut_lineage(rows), "merchant_id", id_col="tracker_id",
+                      start=next_id(tables.tracker, "tracker_id"))
     return append_rows(tables.tracker.limit(0), rows).select(*TRACKER_COLUMNS)
 
 

@@ -105,7 +105,9 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
     keys = due.select("customer_number").distinct().withColumn("country_code", F.lit(promo.country))
     profiles = number_copies(tables.profile.join(keys, ["customer_number", "country_code"], "left_semi"),
                              ["customer_number", "country_code"], PROFILE_ORDER)
-    targets, base, profiles = _checkpointed(targets), _checkpointed(base), _checkpointed(profiles)
+    if passes > 1:
+        # Every pass reads these subsets again; keep them instead of rescanning the tables.
+        targets, base, profiles = _checkpointed(targets), _checkpointed(base), _checkpointed(profiles)
 
     outcomes = None
     for rank in range(1, passes + 1):
