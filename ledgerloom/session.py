@@ -48,8 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     The folder comes from the session (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``). Only when neither is set, as in a local test run,
-    a fresh scratch folder is created and registered.
+    ``setCheckpointDir``). Only when neither is set and Spark runs in local
+    mode, as in a test run, a fresh scratch folder is created and registered;
+    on a cluster an unset folder is an error, since a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +59,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                               "(for example on HDFS or object storage)")
         configured = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
