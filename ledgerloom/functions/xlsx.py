@@ -146,13 +146,15 @@ def sheet_rows(data: bytes, name: str, strings: list[str]):
     return rows
 
 
-def decode(content: bytes):
-    """``(sheets, first_sheet_name, first_rows)`` of a workbook, or raise :class:`WorkbookError`.
+def decode(content: bytes, sheet: int = 0):
+    """``(sheets, chosen_name, chosen_rows)`` of a workbook, or raise :class:`WorkbookError`.
 
     ``sheets`` lists ``(index, name, header)`` for every sheet with rows, the
     header running from column A to the last used column of row 1.
-    ``first_rows`` lists ``(row_number, cells)`` of the first sheet's rows
-    after row 1, each running from A to that sheet's last used column.
+    ``chosen_rows`` lists ``(row_number, cells)`` of every row of sheet
+    ``sheet`` (0-based workbook order), header row included, each running from
+    A to that sheet's last used column; it is empty when the workbook has no
+    such sheet.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
@@ -163,7 +165,7 @@ def decode(content: bytes):
         raise WorkbookError(f"damaged zip member {bad}")
     strings = shared_strings(z)
     parts = sheet_parts(z)
-    sheets, first_rows = [], []
+    sheets, chosen = [], []
     for index, (name, part) in enumerate(parts):
         rows = sheet_rows(_read_part(z, part), part, strings)
         if not rows:
@@ -172,8 +174,8 @@ def decode(content: bytes):
         if header_cells:
             width = max(header_cells) + 1
             sheets.append((index, name, [header_cells.get(i) for i in range(width)]))
-        if index == 0:
+        if index == sheet:
             width = max((max(cells) for _, cells in rows if cells), default=-1) + 1
-            first_rows = [(number, [cells.get(i) for i in range(width)])
-                          for number, cells in rows if number != 1]
-    return sheets, parts[0][0], first_rows
+            chosen = [(number, [cells.get(i) for i in range(width)]) for number, cells in rows]
+    chosen_name = parts[sheet][0] if sheet < len(parts) else None
+    return sheets, chosen_name, chosen

@@ -13,6 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import (ByteType, DataType, DateType, IntegerType, LongType, ShortType,
+                               StringType, StructType)
+
 from ..functions import xlsx
 from ..session import ship_package
 
@@ -29,42 +32,61 @@ def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
                       "length", "content")
 
 
-def _decode_batches(batches):
-    out = []
-
-    def flush():
-        frame = pd.DataFrame(out, columns=["path", "kind", "sheet", "sheet_index", "row_number",
-                                           "cells", "reason"])
-        out.clear()
-        return frame
-
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                sheets, first_name, rows = xlsx.decode(bytes(content))
-            except xlsx.WorkbookError as e:
-                out.append((path, "reject", None, None, None, None, str(e)))
-                continue
-            for index, name, header in sheets:
-                out.append((path, "header", name, index, 1, header, None))
-            for number, cells in rows:
-                out.append((path, "row", first_name, 0, number, cells, None))
-                if len(out) >= BATCH_ROWS:
-                    yield flush()
-        if out:
-            yield flush()
-
-
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """One record per header (every sheet), data row (first sheet) or rejected file."""
+def _decoder(sheet: int):
+    def decode_batches(batches):
+        out = []
+
+        def flush():
+            frame = pd.DataFrame(out, columns=["path", "kind", "sheet", "sheet_index", "row_number",
+                                               "cells", "reason"])
+            out.clear()
+            return frame
+
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    sheets, chosen_name, rows = xlsx.decode(bytes(content), sheet)
+                except xlsx.WorkbookError as e:
+                    out.append((path, "reject", None, None, None, None, str(e)))
+                    continue
+                for index, name, header in sheets:
+                    out.append((path, "header", name, index, 1, header, None))
+                for number, cells in rows:
+                    out.append((path, "row", chosen_name, sheet, number, cells, None))
+                    if len(out) >= BATCH_ROWS:
+                        yield flush()
+            if out:
+                yield flush()
+
+    return decode_batches
+
+
+def decode_workbooks(files: DataFrame, sheet: int = 0) -> DataFrame:
+    """One record per header (every sheet), row (sheet ``sheet``) or rejected file."""
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_decode_batches, RECORD_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decoder(sheet), RECORD_SCHEMA)
+
 
+def load_workbooks(files: DataFrame, sheet: int = 0, header: bool = True) -> DataFrame:
+    """Rows of one sheet of each readable workbook: ``path, sheet, row_number, cells``.
+
+    With ``header`` the first row names the columns and is not returned.
+    """
+    rows = decode_workbooks(files, sheet).where(F.col("kind") == "row")
+    if header:
+        rows = rows.where(F.col("row_number") != 1)
+    return rows.select("path", "sheet", "row_number", "cells")
 
-def load_workbooks(files: DataFrame) -> DataFrame:
-    """Rows of each readable workbook's first sheet: ``path, sheet, row_number, cells``."""
-    return decode_workbooks(files).where(F.col("kind") == "row").select(
-        "path", "sheet", "row_number", "cells")
+
+def read_workbooks(spark: SparkSession, path: str, sheet: int = 0, header: bool = True,
+                   schema: StructType | str | None = None) -> DataFrame:
+    """Load sheet ``sheet`` of every ``.xlsx`` file under ``path``.
+
+    Without ``schema`` the rows keep their text cells; with one, cells are
+    typed by position (see :func:`cells_to_columns`).
+    """
+    rows = load_workbooks(read_workbook_files(spark, path), sheet, header)
+    return rows if schema is None else cells_to_columns(rows, schema)
 
 
 def workbook_headers(files: DataFrame) -> DataFrame:
@@ -94,30 +116,40 @@ def _whole(cell, dtype: str):
     return F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast(dtype))
 
 
-CONTACT_COLUMNS = [("customer_number", "bigint"), ("merchant_id", "bigint"), ("contact", "string"),
-                   ("points", "int"), ("enrolled", "date"), ("note", "string")]
 SERIAL_EPOCH = "1899-12-30"  # day 0 of spreadsheet date serials
+CONTACT_SCHEMA = ("customer_number bigint, merchant_id bigint, contact string, points int, "
+                  "enrolled date, note string")
 
 
-def typed_contacts(rows: DataFrame) -> DataFrame:
-    """Contact rows typed by position; unreadable values become null.
+def typed_cell(cell, dtype: DataType):
+    """A text cell as ``dtype``; unreadable text gives null.
 
-    Whole-number text fills the number columns (within the type's range);
-    ``enrolled`` is a date serial, whole days after 1899-12-30.
+    Integral types take whole-number text within range; dates take a date
+    serial (whole days after 1899-12-30, fraction dropped); other types use
+    Spark's ``try_cast``.
     """
-    out = [F.col("path"), F.col("row_number")]
-    for i, (name, dtype) in enumerate(CONTACT_COLUMNS):
-        cell = F.get(F.col("cells"), i)
-        if dtype in ("bigint", "int"):
-            value = _whole(cell, dtype)
-        elif dtype == "date":
-            days = cell.try_cast("double")
-            value = F.when(days.isNotNull() & ~F.isnan(days) & (F.abs(days) < 3e6),
-                           F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days.cast("int")))
-        else:
-            value = cell
-        out.append(value.alias(name))
-    return rows.select(*out)
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        return _whole(cell, dtype.simpleString())
+    if isinstance(dtype, DateType):
+        days = cell.try_cast("double")
+        return F.when(days.isNotNull() & ~F.isnan(days) & (F.abs(days) < 3e6),
+                      F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days.cast("int")))
+    if isinstance(dtype, StringType):
+        return cell
+    return cell.try_cast(dtype)
+
+
+def cells_to_columns(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """``path, row_number`` and one typed column per schema field, taken by cell position."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    cols = [typed_cell(F.get(F.col("cells"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return rows.select("path", "row_number", *cols)
+
+
+def typed_contacts(rows: DataFrame) -> DataFrame:
+    """Contact rows typed by position: numbers, text, and the enrolment date serial."""
+    return cells_to_columns(rows, CONTACT_SCHEMA)
 
 
 # Folder-level entry points over the ``workbook_files`` table.

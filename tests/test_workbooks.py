@@ -117,3 +117,19 @@ def test_given_uploads_load(spark, sf_mid):
     rows = W.load_workbooks_from_folder(spark, sf_mid)
     assert rows.count() > 0
     assert W.load_workbooks_typed_from_folder(spark, sf_mid).count() == rows.count()
+
+
+def test_read_folder_any_sheet_and_schema(spark, scratch):
+    import os
+    folder = scratch + "/uploads/batch1"
+    os.makedirs(folder)
+    book = make_xlsx([("Contacts", [(1, HEADER), (2, [5, 6, "Di", 7, 44300.0, "x"])]),
+                      ("Summary", [(1, ["Total", "Checked by"]), (2, [12, "me"])])])
+    with open(folder + "/a.xlsx", "wb") as f:
+        f.write(book)
+    with open(folder + "/notes.txt", "w") as f:
+        f.write("not a workbook")   # ignored: only .xlsx files are read
+    second = W.read_workbooks(spark, scratch + "/uploads", sheet=1, header=False).collect()
+    assert sorted((r.row_number, list(r.cells)) for r in second) == [(1, ["Total", "Checked by"]), (2, ["12", "me"])]
+    typed = W.read_workbooks(spark, scratch + "/uploads", schema=W.CONTACT_SCHEMA).collect()
+    assert [(r.customer_number, r.points, r.enrolled) for r in typed] == [(5, 7, date(2021, 4, 14))]
