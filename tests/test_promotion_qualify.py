@@ -126,3 +126,11 @@ def test_tracked_merchant_gets_no_new_row(spark):
     t = _tables(spark, [_acct(1, day)], [(1, day)], [(1, 10)],
                 [(1, 1, Decimal("900"), datetime(2021, 3, 10), 1, None)], tracker)
     assert P.qualify_awards(t, as_of=datetime(2021, 3, 10, 12)).count() == 0
+
+
+def test_rerun_with_same_clock_adds_nothing(spark, sf_mid):
+    t = PromotionTables.load(spark, sf_mid)
+    new = P.qualify_awards(t).cache()
+    assert new.count() > 0
+    again = P.qualify_awards(t.with_state(t.tracker.unionByName(new), t.ledger, t.profile))
+    assert again.count() == 0
