@@ -85,17 +85,22 @@ def move_rows(live: DataFrame, history: DataFrame, selected: DataFrame, key: str
     return new_live, new_history
 
 
-def number_copies(df: DataFrame, keys, order_cols, col: str = "_copy") -> DataFrame:
-    """Number the rows of each key group 1, 2, ... in ``order_cols`` order.
+def tag_rows(df: DataFrame, col: str = "_rid") -> DataFrame:
+    """Give every row a unique id, so one of several identical rows can be updated alone.
 
-    Identical rows are first folded into one row with a count (Spark
-    pre-aggregates that on the map side), so a group's window only sees its
-    distinct rows; the copies are then unfolded again.
+    The ids depend on the physical partitioning, so materialise the result
+    (``cut_lineage``) before using it in more than one place.
+    """
+    return df.withColumn(col, F.monotonically_increasing_id())
+
+
+def first_by(df: DataFrame, keys, order_cols, id_col: str = "_rid") -> DataFrame:
+    """``keys`` and ``id_col`` of each key's first row in ``order_cols`` order (nulls first).
+
+    A ``min`` over a struct led by the order columns, so Spark pre-aggregates
+    it on every task; identical rows are told apart by ``id_col``.
     """
     keys = _keys(keys)
-    folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    folded = folded.withColumn("_before", F.coalesce(
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    unfolded = folded.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-    return unfolded.withColumn(col, F.col("_before") + F.col("_i")).drop("_n", "_before", "_i")
+    order = [F.col(c) for c in order_cols] if order_cols and isinstance(order_cols[0], str) else list(order_cols)
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*order, F.col(id_col))).alias("_first"))
+    return picked.select(*keys, F.col(f"_first.{id_col}").alias(id_col))

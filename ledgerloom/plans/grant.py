@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import adjust_or_zero
 from ..functions.dates import ts_lit
 from ..operators.joins import exclude_existing
-from ..operators.mutations import new_value, number_copies, replace_key_groups, update_by_key
+from ..operators.mutations import first_by, new_value, replace_key_groups, tag_rows, update_by_key
 from ..operators.ordering import assign_ids, first_per_key
 from ..session import cut_lineage
 from ..sources.tables import append_rows
@@ -109,15 +109,18 @@ def profile_after_grant(profile: DataFrame, granted: DataFrame, promo: Promotion
                         as_of=QUALIFY_AS_OF) -> DataFrame:
     """Credit pending points on one in-country profile per granted customer, or add one.
 
-    Only the profiles of granted customers are regrouped; among a customer's
-    in-country rows the first by :data:`PROFILE_ORDER` is credited.
+    Only the profiles of granted customers are rewritten; among a customer's
+    in-country rows the first by :data:`PROFILE_ORDER` is credited, and of
+    identical rows exactly one.
     """
     now = ts_lit(as_of)
+    keys = ["customer_number", "country_code"]
     customers = granted.select("customer_number").withColumn("country_code", F.lit(promo.country))
-    touched = profile.join(customers, on=["customer_number", "country_code"], how="left_semi")
-    numbered = number_copies(touched, ["customer_number", "country_code"], PROFILE_ORDER)
-    first = F.col("_copy") == 1
-    credited = numbered.select(*[
+    touched = cut_lineage(tag_rows(profile.join(customers, on=keys, how="left_semi")))
+    chosen = first_by(touched, keys, PROFILE_ORDER).select("_rid", F.lit(True).alias("_first"))
+    marked = touched.join(chosen, on="_rid", how="left")
+    first = F.col("_first").isNotNull()
+    credited = marked.select(*[
         F.when(first, adjust_or_zero("pending_points", promo.points)).otherwise(F.col(c)).alias(c)
         if c == "pending_points" else
         F.when(first, now).otherwise(F.col(c)).alias(c) if c == "last_edit_date" else
@@ -130,7 +133,7 @@ def profile_after_grant(profile: DataFrame, granted: DataFrame, promo: Promotion
         F.lit(promo.points).alias("pending_points"), now.alias("in_date"),
         F.lit(promo.job_user).alias("in_user"), now.alias("last_edit_date"),
         F.lit(promo.edit_user).alias("last_edit_user"))
-    return append_rows(replace_key_groups(profile, credited, ["customer_number", "country_code"]), created)
+    return append_rows(replace_key_groups(profile, credited, keys), created)
 
 
 def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,

@@ -26,7 +26,7 @@ from ..functions.columns import adjust_or_zero, append_memo, flag_text
 from ..functions.dates import date_lit, ts_lit
 from ..operators.filters import due_condition, valid_at_condition
 from ..operators.joins import flag_existing
-from ..operators.mutations import new_value, number_copies, replace_key_groups, update_by_key
+from ..operators.mutations import new_value, replace_key_groups, tag_rows, update_by_key
 from ..session import cut_lineage
 from .grant import PROFILE_ORDER
 from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
@@ -103,11 +103,12 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
             .groupBy("customer_number").agg(F.sum(F.col("left_points").cast("bigint")).alias("_base")))
     # In-country profiles of due customers, each row numbered within its customer.
     keys = due.select("customer_number").distinct().withColumn("country_code", F.lit(promo.country))
-    profiles = number_copies(tables.profile.join(keys, ["customer_number", "country_code"], "left_semi"),
-                             ["customer_number", "country_code"], PROFILE_ORDER)
+    # Row ids tell identical profile rows apart; the order is fixed before any pass changes a balance.
+    profiles = cut_lineage(tag_rows(tables.profile.join(keys, ["customer_number", "country_code"], "left_semi"))
+                           .withColumn("_order", F.struct(*PROFILE_ORDER)))
     if passes > 1:
         # Every pass reads these subsets again; keep them instead of rescanning the tables.
-        targets, base, profiles = _checkpointed(targets), _checkpointed(base), _checkpointed(profiles)
+        targets, base = _checkpointed(targets), _checkpointed(base)
 
     outcomes = None
     for rank in range(1, passes + 1):
@@ -143,10 +144,10 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
         eligible = profiles.join(awards.select("customer_number", "qualified"), "customer_number").where(
             (adjust_or_zero("pending_points", -pts) >= 0)
             & (~F.col("qualified") | (adjust_or_zero("active_points", 0) >= 0)))
-        chosen = eligible.groupBy("customer_number").agg(F.min("_copy").alias("_copy"),
-                                                         F.first("qualified").alias("qualified"))
+        chosen = eligible.groupBy("customer_number").agg(
+            F.min(F.struct("_order", "_rid"))["_rid"].alias("_rid"), F.first("qualified").alias("qualified"))
         q = new_value("qualified")
-        profiles = update_by_key(profiles, chosen, ["customer_number", "_copy"], {
+        profiles = update_by_key(profiles, chosen, ["customer_number", "_rid"], {
             "pending_points": adjust_or_zero("pending_points", -pts),
             "active_points": F.when(q, adjust_or_zero("active_points", pts)).otherwise(F.col("active_points")),
             "points_last_expire_date": F.when(q, F.timestamp_add("DAY", F.lit(promo.profile_expire_days), now))
@@ -177,7 +178,7 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
     })
     ledger = tables.ledger.join(targets.select("transaction_number"), "transaction_number", "left_anti") \
         .unionByName(targets.select(*tables.ledger.columns))
-    profile = replace_key_groups(tables.profile, profiles.drop("_copy"), ["customer_number", "country_code"])
+    profile = replace_key_groups(tables.profile, profiles.drop("_rid", "_order"), ["customer_number", "country_code"])
     return tracker, ledger, profile, outcomes
 
 
