@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 # "Saturday, April 17, 2021".
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# Layouts a delivery date may use, in Spark pattern letters. Single letters
-# accept one or two digits, so leading zeros are optional; a layout without a
-# time gives midnight.
-DELIVERY_FORMATS = (
-    "yyyy-M-d",
-    "yyyy-M-d'T'H:m:s",
-    "yyyy-M-d H:m:s",
-    "M/d/yyyy",
-    "M/d/yyyy h:m:s a",
-    "MMMM d, yyyy",
+# Layouts a delivery date may use: the text's exact shape, and the Spark
+# pattern that reads it. Single pattern letters accept one or two digits, so
+# leading zeros are optional; a layout without a time gives midnight.
+DELIVERY_LAYOUTS = (
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$", "yyyy-M-d'T'H:m:s"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$", "yyyy-M-d H:m:s"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]$", "M/d/yyyy h:m:s a"),
+    (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", "MMMM d, yyyy"),
 )
+DELIVERY_FORMATS = tuple(f for _, f in DELIVERY_LAYOUTS)
 
 # Earliest value a SQL Server ``datetime`` column accepts; earlier readings
 # count as unreadable.
@@ -87,7 +88,7 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def parse_datetime(text: Column, formats=DELIVERY_FORMATS,
+def parse_datetime(text: Column, layouts=DELIVERY_LAYOUTS,
                    earliest: datetime | None = EARLIEST_DATETIME) -> Column:
     """Read ``text`` by the first matching layout; unreadable text gives null.
 
@@ -96,7 +97,7 @@ def parse_datetime(text: Column, formats=DELIVERY_FORMATS,
     ``timestamp_ntz``; the session zone is only used for the round trip
     through Spark's parser and cancels out.
     """
-    return keep_from(parse_cleaned(clean_date_text(text), formats), earliest)
+    return keep_from(parse_cleaned(clean_date_text(text), layouts), earliest)
 
 
 def clean_date_text(text: Column) -> Column:
@@ -104,9 +105,18 @@ def clean_date_text(text: Column) -> Column:
     return strip_weekday(trim_space(text))
 
 
-def parse_cleaned(cleaned: Column, formats=DELIVERY_FORMATS) -> Column:
-    """First layout that reads ``cleaned`` completely, as ``timestamp_ntz``."""
-    return F.coalesce(*[F.try_to_timestamp(cleaned, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+def parse_cleaned(cleaned: Column, layouts=DELIVERY_LAYOUTS) -> Column:
+    """Read ``cleaned`` by the layout whose shape it has, as ``timestamp_ntz``; null otherwise.
+
+    The shape test picks the one pattern worth trying, so a value is parsed
+    at most once instead of failing through every layout.
+    """
+    parsed = None
+    for shape, pattern in layouts:
+        attempt = F.try_to_timestamp(cleaned, F.lit(pattern))
+        parsed = (F.when(cleaned.rlike(shape), attempt) if parsed is None
+                  else parsed.when(cleaned.rlike(shape), attempt))
+    return parsed.cast("timestamp_ntz")
 
 
 def keep_from(parsed: Column, earliest: datetime | None = EARLIEST_DATETIME) -> Column:
