@@ -27,6 +27,7 @@ ACCOUNTS = ("customer_number bigint, status string, country_code string, in_date
             "start_date timestamp_ntz, expiration_date timestamp_ntz")
 INVOICES = ("invoice_number bigint, customer_number bigint, invoice_amount decimal(19,4), "
             "invoice_date timestamp_ntz, so_number bigint, rma_number bigint")
+# Customers, awards and balances below are made up for the test.
 DAY = datetime(2021, 3, 1)
 SETTLE = datetime(2021, 4, 9, 12)
 

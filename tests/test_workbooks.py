@@ -68,6 +68,7 @@ HEADER = ["Customer Number", "Merchant ID", "Contact", "Points", "Enrolled", "No
 
 @pytest.fixture(scope="module")
 def files(spark):
+    # Names, numbers and notes are made up for the test.
     contacts = [(2, [1001, 77, "Ann", 2500, 44212.0, "ok"]),
                 (3, [1002, 78, "Bö", "n/a", 44213.75, None]),
                 (5, [1003, None, "  Cy ", 10, 44214.0, "确认"])]
@@ -76,6 +77,7 @@ def files(spark):
     shared = make_xlsx([("Contacts", [(1, ["Customer Number", None, "Contact"]), (2, [9, "x", "y"])])],
                        use_shared=True)
     header_only = make_xlsx([("Contacts", [(1, HEADER)])])
+    # The cut and junk files are damaged on purpose, made up for the test.
     rows = [("/in/good.xlsx", good), ("/in/shared.xlsx", shared), ("/in/header.xlsx", header_only),
             ("/in/cut.xlsx", good[: len(good) // 2]), ("/in/junk.xlsx", b"not a workbook")]
     return spark.createDataFrame(rows, "path string, content binary")
