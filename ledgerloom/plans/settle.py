@@ -106,9 +106,8 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
     # Row ids tell identical profile rows apart; the order is fixed before any pass changes a balance.
     profiles = cut_lineage(tag_rows(tables.profile.join(keys, ["customer_number", "country_code"], "left_semi"))
                            .withColumn("_order", F.struct(*PROFILE_ORDER)))
-    if passes > 1:
-        # Every pass reads these subsets again; keep them instead of rescanning the tables.
-        targets, base = _checkpointed(targets), _checkpointed(base)
+    # Both come from full scans of the ledger and are read by every pass and output; keep them.
+    targets, base = _checkpointed(targets), _checkpointed(base)
 
     outcomes = None
     for rank in range(1, passes + 1):
@@ -170,6 +169,7 @@ def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=
                               F.lit(False).alias("ledger_applied"), F.lit(False).alias("profile_applied"),
                               F.lit("E").alias("point_status")).limit(0)
 
+    outcomes = _checkpointed(outcomes)   # read by the tracker update and by the run report
     tracker = update_by_key(tables.tracker, outcomes, "tracker_id", {
         "point_status": new_value("point_status"),
         "memo": append_memo("memo", tracker_message(promo), promo.memo_len),
