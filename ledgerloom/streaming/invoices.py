@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.filters import within_last_days_condition
 from ..plans.params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 from ..plans.promotion import INVOICE_COLUMNS, enrolled_customers
+from ..session import cut_lineage
 from .feeds import run_until_caught_up, scratch_run, table_feed
 
 
@@ -40,7 +41,11 @@ def run_invoice_dedup(feed: DataFrame, out_path: str, checkpoint_path: str, avai
 
 def merchant_groups(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
                     as_of=QUALIFY_AS_OF) -> DataFrame:
-    """Contacts of merchants with a recently enrolled customer: ``(customer_number, merchant_id)``."""
+    """Contacts of merchants with a recently enrolled customer: ``(customer_number, merchant_id)``.
+
+    The stream joins every micro-batch with this table, so callers should
+    materialise it (``cut_lineage``) before starting the query.
+    """
     enrolled = enrolled_customers(tables.accounts, tables.customers, tables.contacts, tables.tracker, promo)
     eligible = (enrolled.where(within_last_days_condition("enrolled_date", promo.enrol_days, as_of))
                 .select("merchant_id").distinct())
@@ -87,7 +92,8 @@ def invoice_stream_dedup_from_folder(spark: SparkSession, folder: str) -> DataFr
 
 def qualifying_merchants_stream_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     run = scratch_run(spark, "qualifying")
-    groups = merchant_groups(PromotionTables.load(spark, folder))
+    # The static side is re-read by every micro-batch; materialise its joins once.
+    groups = cut_lineage(merchant_groups(PromotionTables.load(spark, folder)))
     run_until_caught_up(run_qualifying_stream(table_feed(spark, folder, "invoice"), groups,
                                               run + "/answer", run + "/ckpt"))
     return spark.read.parquet(run + "/answer")
