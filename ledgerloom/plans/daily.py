@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, cut_lineage
-from ..sources.tables import scan_table, write_table
+from ..sources.tables import scan_table, table_path, write_table
 from . import grant, promotion, settle
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 
@@ -63,12 +63,44 @@ def run_day(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of
     return state, report
 
 
-def write_run(state: PromotionTables, report: DataFrame, run_folder: str) -> None:
-    """Write the three state tables, then the report that marks the run complete."""
-    write_table(state.tracker, run_folder, "award_tracker")
-    write_table(state.ledger, run_folder, "point_ledger")
-    write_table(state.profile, run_folder, "customer_profile")
+LOCATIONS = "table_locations"
+
+
+def changed_tables(report_rows) -> set[str]:
+    """State tables a run changed, from its report rows (step, applied, missed)."""
+    steps = {r["step"]: (r["applied"], r["missed"]) for r in report_rows}
+    changed = set()
+    if sum(steps.get("qualified", (0, 0))) or sum(steps.get("granted", (0, 0))):
+        changed.add("award_tracker")
+    if sum(steps.get("granted", (0, 0))) or any(sum(v) for k, v in steps.items() if k.startswith("settle")):
+        changed.update(STATE_TABLES)
+    return changed
+
+
+def write_run(state: PromotionTables, report: DataFrame, run_folder: str,
+              previous: dict[str, str] | None = None) -> dict[str, str]:
+    """Write a run under ``run_folder``; returns where each state table now lives.
+
+    Tables the run changed are written into the folder. With ``previous``
+    (table -> path of the prior state), an unchanged table is not copied: the
+    run records the prior path instead, so a quiet day costs no rewrite of the
+    ledger. The location list and then the report come last; a run folder
+    without its report is incomplete and never read.
+    """
+    spark = state.tracker.sparkSession
+    rows = report.collect()
+    changed = changed_tables(rows) if previous else set(STATE_TABLES)
+    frames = dict(zip(STATE_TABLES, (state.tracker, state.ledger, state.profile)))
+    where = {}
+    for name in STATE_TABLES:
+        if name in changed:
+            where[name] = write_table(frames[name], run_folder, name)
+        else:
+            where[name] = previous[name]
+    locations = spark.createDataFrame(sorted(where.items()), "table_name string, path string")
+    write_table(locations.coalesce(1), run_folder, LOCATIONS)
     write_table(report, run_folder, REPORT)
+    return where
 
 
 def run_complete(spark: SparkSession, run_folder: str) -> bool:
@@ -79,11 +111,17 @@ def run_complete(spark: SparkSession, run_folder: str) -> bool:
         return False
 
 
-def load_run(spark: SparkSession, sources: PromotionTables, run_folder: str) -> PromotionTables:
-    """The state a completed run left; refuses an incomplete run folder."""
+def run_locations(spark: SparkSession, run_folder: str) -> dict[str, str]:
+    """Where the state tables of a completed run live."""
     if not run_complete(spark, run_folder):
         raise ValueError(f"run folder {run_folder} has no report: the run did not complete")
-    return sources.with_state(*[scan_table(spark, run_folder, n) for n in STATE_TABLES])
+    return {r["table_name"]: r["path"] for r in scan_table(spark, run_folder, LOCATIONS).collect()}
+
+
+def load_run(spark: SparkSession, sources: PromotionTables, run_folder: str) -> PromotionTables:
+    """The state a completed run left; refuses an incomplete run folder."""
+    where = run_locations(spark, run_folder)
+    return sources.with_state(*[spark.read.parquet(where[n]) for n in STATE_TABLES])
 
 
 def day_folder(root: str, day: date) -> str:
@@ -91,30 +129,33 @@ def day_folder(root: str, day: date) -> str:
 
 
 def run_days(spark: SparkSession, sources: PromotionTables, out_root: str, first: date, last: date,
-             promo: Promotion = DEFAULT_PROMOTION, at: time = time(12, 0)) -> PromotionTables:
+             promo: Promotion = DEFAULT_PROMOTION, at: time = time(12, 0),
+             source_paths: dict[str, str] | None = None) -> PromotionTables:
     """Run every day from ``first`` to ``last``, each on the previous day's tables.
 
-    Each day is written to its own folder under ``out_root``. Days already
-    complete there are skipped, so after a stop the job resumes from the last
-    completed day; an incomplete day folder is written again under a new name.
+    Each day gets its own folder under ``out_root``, holding the tables it
+    changed and the locations of the others (``source_paths`` gives those of
+    the given tables). Days already complete there are skipped, so after a
+    stop the job resumes from the last completed day; an incomplete day folder
+    is written again under a new name.
     """
-    state = sources
+    state, where = sources, dict(source_paths) if source_paths else None
     day = first
     while day <= last:
         folder = day_folder(out_root, day)
         if run_complete(spark, folder):
-            state = load_run(spark, sources, folder)
+            where = run_locations(spark, folder)
         else:
             state, report = run_day(state, promo, datetime.combine(day, at))
             folder = folder if not _exists(spark, folder) else f"{folder}-{uuid.uuid4().hex[:8]}"
-            write_run(state, report, folder)
-            state = load_run(spark, sources, folder)
+            where = write_run(state, report, folder, where)
+        state = load_run(spark, sources, folder)
         day += timedelta(days=1)
     return state
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
-    for name in STATE_TABLES:
+    for name in (*STATE_TABLES, LOCATIONS):
         try:
             scan_table(spark, folder, name).schema
             return True
@@ -141,6 +182,7 @@ def run_promotion_day_from_folder(spark: SparkSession, folder: str) -> DataFrame
 
 def run_promotion_days_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     out_root = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-days-{uuid.uuid4().hex}"
+    paths = {name: table_path(folder, name) for name in STATE_TABLES}
     state = run_days(spark, PromotionTables.load(spark, folder), out_root,
-                     date(2021, 3, 10), date(2021, 4, 9))
+                     date(2021, 3, 10), date(2021, 4, 9), source_paths=paths)
     return state.tracker
