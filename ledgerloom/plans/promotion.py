@@ -23,7 +23,7 @@ from ..operators.joins import exclude_existing
 from ..operators.ordering import assign_ids
 from ..session import cut_lineage
 from ..sources.tables import append_rows
-from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
+from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, SETTLE_AS_OF, Promotion, PromotionTables
 
 INVOICE_COLUMNS = ["invoice_number", "customer_number", "invoice_amount", "invoice_date",
                    "so_number", "rma_number"]
@@ -275,5 +275,4 @@ def recent_invoices_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_memberships_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    from .params import SETTLE_AS_OF
     return valid_memberships(PromotionTables.load(spark, folder).accounts, SETTLE_AS_OF)
