@@ -63,7 +63,7 @@ def run_day(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of
     return state, report
 
 
-LOCATIONS = "table_locations"
+MANIFEST_SCHEMA = "kind string, as_of string, name string, applied bigint, missed bigint, path string"
 
 
 def changed_tables(report_rows) -> set[str]:
@@ -84,8 +84,8 @@ def write_run(state: PromotionTables, report: DataFrame, run_folder: str,
     Tables the run changed are written into the folder. With ``previous``
     (table -> path of the prior state), an unchanged table is not copied: the
     run records the prior path instead, so a quiet day costs no rewrite of the
-    ledger. The location list and then the report come last; a run folder
-    without its report is incomplete and never read.
+    ledger. The run's manifest (step counts and table locations) comes last;
+    a run folder without it is incomplete and never read.
     """
     spark = state.tracker.sparkSession
     rows = report.collect()
@@ -97,9 +97,10 @@ def write_run(state: PromotionTables, report: DataFrame, run_folder: str,
             where[name] = write_table(frames[name], run_folder, name)
         else:
             where[name] = previous[name]
-    locations = spark.createDataFrame(sorted(where.items()), "table_name string, path string")
-    write_table(locations.coalesce(1), run_folder, LOCATIONS)
-    write_table(report, run_folder, REPORT)
+    # One manifest: the step counts and where each table lives. Written last, it marks the run complete.
+    manifest = ([("step", r["as_of"], r["step"], int(r["applied"]), int(r["missed"]), None) for r in rows]
+                + [("table", None, name, None, None, path) for name, path in sorted(where.items())])
+    write_table(spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1), run_folder, REPORT)
     return where
 
 
@@ -115,7 +116,14 @@ def run_locations(spark: SparkSession, run_folder: str) -> dict[str, str]:
     """Where the state tables of a completed run live."""
     if not run_complete(spark, run_folder):
         raise ValueError(f"run folder {run_folder} has no report: the run did not complete")
-    return {r["table_name"]: r["path"] for r in scan_table(spark, run_folder, LOCATIONS).collect()}
+    rows = scan_table(spark, run_folder, REPORT).where("kind = 'table'").collect()
+    return {r["name"]: r["path"] for r in rows}
+
+
+def run_report(spark: SparkSession, run_folder: str) -> DataFrame:
+    """Rows applied and missed per step of a completed run."""
+    return scan_table(spark, run_folder, REPORT).where("kind = 'step'").select(
+        "as_of", F.col("name").alias("step"), "applied", "missed")
 
 
 def load_run(spark: SparkSession, sources: PromotionTables, run_folder: str) -> PromotionTables:
@@ -155,7 +163,7 @@ def run_days(spark: SparkSession, sources: PromotionTables, out_root: str, first
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
-    for name in (*STATE_TABLES, LOCATIONS):
+    for name in (*STATE_TABLES, REPORT):
         try:
             scan_table(spark, folder, name).schema
             return True

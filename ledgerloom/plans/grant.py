@@ -44,6 +44,8 @@ def new_award_worklist(tracker: DataFrame, ledger: DataFrame,
     fresh = exclude_existing(fresh, pending_courtesy(ledger, promo), "customer_number")
     # One row per granted customer: materialise it once, so numbering does not rerun the joins.
     firsts = cut_lineage(first_per_key(fresh, "customer_number", "tracker_id"))
+    if firsts.isEmpty():
+        return firsts.withColumn("position", F.lit(None).cast("bigint"))
     return assign_ids(firsts, "tracker_id", id_col="position")
 
 
@@ -68,6 +70,8 @@ def latest_courtesy_transaction(ledger: DataFrame, promo: Promotion = DEFAULT_PR
 def granted_awards(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
     """The worklist with each award's new ledger ``transaction_number``."""
     work = new_award_worklist(tables.tracker, tables.ledger, promo)
+    if work.isEmpty():
+        return work.withColumn("transaction_number", F.lit(None).cast("bigint"))
     start = next_id(tables.ledger, "transaction_number")
     return work.withColumn("transaction_number", F.col("position") + F.lit(start - 1))
 
@@ -145,6 +149,9 @@ def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
     """
     granted = cut_lineage(granted_awards(tables, promo))
     new_rows = ledger_rows(granted, tables.ledger, promo, as_of)
+    if granted.isEmpty():
+        # Nothing to grant (for example, every new award is blocked): the tables stay as they are.
+        return tables.tracker, tables.ledger, tables.profile, new_rows
     return (tracker_after_grant(tables.tracker, granted, promo),
             tables.ledger.unionByName(new_rows),
             profile_after_grant(tables.profile, granted, promo, as_of),

@@ -142,8 +142,10 @@ def qualify_awards(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION
         F.lit(promo.country).alias("country_code"),
         ts_lit(as_of).alias("in_date"), F.lit(promo.tracker_user).alias("in_user"))
     # One row per new award: materialise it once, so numbering does not rerun the joins.
-    rows = assign_ids(cut_lineage(rows), "merchant_id", id_col="tracker_id",
-                      start=next_id(tables.tracker, "tracker_id"))
+    rows = cut_lineage(rows)
+    if rows.isEmpty():
+        return append_rows(tables.tracker.limit(0), rows).select(*TRACKER_COLUMNS)
+    rows = assign_ids(rows, "merchant_id", id_col="tracker_id", start=next_id(tables.tracker, "tracker_id"))
     return append_rows(tables.tracker.limit(0), rows).select(*TRACKER_COLUMNS)
 
 
