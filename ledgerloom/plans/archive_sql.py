@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the archive steps, with 500-row batches and a 200,000 cap."""
+"""Expected-result SQL (DuckDB dialect) for the archive steps, with 500-row batches and a 200,000 cap."""
 
 RETIRED_CTE = """
 retired AS (

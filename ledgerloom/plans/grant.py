@@ -7,7 +7,7 @@ grant appends a pending ledger row, marks the tracker row pending with its due
 day, and credits the customer's pending balance, creating a profile if the
 customer has none.
 
-The original loop does this one award at a time; here the three writes are
+Rather than one award at a time, the three writes here are
 three set-based joins keyed by tracker, transaction and customer.
 """
 

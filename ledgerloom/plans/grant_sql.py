@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the granting steps, run at 2021-03-10 12:00."""
+"""Expected-result SQL (DuckDB dialect) for the granting steps, run at 2021-03-10 12:00."""
 
 GRANTED_CTE = """
 fresh AS (

@@ -5,7 +5,7 @@ rewards programme during the promotion period, and the merchant's contacts
 together bought more than the minimum recently. Each qualifying merchant not
 yet tracked gets one new award row, for the buyer of its lowest recent invoice.
 
-The plan avoids the contact fan-out of a literal translation: an invoice is
+The plan avoids the contact fan-out of applying the rules literally: an invoice is
 counted once per merchant, and the merchants with a recently enrolled
 customer are reduced to a distinct key set before contacts are joined in, so
 a merchant with many contacts and many enrolments costs ``contacts +
@@ -175,15 +175,15 @@ def promotion_funnel(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTI
 
 def literal_qualified_rows(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
                            as_of=QUALIFY_AS_OF) -> DataFrame:
-    """Qualification as the original statements compute it, without removing repeats.
+    """Qualification by the literal rules, without removing repeated rows.
 
-    There, every (enrolled row x contact row) pair is a member row, every
+    Literally, every (enrolled row x contact row) pair is a member row, every
     matching invoice row (repeats included) is counted once per member row,
     and the insert pairs member rows with winning rows. Instead of emitting
     those products, each distinct result row carries ``copies``, the number
-    of times the original statements would insert it, and the qualifying sums
-    are weighted by the same multiplicities. Rows with ``copies`` expanded
-    give exactly the original multiset.
+    of times the literal rules insert it, and the qualifying sums are weighted
+    by the same multiplicities. Rows with ``copies`` expanded give exactly the
+    literal multiset.
     """
     enrolled_rows = (within_period(
         tables.accounts.where((F.col("status") == promo.member_status)
@@ -213,7 +213,7 @@ def literal_qualified_rows(tables: PromotionTables, promo: Promotion = DEFAULT_P
                  F.sum(F.col("invoice_amount") * F.col("row_n")).alias("weighted_total"))
             .where(F.col("weighted_total") > F.lit(promo.min_total))
             .select("invoice_number").distinct())
-    # Winning rows join on the invoice number only, as in the original statement.
+    # Literally, winning rows join on the invoice number only, not on the merchant.
     win = all_invoice.join(mins, on="invoice_number").groupBy(
         "invoice_number", "customer_number", "invoice_date", "so_number", "merchant_id").agg(
         F.sum("row_n").alias("win_n"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the qualification steps.
+"""Expected-result SQL (DuckDB dialect) for the qualification steps.
 
 Each statement spells a step out directly from its rules, with the default
 parameters (run at 2021-03-10 12:00, period 2021-02-15 to 2021-03-15), over

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact reports."""
+"""Expected-result SQL (DuckDB dialect) for the exact reports."""
 
 INVOICE_DUPLICATES_SQL = """
 SELECT invoice_number, MIN(customer_number) AS customer_number, COUNT(*) AS n_rows

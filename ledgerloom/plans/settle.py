@@ -8,8 +8,8 @@ ledger row is zeroed and its pending points are taken back. Each step can miss
 (no matching ledger row, or no profile with enough points); the tracker row
 records the outcome and a message.
 
-Awards are settled one at a time in ``tracker_id`` order in the original, so
-a customer's second award sees the first one's effects. Customers are
+The rules settle awards one at a time in ``tracker_id`` order, so a
+customer's second award sees the first one's effects. Customers are
 independent of each other, so the plan ranks each customer's due awards and
 runs one set-based pass per rank (usually one or two). The passes touch only
 small subsets -- the linked ledger rows, a per-customer balance aggregated

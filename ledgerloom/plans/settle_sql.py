@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the settle checks that need no sequential state.
+"""Expected-result SQL (DuckDB dialect) for the settle checks that need no sequential state.
 
 The run is 2021-04-09 12:00.
 """

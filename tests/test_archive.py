@@ -1,4 +1,4 @@
-"""Archive steps against reference SQL, plus conservation and rerun safety."""
+"""Archive steps against expected-result SQL, plus conservation and rerun safety."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert_same(fn(spark, folder), sql, folder)
 

@@ -1,4 +1,4 @@
-"""Granting steps against reference SQL, and the no-second-grant law."""
+"""Granting steps against expected-result SQL, and the no-second-grant law."""
 
 import pytest
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert_same(fn(spark, folder), sql, folder)
 

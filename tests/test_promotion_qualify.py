@@ -1,4 +1,4 @@
-"""Qualification steps against their reference SQL, plus hand-built edge cases."""
+"""Qualification steps against their expected-result SQL, plus hand-built edge cases."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -26,12 +26,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, fn, sql):
+def test_matches_expected_sql(spark, sf_mid, fn, sql):
     assert_same(fn(spark, sf_mid), sql, sf_mid)
 
 
 @pytest.mark.parametrize("fn,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
-def test_matches_reference_sql_on_odd_rows(spark, sf_odd, fn, sql):
+def test_matches_expected_sql_on_odd_rows(spark, sf_odd, fn, sql):
     assert_same(fn(spark, sf_odd), sql, sf_odd)
 
 

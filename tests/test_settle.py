@@ -1,4 +1,4 @@
-"""Settling against a one-award-at-a-time model, plus reference SQL for the simple checks."""
+"""Settling against a one-award-at-a-time model, plus expected-result SQL for the simple checks."""
 
 from datetime import datetime
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     folder = request.getfixturevalue(which)
     assert_same(fn(spark, folder), sql, folder)
 
