@@ -91,3 +91,26 @@ def test_quiet_day_changes_no_table():
     assert changed_tables(rows(qualified=2)) == {"award_tracker"}
     assert changed_tables(rows(granted=1)) == set(STATE_TABLES)
     assert changed_tables(rows(settle_tracker=1)) == set(STATE_TABLES)
+
+
+def test_multi_day_run_keeps_links_and_balances_sound(spark, sf_small, scratch):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.plans import daily as D
+    from ledgerloom.plans.reports import award_ledger_consistency
+
+    sources = PromotionTables.load(spark, sf_small)
+    end = D.run_days(spark, sources, scratch + "/days", date(2021, 4, 6), date(2021, 4, 10))
+    before = {r.tracker_id for r in award_ledger_consistency(sources.tracker, sources.ledger).collect()}
+    after = award_ledger_consistency(end.tracker, end.ledger).collect()
+    # Awards linked by the runs point at a courtesy row of their customer in a matching state.
+    assert {r.tracker_id for r in after} <= before
+    grants = end.ledger.join(sources.ledger.select("transaction_number"), "transaction_number", "left_anti")
+    assert grants.where("status = 'P'").groupBy("customer_number").count().where("count > 1").count() == 0
+    negative_before = sources.profile.where("pending_points < 0 or active_points < 0").count()
+    assert end.profile.where("pending_points < 0 or active_points < 0").count() <= negative_before
+    assert end.tracker.count() >= sources.tracker.count()
+    assert end.tracker.where(F.col("point_status").isin("A", "E")).count() >= \
+        sources.tracker.where(F.col("point_status").isin("A", "E")).count()
