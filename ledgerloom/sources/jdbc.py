@@ -39,6 +39,17 @@ def read_pending_mail_jdbc(spark: SparkSession, url: str, table: str = "mail_rep
     return scan_jdbc(spark, url, query, "id", num_partitions, properties)
 
 
+def update_statement(table: str, staging: str, key: str, columns: list[str]) -> str:
+    """One portable ``UPDATE`` that copies ``columns`` from ``staging`` to ``table`` by ``key``.
+
+    Correlated subqueries instead of ``UPDATE ... FROM`` or ``MERGE`` keep it
+    valid across databases; rows without a staged update are left alone.
+    """
+    sets = ", ".join(f"{c} = (SELECT s.{c} FROM {staging} s WHERE s.{key} = {table}.{key})" for c in columns)
+    return (f"UPDATE {table} SET {sets} "
+            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{key} = {table}.{key})")
+
+
 def write_back_jdbc(updates: DataFrame, url: str, table: str, key: str, columns: list[str],
                     properties: dict | None = None) -> int:
     """Apply ``updates`` (``key`` plus ``columns``) to ``table``; returns the rows changed.
@@ -50,9 +61,7 @@ def write_back_jdbc(updates: DataFrame, url: str, table: str, key: str, columns:
     props = dict(properties or {})
     staging = f"{table}_updates_{uuid.uuid4().hex[:12]}"
     updates.select(key, *columns).write.jdbc(url, staging, mode="errorifexists", properties=props)
-    sets = ", ".join(f"{c} = (SELECT s.{c} FROM {staging} s WHERE s.{key} = {table}.{key})" for c in columns)
-    statement = (f"UPDATE {table} SET {sets} "
-                 f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{key} = {table}.{key})")
+    statement = update_statement(table, staging, key, columns)
     jvm = updates.sparkSession.sparkContext._jvm
     info = jvm.java.util.Properties()
     for k, v in props.items():
