@@ -1,0 +1,44 @@
+"""Connected components of large graphs with DataFrame joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from ledgerloom.llm.work import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node of ``edges(a, b)`` can reach: ``node, component``.
+
+    Edges have no direction; repeated edges, loops and edges with a null end change nothing. Every
+    round ties the neighbours of each node to the smallest of them: first the larger ones, then the
+    smaller ones. Paths halve at least, until each component is a star. A round is two joins whose
+    output is no larger than its input, so a node with very many neighbours costs no more than its
+    edges, and adaptive execution can split it between tasks.
+    """
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct())
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        links = stored(_tie_smaller(_tie_larger(links)))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _tie_larger(links: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return (both.where("b > a").join(least, "a")
+            .select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct())
+
+
+def _tie_smaller(links: DataFrame) -> DataFrame:
+    """Tie each node and its smaller neighbours to the smallest of these."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()

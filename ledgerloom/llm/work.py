@@ -1,0 +1,24 @@
+"""Intermediate tables in the folder that the cluster shares."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.session import checkpoint_dir
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A new folder under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/work-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    It is computed once, survives lost executors, and is smaller than a checkpoint.
+    """
+    path = f"{work_folder(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
