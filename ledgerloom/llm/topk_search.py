@@ -19,8 +19,8 @@ from ledgerloom.llm.work import stored
 from ledgerloom.session import ship_package
 
 SHARD_ROWS = 8192   # vectors in a shard on average
-STEPS = 8           # the postings of a shard are added up in about so many steps
-SMALL_SHARE = 0.05  # of a shard, the part that is scored exactly at the end
+STEPS = (0.04, 0.1)       # shares of a shard's postings after which a query looks whether it can stop
+SMALL_SHARE = 0.2         # of a shard, the part that is scored exactly at the end
 
 
 class ImpactIndex:
@@ -45,25 +45,25 @@ class ImpactIndex:
         order = np.argsort(-impact, kind="stable")
         ends = np.cumsum(self.counts[order])
         n = len(self.ids)
-        others = self.ids != query_id
-        sums, open_parts = np.zeros(n), np.full(n, self.dimensions)
-        possible, done = np.flatnonzero(others), 0
-        for step in range(1, STEPS):
-            upto = int(np.searchsorted(ends, len(self.postings) * step // STEPS))
-            part = order[done:upto]
-            rows = self.postings[spans(self.starts[part], self.counts[part])]
-            sums += np.bincount(rows, np.repeat(impact[part], self.counts[part]), minlength=n)
-            open_parts -= np.bincount(rows, minlength=n)
-            done = upto
-            # What is still to come adds at most the next impact for each dimension left.
-            limit = sums + open_parts * float(impact[order[done]])
-            if len(possible) > k:
-                leading = possible[np.argpartition(-sums[possible], k)[: 4 * k]]
-                worst = np.partition(self.vectors[leading] @ query, -k)[-k]
-                possible = possible[limit[possible] >= worst]
-            if len(possible) <= max(k, SMALL_SHARE * n):
+        possible = np.flatnonzero(self.ids != query_id)
+        for share in STEPS:
+            seen = order[: int(np.searchsorted(ends, len(self.postings) * share))]
+            if len(possible) <= max(k, SMALL_SHARE * n) or not len(seen) or len(seen) == len(order):
                 break
-        scores = self.vectors[possible] @ query
+            # What is not seen yet adds at most the next impact for its dimension.
+            following = float(impact[order[len(seen)]])
+            rows = self.postings[spans(self.starts[seen], self.counts[seen])]
+            limit = np.bincount(rows, np.repeat(impact[seen] - following, self.counts[seen]), minlength=n)
+            limit += self.dimensions * following
+            leading = possible[np.argpartition(-limit[possible], k)[: 4 * k]]
+            worst = np.partition(self.vectors[leading] @ query, -k)[-k]
+            possible = possible[limit[possible] >= worst]
+        # Picking rows out costs more than scoring them, so many rows are scored with all the others.
+        few = len(possible) < n // 8
+        scores = self.vectors[possible] @ query if few else (self.vectors @ query)[possible]
+        if len(scores) > k:
+            able = scores >= np.partition(scores, -k)[-k]
+            possible, scores = possible[able], scores[able]
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible[best]], scores[best]
 
