@@ -94,8 +94,7 @@ def parse_datetime(text: Column, layouts=DELIVERY_LAYOUTS,
 
     White space around the text and a leading weekday are ignored. Readings
     before ``earliest`` are treated as unreadable. The result is
-    ``timestamp_ntz``; the session zone is only used for the round trip
-    through Spark's parser and cancels out.
+    ``timestamp_ntz``, whatever the session's zone.
     """
     return keep_from(parse_cleaned(clean_date_text(text), layouts), earliest)
 
@@ -113,10 +112,12 @@ def parse_cleaned(cleaned: Column, layouts=DELIVERY_LAYOUTS) -> Column:
     """
     parsed = None
     for shape, pattern in layouts:
-        attempt = F.try_to_timestamp(cleaned, F.lit(pattern))
+        attempt = F.try_to_timestamp(F.concat(cleaned, F.lit(" Z")), F.lit(f"{pattern} X"))
         parsed = (F.when(cleaned.rlike(shape), attempt) if parsed is None
                   else parsed.when(cleaned.rlike(shape), attempt))
-    return parsed.cast("timestamp_ntz")
+    # Read as UTC and counted from the epoch, so the session's zone and its summer time play no part.
+    seconds = (F.unix_micros(parsed).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return ts_lit(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
 
 
 def keep_from(parsed: Column, earliest: datetime | None = EARLIEST_DATETIME) -> Column:

@@ -48,22 +48,11 @@ def column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    """Concatenated ``<t>`` texts of a string item, skipping phonetic runs."""
-    parts = []
-    for node in elem.iter():
-        name = _local(node.tag)
-        if name == "t":
-            parts.append(node.text or "")
-    skip = []
-    for node in elem.iter():
-        if _local(node.tag) == "rPh":
-            for t in node.iter():
-                if _local(t.tag) == "t":
-                    skip.append(t.text or "")
-    text = "".join(parts)
-    for s in skip:
-        text = text.replace(s, "", 1)
-    return text
+    """Concatenated ``<t>`` texts of a string item, without those of phonetic guides."""
+    if _local(elem.tag) == "rPh":
+        return ""
+    own = (elem.text or "") if _local(elem.tag) == "t" else ""
+    return own + "".join(_text_of(child) for child in elem)
 
 
 def _read_part(z: zipfile.ZipFile, name: str) -> bytes:

@@ -1,9 +1,9 @@
 """Ordered numbering, one row per key, and bounded runs.
 
 ``assign_ids`` gives consecutive numbers in a total order without sending
-every row through a single task: rows are cut into key ranges by approximate
-quantiles, each range is numbered by a window on its own, and a small table of
-range sizes (one row per range) supplies each range's offset.
+every row through a single task: rows are partitioned by key range and sorted
+within each partition, and a small table of partition sizes turns a row's
+position in its partition into its number.
 """
 
 from __future__ import annotations
@@ -12,34 +12,15 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, DateType, TimestampType, TimestampNTZType
+
+from ..session import cut_lineage
 
 
 def _cols(cols):
     return [cols] if isinstance(cols, (str, Column)) else list(cols)
 
 
-def _range_bucket(df: DataFrame, lead: str, buckets: int) -> Column:
-    """Bucket number that grows with ``lead``; equal values share a bucket, nulls come first."""
-    dtype = df.schema[lead].dataType
-    if buckets <= 1 or not isinstance(dtype, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        return F.lit(0)
-    probe = F.col(lead)
-    if not isinstance(dtype, NumericType):
-        probe = F.unix_micros(probe.cast("timestamp")) if not isinstance(dtype, DateType) \
-            else F.unix_date(probe)
-    sample = df.select(probe.cast("double").alias("_k")).where(F.col("_k").isNotNull())
-    cuts = sample.approxQuantile("_k", [i / buckets for i in range(1, buckets)], 0.001)
-    cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
-    if not cuts:
-        return F.lit(0)
-    key = probe.cast("double")
-    below = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= key))
-    return F.when(key.isNull(), F.lit(-1)).otherwise(below)
-
-
-def assign_ids(df: DataFrame, order_by, id_col: str = "id", start=1,
-               buckets: int | None = None) -> DataFrame:
+def assign_ids(df: DataFrame, order_by, id_col: str = "id", start=1, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ascending ``order_by`` order.
 
     ``start`` may be an int or a one-value Column (for example a scalar
@@ -47,21 +28,18 @@ def assign_ids(df: DataFrame, order_by, id_col: str = "id", start=1,
     (unique keys), otherwise ties are numbered in an arbitrary order.
     """
     order = _cols(order_by)
-    lead = order[0] if isinstance(order[0], str) else None
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucket = _range_bucket(df, lead, n) if lead else F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a running total over at most ``buckets + 1`` rows.
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1))).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = (tagged.join(F.broadcast(offsets), on="_bucket", how="inner")
-                .withColumn(id_col, (F.row_number().over(within) + F.col("_offset")).cast("bigint")
-                            + start_col.cast("bigint") - F.lit(1)))
-    return numbered.drop("_bucket", "_offset")
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # The generated id holds the partition above bit 33 and the row's position in it below.
+    placed = cut_lineage(ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())) \
+        .withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row for each partition: the only window without a key.
+    earlier = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), on="_part") \
+        .withColumn(id_col, position + F.col("_offset") + first.cast("bigint")).drop("_place", "_part", "_offset")
 
 
 def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
@@ -78,12 +56,7 @@ def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def take_first(df: DataFrame, order_by, n: int) -> DataFrame:
-    """The first ``n`` rows by ``order_by``; Spark plans a distributed top-k."""
-    return df.orderBy(*_cols(order_by)).limit(n)
-
-
-def plan_batches(df: DataFrame, key: str, batch: int = 500, limit: int | None = 200_000,
+def plan_batches(df: DataFrame, key: str, batch: int = 500, limit: int | None = None,
                  rank_col: str = "rank", batch_col: str = "batch_number") -> DataFrame:
     """Rank rows by ``key``, keep the run's share and label each row with its batch.
 

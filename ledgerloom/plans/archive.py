@@ -13,16 +13,19 @@ between the two writes can simply be repeated.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import count_matching
 from ..operators.mutations import move_rows
 from ..operators.ordering import plan_batches
+from ..session import checkpoint_dir
 from ..sources.tables import scan_table, write_table
 
 BATCH = 500
-LIMIT = 200_000
+RUN_LIMIT = 200_000  # rows that one run of the nightly job moves at most; see plan_batches
 
 
 def select_retired(items: DataFrame, retired: DataFrame, key: str = "promotion_code") -> DataFrame:
@@ -36,7 +39,7 @@ def count_retired(items: DataFrame, retired: DataFrame) -> DataFrame:
 
 
 def archive_batches(items: DataFrame, retired: DataFrame, batch: int = BATCH,
-                    limit: int | None = LIMIT) -> DataFrame:
+                    limit: int | None = None) -> DataFrame:
     """``(transaction_number, batch_number)`` of every item this run moves."""
     chosen = select_retired(items, retired).select("transaction_number")
     return plan_batches(chosen, "transaction_number", batch, limit).select(
@@ -48,7 +51,7 @@ def moved_counts(batches: DataFrame) -> DataFrame:
 
 
 def archive_retired(items: DataFrame, history: DataFrame, retired: DataFrame,
-                    batch: int = BATCH, limit: int | None = LIMIT):
+                    batch: int = BATCH, limit: int | None = None):
     """``(next_items, next_history, batches)`` for one archive run."""
     batches = archive_batches(items, retired, batch, limit)
     moved = items.join(batches.select("transaction_number"), on="transaction_number", how="left_semi")
@@ -57,7 +60,7 @@ def archive_retired(items: DataFrame, history: DataFrame, retired: DataFrame,
 
 
 def run_archive(items: DataFrame, history: DataFrame, retired: DataFrame, out_folder: str,
-                batch: int = BATCH, limit: int | None = LIMIT) -> DataFrame:
+                batch: int = BATCH, limit: int | None = None) -> DataFrame:
     """Write one archive run under the new folder ``out_folder``; returns rows moved per batch.
 
     Order of writes: the moved set (``moved``) is fixed first, then
@@ -103,7 +106,7 @@ def code_usage(items: DataFrame, history: DataFrame, retired: DataFrame) -> Data
 
 
 def code_backlog(items: DataFrame, retired: DataFrame, batch: int = BATCH,
-                 limit: int | None = LIMIT) -> DataFrame:
+                 limit: int | None = None) -> DataFrame:
     """Per retired code with live items: how many wait, how many this run moves, and in which batches."""
     chosen = select_retired(items, retired).select("transaction_number", "promotion_code")
     planned = chosen.join(archive_batches(items, retired, batch, limit), "transaction_number", "left")
@@ -134,20 +137,35 @@ def count_retired_items_from_folder(spark: SparkSession, folder: str) -> DataFra
 
 def archive_batches_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     items, _, retired = _load(spark, folder)
-    return archive_batches(items, retired)
+    return archive_batches(items, retired, limit=RUN_LIMIT)
 
 
 def archive_moved_counts_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     items, _, retired = _load(spark, folder)
-    return moved_counts(archive_batches(items, retired))
+    return moved_counts(archive_batches(items, retired, limit=RUN_LIMIT))
+
+
+def _archived(spark: SparkSession, folder: str, limit: int | None) -> str:
+    """Archive the tables of ``folder`` into a new folder beside the checkpoints."""
+    out = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-archive-{uuid.uuid4().hex}"
+    run_archive(*_load(spark, folder), out, limit=limit)
+    return out
 
 
 def archive_retired_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_retired(*_load(spark, folder))[1]
+    return scan_table(spark, _archived(spark, folder, RUN_LIMIT), "promotion_items_history")
 
 
 def archive_live_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_retired(*_load(spark, folder))[0]
+    return scan_table(spark, _archived(spark, folder, RUN_LIMIT), "promotion_items")
+
+
+def archive_all_retired_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all retired items, and give both written tables with the ``place`` of each row."""
+    out = _archived(spark, folder, limit=None)
+    live, history = (scan_table(spark, out, name).select(F.lit(place).alias("place"), "*") for place, name in
+                     (("live", "promotion_items"), ("history", "promotion_items_history")))
+    return live.unionByName(history)
 
 
 def archive_overlap_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,4 +179,4 @@ def promotion_code_usage_from_folder(spark: SparkSession, folder: str) -> DataFr
 
 def archive_code_backlog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     items, _, retired = _load(spark, folder)
-    return code_backlog(items, retired)
+    return code_backlog(items, retired, limit=RUN_LIMIT)

@@ -98,7 +98,8 @@ def write_run(state: PromotionTables, report: DataFrame, run_folder: str,
         else:
             where[name] = previous[name]
     # One manifest: the step counts and where each table lives. Written last, it marks the run complete.
-    manifest = ([("step", r["as_of"], r["step"], int(r["applied"]), int(r["missed"]), None) for r in rows]
+    manifest = ([("run", None, REPORT, None, None, run_folder)]
+                + [("step", r["as_of"], r["step"], int(r["applied"]), int(r["missed"]), None) for r in rows]
                 + [("table", None, name, None, None, path) for name, path in sorted(where.items())])
     write_table(spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1), run_folder, REPORT)
     return where
@@ -141,41 +142,40 @@ def run_days(spark: SparkSession, sources: PromotionTables, out_root: str, first
              source_paths: dict[str, str] | None = None) -> PromotionTables:
     """Run every day from ``first`` to ``last``, each on the previous day's tables.
 
-    Each day gets its own folder under ``out_root``, holding the tables it
-    changed and the locations of the others (``source_paths`` gives those of
-    the given tables). Days already complete there are skipped, so after a
-    stop the job resumes from the last completed day; an incomplete day folder
-    is written again under a new name.
+    Every attempt at a day gets a new folder below that day's, holding the
+    tables it changed and the locations of the others (``source_paths`` gives
+    those of the given tables). Days with a complete attempt are skipped, so
+    after a stop the job resumes from the last completed day, whatever the
+    stopped attempt left behind.
     """
     state, where = sources, dict(source_paths) if source_paths else None
     day = first
     while day <= last:
-        folder = day_folder(out_root, day)
-        if run_complete(spark, folder):
+        folder = complete_attempt(spark, day_folder(out_root, day))
+        if folder:
             where = run_locations(spark, folder)
         else:
             state, report = run_day(state, promo, datetime.combine(day, at))
-            folder = folder if not _exists(spark, folder) else f"{folder}-{uuid.uuid4().hex[:8]}"
+            folder = f"{day_folder(out_root, day)}/attempt-{uuid.uuid4().hex}"
             where = write_run(state, report, folder, where)
         state = load_run(spark, sources, folder)
         day += timedelta(days=1)
     return state
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    for name in (*STATE_TABLES, REPORT):
-        try:
-            scan_table(spark, folder, name).schema
-            return True
-        except AnalysisException:
-            continue
-    return False
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The folder of a complete attempt at a day, or None; attempts without a report are not seen."""
+    try:
+        reports = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/attempt-*/{REPORT}.parquet")
+    except AnalysisException:
+        return None
+    return reports.where("kind = 'run'").agg(F.min("path")).first()[0]
 
 
 def latest_complete_day(spark: SparkSession, out_root: str, first: date, last: date) -> date | None:
     day, found = first, None
     while day <= last:
-        if run_complete(spark, day_folder(out_root, day)):
+        if complete_attempt(spark, day_folder(out_root, day)):
             found = day
         day += timedelta(days=1)
     return found

@@ -212,17 +212,18 @@ def literal_qualified_rows(tables: PromotionTables, promo: Promotion = DEFAULT_P
             .agg(F.min("invoice_number").alias("invoice_number"),
                  F.sum(F.col("invoice_amount") * F.col("row_n")).alias("weighted_total"))
             .where(F.col("weighted_total") > F.lit(promo.min_total))
-            .select("invoice_number").distinct())
-    # Literally, winning rows join on the invoice number only, not on the merchant.
+            .groupBy("invoice_number").agg(F.count(F.lit(1)).alias("merchants_n")))
+    # Winning rows join on the invoice number only, so one that several merchants share as their
+    # lowest is paired once for each of them.
     win = all_invoice.join(mins, on="invoice_number").groupBy(
         "invoice_number", "customer_number", "invoice_date", "so_number", "merchant_id").agg(
-        F.sum("row_n").alias("win_n"))
+        F.sum(F.col("row_n") * F.col("merchants_n")).alias("win_n"))
     member_rows = members.groupBy("customer_number", "merchant_id", "enrolled_date", "entered_date").agg(
         F.sum("member_n").alias("member_n"))
     paired = member_rows.alias("c").join(win.alias("i"), on="customer_number")
     paired = paired.join(tables.tracker.select(F.col("merchant_id").alias("c_merchant")).distinct(),
                          on=F.col("c.merchant_id") == F.col("c_merchant"), how="left_anti")
-    return paired.select(
+    rows = paired.select(
         "customer_number", F.col("c.entered_date").alias("entered_date"),
         F.col("c.enrolled_date").alias("enrolled_date"),
         F.col("i.invoice_number").alias("qualify_invoice_number"),
@@ -230,6 +231,7 @@ def literal_qualified_rows(tables: PromotionTables, promo: Promotion = DEFAULT_P
         ts_lit(as_of).alias("in_date"), F.lit(promo.tracker_user).alias("in_user"),
         F.col("i.merchant_id").alias("merchant_id"), F.col("i.so_number").alias("so_number"),
         (F.col("c.member_n") * F.col("i.win_n")).alias("copies"))
+    return rows.groupBy(*[c for c in rows.columns if c != "copies"]).agg(F.sum("copies").alias("copies"))
 
 
 # Folder-level entry points: read the tables of ``folder`` and run one step.

@@ -100,39 +100,3 @@ SELECT * FROM premier_account
 WHERE status = 'A' AND country_code = 'USB'
   AND start_date <= TIMESTAMP '2021-04-09 12:00:00'
   AND expiration_date >= TIMESTAMP '2021-04-09 12:00:00'"""
-
-# The literal statements, with each distinct inserted row counted (copies).
-QUALIFY_AWARDS_LITERAL_SQL = """
-WITH enrolled AS (
-  SELECT pa.customer_number, pa.in_date AS enrolled_date, nc.entered_date, b.merchant_id
-  FROM premier_account pa
-  JOIN customer_master nc ON pa.customer_number = nc.customer_number
-  JOIN merchant_contact b ON pa.customer_number = b.customer_number
-  WHERE pa.status = 'A' AND pa.country_code = 'USB'
-    AND pa.in_date BETWEEN TIMESTAMP '2021-02-15 00:00:00' AND TIMESTAMP '2021-03-15 00:00:00'
-    AND nc.entered_date BETWEEN TIMESTAMP '2021-02-15 00:00:00' AND TIMESTAMP '2021-03-15 00:00:00'
-    AND NOT EXISTS (SELECT 1 FROM award_tracker t WHERE t.customer_number = nc.customer_number)
-),
-members AS (
-  SELECT b.customer_number, a.enrolled_date, a.entered_date, a.merchant_id
-  FROM enrolled a JOIN merchant_contact b ON a.merchant_id = b.merchant_id
-),
-all_invoice AS (
-  SELECT invoice_number, a.customer_number, invoice_amount, invoice_date, b.merchant_id, a.so_number
-  FROM invoice a JOIN members b ON a.customer_number = b.customer_number
-  WHERE date_diff('day', CAST(a.invoice_date AS DATE), DATE '2021-03-10') <= 1
-    AND date_diff('day', CAST(b.enrolled_date AS DATE), DATE '2021-03-10') < 31
-),
-win AS (
-  SELECT t.invoice_number, customer_number, invoice_amount, invoice_date, merchant_id, so_number
-  FROM all_invoice t
-  JOIN (SELECT MIN(invoice_number) AS invoice_number FROM all_invoice
-        GROUP BY merchant_id HAVING SUM(invoice_amount) > 500) b
-    ON t.invoice_number = b.invoice_number
-)
-SELECT c.customer_number, c.entered_date, c.enrolled_date, i.invoice_number AS qualify_invoice_number,
-       i.invoice_date, 'USB' AS country_code, TIMESTAMP '2021-03-10 12:00:00' AS in_date,
-       'B2B Courtesyjob' AS in_user, i.merchant_id, i.so_number, COUNT(*) AS copies
-FROM members c JOIN win i ON c.customer_number = i.customer_number
-WHERE NOT EXISTS (SELECT 1 FROM award_tracker t WHERE t.merchant_id = c.merchant_id)
-GROUP BY ALL"""

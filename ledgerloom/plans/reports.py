@@ -100,18 +100,19 @@ def award_ledger_consistency(tracker: DataFrame, ledger: DataFrame,
 
 
 def approx_recent_buyers(invoices: DataFrame, contacts: DataFrame, as_of=QUALIFY_AS_OF,
-                         days: int = 30, rsd: float = 0.01) -> DataFrame:
+                         days: int = 30, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct contacts per merchant who bought in the ``days`` before ``as_of``.
 
     Buyers are reduced to distinct customers first; each merchant's count is
-    a HyperLogLog++ sketch (relative error ``rsd``), merged across tasks.
+    a HyperLogLog sketch of ``2 ** sketch_bits`` registers, merged across tasks
+    and exact for merchants with few contacts.
     """
     buyers = (invoices.where((F.col("invoice_date") >= ts_lit(days_before(as_of, days)))
                              & (F.col("invoice_date") < ts_lit(as_of)))
               .select("customer_number").distinct())
     group = contacts.select("customer_number", "merchant_id")
     return (group.join(buyers, on="customer_number").groupBy("merchant_id")
-            .agg(F.approx_count_distinct("customer_number", rsd).cast("double").alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", sketch_bits)).cast("double").alias("buyers_estimate")))
 
 
 def invoice_amount_percentiles(invoices: DataFrame, accuracy: int = 10_000) -> DataFrame:

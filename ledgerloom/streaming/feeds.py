@@ -11,22 +11,22 @@ from pyspark.sql.types import StructType
 from ..session import checkpoint_dir
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, glob: str | None = None,
+def read_feed(spark: SparkSession, path: str, schema: StructType,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files appended under ``path`` (optionally only those matching ``glob``)."""
+    """A stream of the Parquet files appended under ``path``."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
 def table_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of a table folder read as a feed of appended files."""
+    """The table ``name`` of a table folder read as a feed of appended files.
+
+    The path is a pattern, which fits a table that is one file as well as one that is a folder.
+    """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return read_feed(spark, folder, schema, glob=f"{name}.parquet",
-                     max_files_per_trigger=max_files_per_trigger)
+    return read_feed(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger)
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

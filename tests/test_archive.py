@@ -69,3 +69,13 @@ def test_rows_conserved_and_rerun_after_interruption(spark, scratch):
     live2 = scan_table(spark, scratch + "/run2", "promotion_items")
     assert hist2.count() == hist.count() and live2.count() == 50
     assert rerun.agg(F.sum("n_moved")).first()[0] == 700
+
+
+def test_archiving_without_a_cap_leaves_nothing_retired(spark, sf_mid):
+    items, history, retired = A._load(spark, sf_mid)
+    got = A.archive_all_retired_from_folder(spark, sf_mid)
+    codes = {r[0] for r in retired.collect()}
+    live = got.where("place = 'live'")
+    assert live.where(F.col("promotion_code").isin(*[c for c in codes if c])).count() == 0
+    expected = {r[0] for r in items.unionByName(history).select("transaction_number").collect()}
+    assert {r[0] for r in got.select("transaction_number").collect()} == expected

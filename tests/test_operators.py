@@ -14,7 +14,7 @@ def test_assign_ids_is_consecutive_in_key_order(spark):
     keys = rng.sample(range(-10_000, 10_000_000), 3000) + list(range(500, 900))
     rows = [(k, f"r{k}") for k in keys]
     df = spark.createDataFrame(rows, "k bigint, payload string").repartition(7)
-    got = {r.k: r.id for r in assign_ids(df, "k", id_col="id", start=101, buckets=16).collect()}
+    got = {r.k: r.id for r in assign_ids(df, "k", id_col="id", start=101, partitions=16).collect()}
     want = {k: 101 + i for i, k in enumerate(sorted(set(keys)))}
     assert got == want
 
@@ -22,9 +22,9 @@ def test_assign_ids_is_consecutive_in_key_order(spark):
 def test_assign_ids_on_dates_and_single_bucket(spark):
     df = spark.createDataFrame([(i, f"2021-01-{i:02d}") for i in range(1, 29)], "i int, d string") \
         .withColumn("d", F.to_date("d"))
-    got = [r.id for r in assign_ids(df, "d", id_col="id", buckets=5).orderBy("d").collect()]
+    got = [r.id for r in assign_ids(df, "d", id_col="id", partitions=5).orderBy("d").collect()]
     assert got == list(range(1, 29))
-    assert [r.id for r in assign_ids(df, "i", buckets=1).orderBy("i").collect()] == list(range(1, 29))
+    assert [r.id for r in assign_ids(df, "i", partitions=1).orderBy("i").collect()] == list(range(1, 29))
 
 
 def test_plan_batches_rounds_the_cap_up_to_whole_batches(spark):

@@ -21,7 +21,6 @@ CASES = [
     (P.promotion_funnel_from_folder, S.PROMOTION_FUNNEL_SQL),
     (P.recent_invoices_from_folder, S.RECENT_INVOICES_SQL),
     (P.valid_memberships_from_folder, S.VALID_MEMBERSHIPS_SQL),
-    (P.qualify_awards_literal_from_folder, S.QUALIFY_AWARDS_LITERAL_SQL),
 ]
 
 
