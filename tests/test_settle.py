@@ -114,3 +114,24 @@ def test_multi_day_run_keeps_links_and_balances_sound(spark, sf_small, scratch):
     assert end.tracker.count() >= sources.tracker.count()
     assert end.tracker.where(F.col("point_status").isin("A", "E")).count() >= \
         sources.tracker.where(F.col("point_status").isin("A", "E")).count()
+
+
+def test_days_restart_after_a_stop_in_any_write(spark, sf_small, scratch, monkeypatch):
+    from datetime import date
+    from pathlib import Path
+
+    from ledgerloom.plans import daily as D
+    sources = PromotionTables.load(spark, sf_small)
+    root, day = scratch + "/days", date(2021, 3, 10)
+    # What two stopped attempts leave: a table being written, and one written without the report.
+    Path(D.day_folder(root, day), "attempt-1", "award_tracker.parquet", "_temporary").mkdir(parents=True)
+    sources.tracker.write.parquet(D.day_folder(root, day) + "/attempt-2/award_tracker.parquet")
+    assert D.complete_attempt(spark, D.day_folder(root, day)) is None
+    first = D.run_days(spark, sources, root, day, day)
+
+    def no_day(*args, **kwargs):
+        raise AssertionError("a complete day was computed again")
+
+    monkeypatch.setattr(D, "run_day", no_day)
+    again = D.run_days(spark, sources, root, day, day)
+    assert first.tracker.exceptAll(again.tracker).count() == 0
