@@ -125,8 +125,37 @@ def invoice_amount_percentiles(invoices: DataFrame, accuracy: int = 10_000) -> D
                                                for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def promotion_return(tracker: DataFrame, contacts: DataFrame, invoices: DataFrame,
+                     promo: Promotion = DEFAULT_PROMOTION, days_earlier: int = 28) -> DataFrame:
+    """Per merchant, the cost of its activated awards and its contacts' purchases before and during the promotion.
+
+    100 points cost 1. Returned invoices do not count; credits count as negative.
+    """
+    bought = merchant_invoices(invoices.where(F.coalesce("rma_number", F.lit(0)) == 0), contacts)
+    begin, date = ts_lit(promo.begin), F.col("invoice_date")
+
+    def total(period, name: str):
+        amount = F.sum(F.when(period, F.col("invoice_amount"))).cast("decimal(29,4)")
+        return F.coalesce(amount, F.lit(0).cast("decimal(29,4)")).alias(name)
+
+    sums = bought.groupBy("merchant_id").agg(
+        total((date >= ts_lit(days_before(promo.begin, days_earlier))) & (date < begin), "before_amount"),
+        total((date >= begin) & (date <= ts_lit(promo.end)), "during_amount"))
+    awards = tracker.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_awards"), F.count_if(F.col("point_status") == "A").alias("n_activated"))
+    merchants = contacts.select("merchant_id").unionByName(tracker.select("merchant_id")).distinct()
+    joined = merchants.join(awards, "merchant_id", "left").join(sums, "merchant_id", "left").fillna(0)
+    return joined.select("merchant_id", "n_awards", "n_activated",
+                         (F.col("n_activated") * F.lit(promo.points) / 100).cast("decimal(19,4)").alias("reward_cost"),
+                         "before_amount", "during_amount")
+
+
 # Folder-level entry points.
 
+def promotion_return_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return promotion_return(*(scan_table(spark, folder, n) for n in ("award_tracker", "merchant_contact", "invoice")))
+
+
 def invoice_duplicates_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return invoice_duplicates(scan_table(spark, folder, "invoice"))
 

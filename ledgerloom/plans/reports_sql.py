@@ -59,3 +59,20 @@ SELECT * FROM (
   FROM award_tracker t LEFT JOIN point_ledger l ON l.transaction_number = t.point_trans_no
   WHERE t.point_trans_no IS NOT NULL
 ) WHERE problem IS NOT NULL"""
+
+PROMOTION_RETURN_SQL = """
+WITH bought AS (
+  SELECT DISTINCT c.merchant_id, i.invoice_number, i.invoice_amount, i.invoice_date
+  FROM merchant_contact c JOIN invoice i USING (customer_number) WHERE coalesce(i.rma_number, 0) = 0),
+sums AS (
+  SELECT merchant_id,
+    sum(invoice_amount) FILTER (invoice_date >= TIMESTAMP '2021-01-18' AND invoice_date < TIMESTAMP '2021-02-15') AS b,
+    sum(invoice_amount) FILTER (invoice_date BETWEEN TIMESTAMP '2021-02-15' AND TIMESTAMP '2021-03-15') AS d
+  FROM bought GROUP BY ALL),
+awards AS (
+  SELECT merchant_id, count(*) AS n, count(*) FILTER (point_status = 'A') AS a FROM award_tracker GROUP BY ALL),
+merchants AS (SELECT merchant_id FROM merchant_contact UNION SELECT merchant_id FROM award_tracker)
+SELECT merchant_id, coalesce(n, 0) AS n_awards, coalesce(a, 0) AS n_activated,
+  CAST(25 * coalesce(a, 0) AS DECIMAL(19,4)) AS reward_cost,
+  CAST(coalesce(b, 0) AS DECIMAL(29,4)) AS before_amount, CAST(coalesce(d, 0) AS DECIMAL(29,4)) AS during_amount
+FROM merchants LEFT JOIN awards USING (merchant_id) LEFT JOIN sums USING (merchant_id)"""

@@ -19,6 +19,8 @@ passes; the full tables are rewritten once at the end by key joins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from ..functions.dates import date_lit, ts_lit
 from ..operators.filters import due_condition, valid_at_condition
 from ..operators.joins import flag_existing
 from ..operators.mutations import new_value, replace_key_groups, tag_rows, update_by_key
-from ..session import cut_lineage
+from ..session import checkpoint_dir, cut_lineage
+from ..sources.tables import write_table
 from .grant import PROFILE_ORDER
 from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
 
@@ -63,7 +66,7 @@ def still_qualified(due: DataFrame, accounts: DataFrame, invoices: DataFrame, as
                              & valid_at_condition("start_date", "expiration_date", as_of))
     members = members.select("customer_number").join(customers, "customer_number", "left_semi")
     buyers = (invoices.where(F.coalesce(F.col("rma_number"), F.lit(0)) == 0).select("customer_number")
-              .join(customers, "customer_number", "left_semi"))
+              .distinct().join(customers, "customer_number", "left_semi"))
     flagged = flag_existing(flag_existing(due, members, "customer_number", "_member"),
                             buyers, "customer_number", "_buyer")
     return flagged.withColumn("qualified", F.col("_member") & F.col("_buyer")).drop("_member", "_buyer")
@@ -81,14 +84,20 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF,
-           catch_up: bool = False):
-    """``(tracker, ledger, profile, outcomes)`` after settling the due awards."""
+           catch_up: bool = False, stranded: bool = False):
+    """``(tracker, ledger, profile, outcomes)`` after settling the due awards.
+
+    ``stranded`` settles only those whose due day has passed. A customer's awards are settled by
+    due day, then by number.
+    """
     now = ts_lit(as_of)
     pts = promo.points
-    due = due_awards(tables.tracker, as_of, catch_up).select("tracker_id", "customer_number", "point_trans_no")
+    due = due_awards(tables.tracker, as_of, catch_up or stranded) \
+        .where((F.col("active_date") < date_lit(as_of)) if stranded else F.lit(True)) \
+        .select("tracker_id", "customer_number", "point_trans_no", "active_date")
     due = still_qualified(due, tables.accounts, tables.invoices, as_of, promo)
     due = due.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("customer_number").orderBy("tracker_id")))
+        Window.partitionBy("customer_number").orderBy("active_date", "tracker_id"))).drop("active_date")
     due = _checkpointed(due)
     passes = due.agg(F.max("_rank")).first()[0] or 0
 
@@ -230,6 +239,18 @@ def settle_outcomes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return settle(_tables(spark, folder))[3]
 
 
+def settle_catch_up_outcomes_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle the stranded awards, write the three tables as a new version, and give the outcomes."""
+    tables = _tables(spark, folder)
+    tracker, ledger, profile, outcomes = settle(tables, stranded=True)
+    out = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-settled-{uuid.uuid4().hex}"
+    for frame, name in ((ledger, "point_ledger"), (profile, "customer_profile"), (tracker, "award_tracker")):
+        write_table(frame, out, name)
+    days = tables.tracker.select("tracker_id", "active_date")
+    return outcomes.join(days, "tracker_id").select(
+        "tracker_id", "customer_number", "active_date", "qualified", "ledger_applied", "profile_applied", "point_status")
+
+
 def settle_outcome_counts_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return outcome_counts(settle(_tables(spark, folder))[3])
 

@@ -119,6 +119,17 @@ def test_shared_invoice_counts_once_per_merchant(spark):
     assert sum(r.copies for r in literal) == 18
 
 
+def test_literal_rows_of_a_customer_in_two_merchants(spark):
+    day = datetime(2021, 3, 1)
+    t = _tables(spark, [_acct(1, day)], [(1, day)], [(1, 10), (1, 20)],
+                [(7, 1, Decimal("600"), datetime(2021, 3, 10), 1, None)])
+    rows = P.literal_qualified_rows(t, as_of=datetime(2021, 3, 10, 12)).drop("copies"), \
+        P.literal_qualified_rows(t, as_of=datetime(2021, 3, 10, 12)).collect()
+    # The invoice is the lowest of both merchants, so its 2 rows are picked twice; 2 member rows each.
+    assert sum(r.copies for r in rows[1]) == 8
+    assert rows[0].distinct().count() == len(rows[1])
+
+
 def test_tracked_merchant_gets_no_new_row(spark):
     day = datetime(2021, 3, 1)
     tracker = [(9, 5, 10, day, day, 1, day, 1, "USB", "A", None, None, None, day, "x", None, None)]

@@ -135,3 +135,10 @@ def test_days_restart_after_a_stop_in_any_write(spark, sf_small, scratch, monkey
     monkeypatch.setattr(D, "run_day", no_day)
     again = D.run_days(spark, sources, root, day, day)
     assert first.tracker.exceptAll(again.tracker).count() == 0
+
+
+def test_stranded_awards_are_settled(spark, sf_mid):
+    stranded = {r.tracker_id: r.active_date for r in T.stranded_awards(PromotionTables.load(spark, sf_mid).tracker).collect()}
+    got = T.settle_catch_up_outcomes_from_folder(spark, sf_mid).collect()
+    assert {r.tracker_id: r.active_date for r in got} == stranded
+    assert all((r.point_status == "A") == (r.qualified and r.ledger_applied and r.profile_applied) for r in got)
