@@ -12,18 +12,24 @@ from ledgerloom.session import ship_package
 
 # Texts are handled in slices of about so many characters, so that the arrays made from one slice
 # stay small whatever the batch holds. A longer text is a slice of its own.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-                schema: str) -> DataFrame:
-    """Apply ``function`` to every Arrow batch of ``df``; it may return None for no rows."""
+                schema: str, bytes_at_once: int | None = None) -> DataFrame:
+    """Apply ``function`` to every Arrow batch of ``df``; it may return None for no rows.
+
+    With ``bytes_at_once`` a larger batch is handed over in runs of rows of about that size.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := function(batch)) is not None:
-                yield out
+            parts = -(-batch.nbytes // bytes_at_once) if bytes_at_once else 1
+            rows = max(1, -(-batch.num_rows // max(1, parts)))
+            for low in range(0, batch.num_rows, rows):
+                if (out := function(batch.slice(low, rows))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)
 
@@ -60,7 +66,7 @@ def binary_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def to_binary(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose row i holds the bytes offsets[i] to offsets[i + 1] of ``flat``."""
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
-                                 [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(flat.tobytes())])
+                                 [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(flat))])
 
 
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -21,6 +21,8 @@ from ledgerloom.llm.batches import binary_rows, map_batches, read_table, spans,
 from ledgerloom.llm.pieces import PieceCoder
 
 NO_MERGE = np.iinfo(np.int32).max
+DECODED_AT_ONCE = 500_000  # ids
+BYTES_AT_ONCE = 8_000_000  # of a batch
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -136,7 +138,7 @@ def encode_documents(docs: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
             [batch["doc_id"], pa.array(counts, pa.int64()), to_binary(ids.astype("<u4"), ends * 4)],
             ["doc_id", "n_tokens", "ids"])
 
-    return map_batches(texts_of(docs), encode, "doc_id long, n_tokens long, ids binary")
+    return map_batches(texts_of(docs), encode, "doc_id long, n_tokens long, ids binary", BYTES_AT_ONCE)
 
 
 def decode_documents(encoded: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
@@ -148,17 +150,23 @@ def decode_documents(encoded: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not state:
             state["bytes"] = np.frombuffer(b"".join(shared.value), np.uint8)
-            state["length"] = np.fromiter(map(len, shared.value), np.int64)
+            state["length"] = np.fromiter(map(len, shared.value), np.int32)
             state["start"] = np.cumsum(state["length"]) - state["length"]
         flat, offsets = binary_rows(batch["ids"])
-        ids = flat.view("<u4") if flat.flags.aligned else np.frombuffer(flat.tobytes(), "<u4")
-        lengths = state["length"][ids]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        decoded = state["bytes"][spans(state["start"][ids], lengths)]
-        return pa.RecordBatch.from_arrays([*batch.columns, to_binary(decoded, ends[offsets // 4])],
-                                          [*names, "decoded"])
-
-    return map_batches(encoded, decode, ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes) + ", decoded binary")
+        ids = np.frombuffer(flat, "<u4")
+        ends = np.concatenate([[0], np.cumsum(state["length"][ids])])[offsets // 4]
+        decoded = np.empty(int(ends[-1]), np.uint8)
+        done = 0
+        for low in range(0, len(ids), DECODED_AT_ONCE):
+            part = ids[low: low + DECODED_AT_ONCE]
+            lengths = state["length"][part]
+            found = state["bytes"][spans(state["start"][part], lengths)]
+            decoded[done: done + len(found)] = found
+            done += len(found)
+        return pa.RecordBatch.from_arrays([*batch.columns, to_binary(decoded, ends)], [*names, "decoded"])
+
+    return map_batches(encoded, decode, ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes) + ", decoded binary",
+                       BYTES_AT_ONCE)
 
 
 def byte_bpe_round_trip_from_folder(spark, folder: str, ranks_path: str | None = None) -> DataFrame:

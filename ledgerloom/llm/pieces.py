@@ -21,6 +21,8 @@ OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+PIECES_AT_ONCE = 150_000  # new pieces that are coded together
+
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 
@@ -80,7 +82,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for every span; equal spans get equal hashes."""
-    forward, back = _powers(1 << max(12, int(len(values)).bit_length()))
+    forward, back = _powers(1 << max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * forward[:len(values)], out=sums[1:])
     mixed = (sums[ends] - sums[starts]) * back[starts]
@@ -132,7 +134,10 @@ class PieceCoder:
         fresh, at = np.unique(np.concatenate(new_hashes), return_index=True)
         base = len(self.counts)
         if len(fresh):
-            counts, ids = self.encode([new_pieces[i] for i in at.tolist()])
+            at = at.tolist()
+            coded = [self.encode([new_pieces[i] for i in at[low: low + PIECES_AT_ONCE]])
+                     for low in range(0, len(at), PIECES_AT_ONCE)]
+            counts, ids = (np.concatenate(part) for part in zip(*coded))
             self.offsets = np.append(self.offsets, len(self.ids) + np.cumsum(counts) - counts)
             self.counts = np.append(self.counts, counts.astype(np.int32))
             self.ids = np.append(self.ids, ids.astype(self.dtype))
