@@ -145,7 +145,8 @@ def resample(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS,
 
     The corpus's model counts all of ``docs``, the target's the documents with ``quality`` 1. As many
     are kept as have at least the weight that best parts good from bad labelled documents; which
-    ones, the noisy keys decide. There is a row for every row of ``docs``. Rows with the same key as the last one kept are
+    ones, the noisy keys decide. There is a row for every row of ``docs``; those with the same key
+    as the last one kept are
     kept too. Null and empty texts have weight 0. Without labels of both qualities everything is kept.
     """
     texts = texts_of(docs)
