@@ -13,7 +13,7 @@ from ledgerloom.llm.decontaminate import benchmark_overlap
 from ledgerloom.llm.personal_data import mask_personal_data
 from ledgerloom.llm.quality import resample
 from ledgerloom.llm.simhash import near_duplicates
-from ledgerloom.llm.work import stored
+from ledgerloom.sources.tables import stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,16 +13,13 @@ between the two writes can simply be repeated.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import count_matching
 from ..operators.mutations import move_rows
 from ..operators.ordering import plan_batches
-from ..session import checkpoint_dir
-from ..sources.tables import scan_table, write_table
+from ..sources.tables import scan_table, work_folder, write_table
 
 BATCH = 500
 RUN_LIMIT = 200_000  # rows that one run of the nightly job moves at most; see plan_batches
@@ -147,7 +144,7 @@ def archive_moved_counts_from_folder(spark: SparkSession, folder: str) -> DataFr
 
 def _archived(spark: SparkSession, folder: str, limit: int | None) -> str:
     """Archive the tables of ``folder`` into a new folder beside the checkpoints."""
-    out = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-archive-{uuid.uuid4().hex}"
+    out = work_folder(spark, "archive")
     run_archive(*_load(spark, folder), out, limit=limit)
     return out
 

@@ -19,8 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, cut_lineage
-from ..sources.tables import scan_table, table_path, write_table
+from ..session import cut_lineage
+from ..sources.tables import scan_table, table_path, work_folder, write_table
 from . import grant, promotion, settle
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 
@@ -184,12 +184,15 @@ def latest_complete_day(spark: SparkSession, out_root: str, first: date, last: d
 # Folder-level entry points.
 
 def run_promotion_day_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    state, _ = run_day(PromotionTables.load(spark, folder))
-    return state.tracker
+    """One daily run on the tables of ``folder``, written as a run of its own; gives the tracker it left."""
+    tables = PromotionTables.load(spark, folder)
+    out = work_folder(spark, "day")
+    write_run(*run_day(tables), out)
+    return load_run(spark, tables, out).tracker
 
 
 def run_promotion_days_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    out_root = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-days-{uuid.uuid4().hex}"
+    out_root = work_folder(spark, "days")
     paths = {name: table_path(folder, name) for name in STATE_TABLES}
     state = run_days(spark, PromotionTables.load(spark, folder), out_root,
                      date(2021, 3, 10), date(2021, 4, 9), source_paths=paths)

@@ -22,11 +22,11 @@ from ..operators.joins import exclude_existing
 from ..operators.mutations import first_by, new_value, replace_key_groups, tag_rows, update_by_key
 from ..operators.ordering import assign_ids, first_per_key
 from ..session import cut_lineage
-from ..sources.tables import append_rows
+from ..sources.tables import append_rows, scan_table, work_folder, write_table
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 from .promotion import next_id
 
-PROFILE_ORDER = ["in_date", "pending_points", "active_points", "company_code",
+PROFILE_ORDER = ["in_date", "company_code", "pending_points", "active_points",
                  "points_last_expire_date", "in_user", "last_edit_date", "last_edit_user"]
 
 
@@ -140,6 +140,23 @@ def profile_after_grant(profile: DataFrame, granted: DataFrame, promo: Promotion
     return append_rows(replace_key_groups(profile, credited, keys), created)
 
 
+def profile_choice(tracker: DataFrame, ledger: DataFrame, profiles: DataFrame,
+                   promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
+    """The in-country profile that each granted customer's points go to, as it stands before the credit.
+
+    It is the first by :data:`PROFILE_ORDER`, nulls first, so the order of the rows does not matter.
+    ``n_profiles`` counts the customer's profiles, repeats included. Customers without one are absent.
+    """
+    granted = exclude_existing(tracker.where(F.col("point_status").isNull()).select("customer_number").distinct(),
+                               pending_courtesy(ledger, promo), "customer_number")
+    own = profiles.where(F.col("country_code") == promo.country).join(granted, "customer_number", "left_semi")
+    chosen = own.groupBy("customer_number").agg(F.min(F.struct(*PROFILE_ORDER)).alias("first"),
+                                                F.count(F.lit(1)).alias("n_profiles"))
+    shown = [c for c in profiles.columns if c in PROFILE_ORDER]
+    return chosen.select("customer_number", *[F.col("first")[c].alias(c) for c in shown], "n_profiles",
+                         adjust_or_zero("first.pending_points", promo.points).alias("new_pending_points"))
+
+
 def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
                   as_of=QUALIFY_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """``(tracker, ledger, profile, new_ledger_rows)`` after granting.
@@ -166,7 +183,20 @@ def new_award_worklist_from_folder(spark: SparkSession, folder: str) -> DataFram
 
 
 def grant_pending_points_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return grant_pending(PromotionTables.load(spark, folder))[3]
+    """Grant, write the three tables as a new version, and give the ledger rows that it gained."""
+    tables = PromotionTables.load(spark, folder)
+    tracker, ledger, profile, _ = grant_pending(tables)
+    out = work_folder(spark, "granted")
+    for frame, name in ((ledger, "point_ledger"), (profile, "customer_profile"), (tracker, "award_tracker")):
+        write_table(frame, out, name)
+    first = next_id(tables.ledger, "transaction_number")
+    return scan_table(spark, out, "point_ledger").where(F.col("transaction_number") >= first)
+
+
+def grant_profile_choice_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    profiles = scan_table(spark, folder, "customer_profile").unionByName(
+        scan_table(spark, folder, "customer_profile_import"))
+    return profile_choice(scan_table(spark, folder, "award_tracker"), scan_table(spark, folder, "point_ledger"), profiles)
 
 
 def grant_tracker_state_from_folder(spark: SparkSession, folder: str) -> DataFrame:

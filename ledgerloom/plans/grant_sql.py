@@ -49,8 +49,8 @@ GRANT_PROFILE_STATE_SQL = "WITH " + GRANTED_CTE + """,
 ranked AS (
   SELECT p.*, row_number() OVER (
            PARTITION BY p.customer_number, p.country_code
-           ORDER BY in_date NULLS FIRST, pending_points NULLS FIRST, active_points NULLS FIRST,
-                    company_code NULLS FIRST, points_last_expire_date NULLS FIRST, in_user NULLS FIRST,
+           ORDER BY in_date NULLS FIRST, company_code NULLS FIRST, pending_points NULLS FIRST,
+                    active_points NULLS FIRST, points_last_expire_date NULLS FIRST, in_user NULLS FIRST,
                     last_edit_date NULLS FIRST, last_edit_user NULLS FIRST) AS rk,
          p.country_code = 'USB' AND p.customer_number IN (SELECT customer_number FROM granted) AS hit
   FROM customer_profile p
@@ -81,3 +81,18 @@ LATEST_COURTESY_TRANSACTION_SQL = """
 SELECT customer_number, MAX(transaction_number) AS transaction_number, COUNT(*) AS n_rows
 FROM point_ledger WHERE event_type = 'CourtesyPoint' AND country_code = 'USB'
 GROUP BY customer_number"""
+
+GRANT_PROFILE_CHOICE_SQL = "WITH " + GRANTED_CTE + """,
+profiles AS (SELECT * FROM customer_profile UNION ALL SELECT * FROM customer_profile_import),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY customer_number) AS n_profiles,
+         row_number() OVER (
+           PARTITION BY customer_number
+           ORDER BY in_date NULLS FIRST, company_code NULLS FIRST, pending_points NULLS FIRST,
+                    active_points NULLS FIRST, points_last_expire_date NULLS FIRST, in_user NULLS FIRST,
+                    last_edit_date NULLS FIRST, last_edit_user NULLS FIRST) AS rk
+  FROM profiles WHERE country_code = 'USB' AND customer_number IN (SELECT customer_number FROM granted)
+)
+SELECT customer_number, company_code, pending_points, active_points, points_last_expire_date, in_date, in_user,
+       last_edit_date, last_edit_user, n_profiles, COALESCE(pending_points, 0) + 2500 AS new_pending_points
+FROM ranked WHERE rk = 1"""

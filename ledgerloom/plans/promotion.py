@@ -22,7 +22,7 @@ from ..operators.filters import within_last_days_condition, within_period
 from ..operators.joins import exclude_existing
 from ..operators.ordering import assign_ids
 from ..session import cut_lineage
-from ..sources.tables import append_rows
+from ..sources.tables import append_rows, scan_table, work_folder, write_table
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, SETTLE_AS_OF, Promotion, PromotionTables
 
 INVOICE_COLUMNS = ["invoice_number", "customer_number", "invoice_amount", "invoice_date",
@@ -262,7 +262,11 @@ def winning_invoices_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qualify_awards_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return qualify_awards(PromotionTables.load(spark, folder))
+    """Write the tracker with the new awards as a new version, and give the rows that it gained."""
+    tables = PromotionTables.load(spark, folder)
+    out = work_folder(spark, "qualified")
+    write_table(tables.tracker.unionByName(qualify_awards(tables)), out, "award_tracker")
+    return scan_table(spark, out, "award_tracker").where(F.col("tracker_id") >= next_id(tables.tracker, "tracker_id"))
 
 
 def qualify_awards_literal_from_folder(spark: SparkSession, folder: str) -> DataFrame:

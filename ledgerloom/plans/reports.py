@@ -8,13 +8,12 @@ large share of the rows is summarised on every task before it is shuffled.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import days_before, ts_lit
-from ..sources.tables import scan_table
+from ..operators.components import connected_components
+from ..sources.tables import scan_table, stored
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion
 
 
@@ -150,8 +149,33 @@ def promotion_return(tracker: DataFrame, contacts: DataFrame, invoices: DataFram
                          "before_amount", "during_amount")
 
 
+def linked_merchant_awards(contacts: DataFrame, tracker: DataFrame) -> DataFrame:
+    """Groups of merchants linked through shared contacts that hold several awards together.
+
+    Each merchant is tied to the lowest merchant of every contact they share, which links the same
+    groups as all pairs would, with one edge for each contact row.
+    """
+    pairs = contacts.select("customer_number", "merchant_id").distinct()
+    lowest = pairs.groupBy("customer_number").agg(F.min("merchant_id").alias("a"), F.max("merchant_id").alias("b")) \
+        .where("a < b").select("customer_number", "a")
+    groups = stored(connected_components(pairs.join(lowest, "customer_number").select("a", F.col("merchant_id").alias("b")))
+                    .select(F.col("node").alias("merchant_id"), F.col("component").alias("group_id")))
+    awards = tracker.join(groups, "merchant_id").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("n_awards"), F.count_if(F.col("point_status") == "A").alias("n_activated")) \
+        .where("n_awards > 1")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_merchants"))
+    people = pairs.join(groups.join(awards.select("group_id"), "group_id", "left_semi"), "merchant_id").select("group_id", "customer_number").distinct().groupBy("group_id") \
+        .agg(F.count(F.lit(1)).alias("n_contacts"))
+    return awards.join(sizes, "group_id").join(people, "group_id").select(
+        "group_id", "n_merchants", "n_contacts", "n_awards", "n_activated")
+
+
 # Folder-level entry points.
 
+def linked_merchant_awards_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return linked_merchant_awards(scan_table(spark, folder, "merchant_contact"), scan_table(spark, folder, "award_tracker"))
+
+
 def promotion_return_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return promotion_return(*(scan_table(spark, folder, n) for n in ("award_tracker", "merchant_contact", "invoice")))
 

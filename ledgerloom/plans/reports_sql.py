@@ -76,3 +76,16 @@ SELECT merchant_id, coalesce(n, 0) AS n_awards, coalesce(a, 0) AS n_activated,
   CAST(25 * coalesce(a, 0) AS DECIMAL(19,4)) AS reward_cost,
   CAST(coalesce(b, 0) AS DECIMAL(29,4)) AS before_amount, CAST(coalesce(d, 0) AS DECIMAL(29,4)) AS during_amount
 FROM merchants LEFT JOIN awards USING (merchant_id) LEFT JOIN sums USING (merchant_id)"""
+
+LINKED_MERCHANT_AWARDS_SQL = """
+WITH RECURSIVE pairs AS (SELECT DISTINCT customer_number, merchant_id FROM merchant_contact),
+links AS (SELECT DISTINCT x.merchant_id AS a, y.merchant_id AS b
+          FROM pairs x JOIN pairs y USING (customer_number)),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+groups AS (SELECT a AS merchant_id, MIN(b) AS group_id FROM reach GROUP BY a),
+sizes AS (SELECT group_id, COUNT(DISTINCT merchant_id) AS n_merchants, COUNT(DISTINCT customer_number) AS n_contacts
+          FROM pairs JOIN groups USING (merchant_id) GROUP BY group_id),
+awards AS (SELECT group_id, COUNT(*) AS n_awards, COUNT(*) FILTER (point_status = 'A') AS n_activated
+           FROM award_tracker JOIN groups USING (merchant_id) GROUP BY group_id)
+SELECT group_id, n_merchants, n_contacts, n_awards, n_activated
+FROM sizes JOIN awards USING (group_id) WHERE n_merchants > 1 AND n_awards > 1"""

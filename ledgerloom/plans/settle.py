@@ -19,8 +19,6 @@ passes; the full tables are rewritten once at the end by key joins.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +27,8 @@ from ..functions.dates import date_lit, ts_lit
 from ..operators.filters import due_condition, valid_at_condition
 from ..operators.joins import flag_existing
 from ..operators.mutations import new_value, replace_key_groups, tag_rows, update_by_key
-from ..session import checkpoint_dir, cut_lineage
-from ..sources.tables import write_table
+from ..session import cut_lineage
+from ..sources.tables import work_folder, write_table
 from .grant import PROFILE_ORDER
 from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
 
@@ -243,7 +241,7 @@ def settle_catch_up_outcomes_from_folder(spark: SparkSession, folder: str) -> Da
     """Settle the stranded awards, write the three tables as a new version, and give the outcomes."""
     tables = _tables(spark, folder)
     tracker, ledger, profile, outcomes = settle(tables, stranded=True)
-    out = f"{checkpoint_dir(spark).rstrip('/')}/ledgerloom-settled-{uuid.uuid4().hex}"
+    out = work_folder(spark, "settled")
     for frame, name in ((ledger, "point_ledger"), (profile, "customer_profile"), (tracker, "award_tracker")):
         write_table(frame, out, name)
     days = tables.tracker.select("tracker_id", "active_date")

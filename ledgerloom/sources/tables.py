@@ -7,11 +7,14 @@ scan; filters written on the result are pushed into the Parquet reader.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -37,6 +40,21 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexist
     return path
 
 
+def work_folder(spark: SparkSession, purpose: str = "work") -> str:
+    """A new folder for ``purpose`` under the checkpoint folder that the cluster shares."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    It is computed once, survives lost executors, and is smaller than a checkpoint.
+    """
+    path = f"{work_folder(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     """``INSERT`` with a column list: columns missing from ``rows`` become null.
 

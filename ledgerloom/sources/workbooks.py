@@ -18,6 +18,7 @@ from pyspark.sql.types import (ByteType, DataType, DateType, IntegerType, LongTy
 
 from ..functions import xlsx
 from ..session import ship_package
+from .tables import scan_table, stored, work_folder, write_table
 
 RECORD_SCHEMA = ("path string, kind string, sheet string, sheet_index int, row_number bigint, "
                  "cells array<string>, reason string")
@@ -108,12 +109,15 @@ def export_lines(rows: DataFrame) -> DataFrame:
 
 
 def export_rows_as_text(rows: DataFrame, out_path: str) -> None:
-    """Write one text line per workbook row (cells joined, empty cells blank)."""
-    export_lines(rows).select("line").write.text(out_path)
+    """Write one text line per workbook row (cells joined, empty cells blank).
+
+    A line break inside a cell becomes a blank, so that every row stays one line.
+    """
+    export_lines(rows).select(F.regexp_replace("line", r"\r\n|[\n\r]", " ").alias("line")).write.text(out_path)
 
 
 def _whole(cell, dtype: str):
-    return F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast(dtype))
+    return F.when(cell.rlike(r"^[+-]?[0-9]+\z"), cell.try_cast(dtype))
 
 
 SERIAL_EPOCH = "1899-12-30"  # day 0 of spreadsheet date serials
@@ -152,10 +156,35 @@ def typed_contacts(rows: DataFrame) -> DataFrame:
     return cells_to_columns(rows, CONTACT_SCHEMA)
 
 
+def import_contacts(files: DataFrame, contacts: DataFrame, out_folder: str) -> DataFrame:
+    """Add the customer-merchant pairs of all workbooks to ``contacts``, and write the result.
+
+    The first two cells of each row below the header are the customer's and the merchant's number.
+    Writes the next ``merchant_contact`` table and ``rejects(path, row_number, reason)`` under the
+    new folder ``out_folder``; a file that cannot be read is one reject without a row number, and
+    the others still load. Returns every contact row with ``added``: false for those given, true for
+    each new pair, which is added once however many rows name it. A second import adds nothing.
+    """
+    spark = files.sparkSession
+    records = stored(decode_workbooks(files).where("kind = 'reject' or kind = 'row' and row_number > 1")
+                     .select("path", "row_number", "reason", *[
+                         _whole(F.get("cells", F.lit(i)), "bigint").alias(name)
+                         for i, name in enumerate(("customer_number", "merchant_id"))]))
+    bad = F.col("customer_number").isNull() | F.col("merchant_id").isNull()
+    write_table(records.where(bad).select("path", "row_number", F.coalesce(
+        "reason", F.when(F.col("customer_number").isNull(), F.lit("customer number is not a whole number")),
+        F.lit("merchant is not a whole number")).alias("reason")), out_folder, "rejects")
+    pair = ["customer_number", "merchant_id"]
+    new = records.where(~bad).select(*pair).distinct().join(contacts.select(*pair), pair, "left_anti")
+    marked = stored(contacts.select(*pair, F.lit(False).alias("added"))
+                    .unionByName(new.withColumn("added", F.lit(True))))
+    write_table(marked.drop("added"), out_folder, "merchant_contact")
+    return marked
+
+
 # Folder-level entry points over the ``workbook_files`` table.
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    from .tables import scan_table
     return scan_table(spark, folder, "workbook_files", ["path", "content"])
 
 
@@ -172,8 +201,16 @@ def workbook_rejects_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_workbook_text_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return export_lines(load_workbooks(_files(spark, folder)))
+    """Write all rows as text files, and give the line of each row."""
+    rows = stored(load_workbooks(_files(spark, folder)))
+    export_rows_as_text(rows, f"{work_folder(spark, 'export')}/lines")
+    return export_lines(rows)
 
 
 def load_workbooks_typed_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return typed_contacts(load_workbooks(_files(spark, folder)))
+
+
+def import_workbook_contacts_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return import_contacts(_files(spark, folder), scan_table(spark, folder, "merchant_contact"),
+                           work_folder(spark, "contacts"))

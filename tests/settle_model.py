@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 
-ORDER = ["in_date", "pending_points", "active_points", "company_code", "points_last_expire_date",
+ORDER = ["in_date", "company_code", "pending_points", "active_points", "points_last_expire_date",
          "in_user", "last_edit_date", "last_edit_user"]
 
 

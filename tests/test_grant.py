@@ -13,6 +13,7 @@ CASES = [
     (G.grant_pending_points_from_folder, S.GRANT_PENDING_POINTS_SQL),
     (G.grant_tracker_state_from_folder, S.GRANT_TRACKER_STATE_SQL),
     (G.grant_profile_state_from_folder, S.GRANT_PROFILE_STATE_SQL),
+    (G.grant_profile_choice_from_folder, S.GRANT_PROFILE_CHOICE_SQL),
     (G.blocked_customers_from_folder, S.BLOCKED_CUSTOMERS_SQL),
     (G.latest_courtesy_transaction_from_folder, S.LATEST_COURTESY_TRANSACTION_SQL),
 ]

@@ -135,3 +135,24 @@ def test_read_folder_any_sheet_and_schema(spark, scratch):
     assert sorted((r.row_number, list(r.cells)) for r in second) == [(1, ["Total", "Checked by"]), (2, ["12", "me"])]
     typed = W.read_workbooks(spark, scratch + "/uploads", schema=W.CONTACT_SCHEMA).collect()
     assert [(r.customer_number, r.points, r.enrolled) for r in typed] == [(5, 7, date(2021, 4, 14))]
+
+
+def test_import_adds_each_new_pair_once(spark, scratch):
+    # Numbers are made up for the test; the last file is no workbook.
+    first = make_xlsx([("A", [(1, ["1", "2"]), (2, [10, 20, "x"]), (3, ["11", "n/a"]), (4, [12]), (5, ["9" * 19, 1]), (7, [1, 2])])])
+    second = make_xlsx([("B", [(1, HEADER), (2, ["10", "20"]), (3, ["+13", "-4"])]), ("C", [(2, [77, 77])])])
+    uploads = spark.createDataFrame([("a", first), ("b", second), ("c", b"none")], "path string, content binary")
+    given = spark.createDataFrame([(1, 2), (1, 2), (3, 4)], "customer_number long, merchant_id long")
+    got = W.import_contacts(uploads, given, scratch + "/one")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 2, False), (1, 2, False), (3, 4, False), (10, 20, True), (13, -4, True)]
+    rejects = spark.read.parquet(scratch + "/one/rejects.parquet").collect()
+    assert {(r.path, r.row_number) for r in rejects} == {("a", 3), ("a", 4), ("a", 5), ("c", None)}
+    again = W.import_contacts(uploads, spark.read.parquet(scratch + "/one/merchant_contact.parquet"), scratch + "/two")
+    assert again.count() == 5 and again.where("added").count() == 0
+
+
+def test_exported_rows_stay_one_line(spark, scratch):
+    rows = spark.createDataFrame([("a", 2, ["x\r\ny", None, "z"])], "path string, row_number long, cells array<string>")
+    W.export_rows_as_text(rows, scratch + "/text")
+    assert [r.value for r in spark.read.text(scratch + "/text").collect()] == ["x yz"]
