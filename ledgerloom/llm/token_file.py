@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ledgerloom.llm.batches import binary_rows, map_batches, read_table, slices, spans, texts_of, to_binary
 from ledgerloom.llm.bpe import default_path
 from ledgerloom.llm.pieces import PieceCoder
-from ledgerloom.llm.work import work_folder
+from ledgerloom.sources.tables import work_folder
 
 BLOCK = 256              # ids between two checkpoints
 CODE_LIMIT = 18          # longest code in bits; ids fit 16 bits, so codes of up to 16 bits always suffice

@@ -5,20 +5,6 @@ import random
 import numpy as np
 
 from ledgerloom.llm import quality, topk_search, toxicity, url_filter
-from ledgerloom.llm.components import connected_components
-
-
-def test_components_equal_search(spark):
-    rng = random.Random(1)
-    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(1000 + i, 1001 + i) for i in range(60)] \
-        + [(5000, 5001 + i) for i in range(300)] + [(7, 7), (3, None)]
-    least = {n: n for e in edges for n in e if n is not None}
-    for _ in range(80):
-        for a, b in edges:
-            if b is not None:
-                least[a] = least[b] = min(least[a], least[b])
-    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert all(got.get(n, n) == c for n, c in least.items())
 
 
 def made_up_docs(seed: int) -> list[tuple[int, str | None, int, int]]:

@@ -10,7 +10,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import bpe, decontaminate, license_scan, personal_data, simhash, token_file
-from ledgerloom.llm.work import work_folder
+from ledgerloom.sources.tables import work_folder
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "\n\n", "a", "don't we'll 's 't x''s", "aaaa" * 900, "É漢字 😀\t ٣٤", "<|endoftext|>", "\x00 b", "one two"]
