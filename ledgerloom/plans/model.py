@@ -1,12 +1,11 @@
 """Predict whether a pending award will be activated or revoked.
 
-Settled awards (status ``A`` activated, ``E`` error or revoked) are the
-training set. Features are what settling checks, measured at each award's due
-day: valid memberships, invoices without a return, and the customer's profile
-balances. Every feature is a per-customer aggregate joined to the awards, so
-the large tables are reduced before they meet the tracker. A Spark ML logistic
-regression is fitted on the settled awards and scores the awards still
-pending.
+The model learns from the awards whose due day has passed without a run: settling them shows how each
+one ends, and their state before that is at hand. Awards settled in earlier runs teach nothing, since
+settling has already changed the balances that it looked at. Features are what settling checks, as known
+before it runs: a membership valid on the due day, an invoice that was not returned, the linked ledger row
+and the profile balance. Every feature is a per-customer aggregate joined to the awards, so the large
+tables are reduced before they meet the tracker.
 """
 
 from __future__ import annotations
@@ -15,72 +14,78 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .params import DEFAULT_PROMOTION, Promotion, PromotionTables
-
-FEATURES = ["valid_membership", "n_memberships", "n_unreturned", "n_invoices", "returned_share",
-            "pending_points", "active_points", "pending_covers_award", "enrol_to_invoice_days"]
-
-
-def award_features(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
-    """One row per award with its features (as of its due day) and its label if settled."""
-    awards = tables.tracker.select("tracker_id", "customer_number", "point_status", "active_date",
-                                   "enrolled_date", "invoice_date")
-    due_time = F.to_timestamp_ntz(F.concat(F.col("active_date").cast("string"), F.lit(" 12:00:00")))
-    members = tables.accounts.where((F.col("status") == promo.member_status)
-                                    & (F.col("country_code") == promo.country)).select(
-        "customer_number", "start_date", "expiration_date")
-    valid = (awards.select("tracker_id", "customer_number", due_time.alias("_due"))
-             .join(members, "customer_number")
-             .groupBy("tracker_id").agg(
-                 F.max(((F.col("start_date") <= F.col("_due")) & (F.col("expiration_date") >= F.col("_due")))
-                       .cast("double")).alias("valid_membership"),
-                 F.count(F.lit(1)).cast("double").alias("n_memberships")))
-    buys = tables.invoices.groupBy("customer_number").agg(
-        F.count_if(F.coalesce(F.col("rma_number"), F.lit(0)) == 0).cast("double").alias("n_unreturned"),
-        F.count(F.lit(1)).cast("double").alias("n_invoices"))
-    prof = tables.profile.where(F.col("country_code") == promo.country).groupBy("customer_number").agg(
-        F.sum(F.coalesce("pending_points", F.lit(0))).cast("double").alias("pending_points"),
-        F.sum(F.coalesce("active_points", F.lit(0))).cast("double").alias("active_points"))
-    out = (awards.join(valid, "tracker_id", "left").join(buys, "customer_number", "left")
-           .join(prof, "customer_number", "left"))
-    out = out.fillna(0.0, subset=["valid_membership", "n_memberships", "n_unreturned", "n_invoices",
-                                  "pending_points", "active_points"])
-    return out.withColumns({
-        "returned_share": F.when(F.col("n_invoices") > 0, 1 - F.col("n_unreturned") / F.col("n_invoices"))
-                           .otherwise(F.lit(0.0)),
-        "pending_covers_award": (F.col("pending_points") >= promo.points).cast("double"),
-        "enrol_to_invoice_days": F.coalesce(F.datediff(F.to_date("invoice_date"), F.to_date("enrolled_date"))
-                                            .cast("double"), F.lit(0.0)),
-        "label": F.when(F.col("point_status") == "A", F.lit(1.0))
-                  .when(F.col("point_status") == "E", F.lit(0.0)),
-    })
-
-
-def fit_outcome_model(features: DataFrame):
-    """Fit the scaler and logistic regression on settled awards."""
+from ..functions.dates import date_lit, ts_lit
+from ..sources.tables import stored
+from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
+from .settle import settle
+
+FEATURES = ["valid_membership", "unreturned_invoice", "linked_ledger_row", "points_cover_award",
+            "pending_points", "earlier_awards"]
+
+
+def award_features(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF) -> DataFrame:
+    """One row per pending award with its features before any settling.
+
+    Awards already overdue are judged at ``as_of``, when they would be settled, the others at noon of
+    their due day. ``earlier_awards`` counts the customer's pending awards that are settled first.
+    """
+    first = Window.partitionBy("customer_number").orderBy("active_date", "tracker_id")
+    noon = F.to_timestamp_ntz(F.concat(F.col("active_date").cast("string"), F.lit(" 12:00:00")))
+    awards = tables.tracker.where("point_status = 'P'").select(
+        "tracker_id", "customer_number", "point_trans_no", "active_date",
+        F.greatest(noon, ts_lit(as_of)).alias("due"), (F.row_number().over(first) - 1).cast("double").alias("earlier_awards"))
+    customers = awards.select("customer_number").distinct()
+    members = tables.accounts.where((F.col("status") == promo.member_status) & (F.col("country_code") == promo.country))
+    valid = awards.join(members.select("customer_number", "start_date", "expiration_date"), "customer_number") \
+        .where("start_date <= due and expiration_date >= due").select("tracker_id").distinct()
+    buyers = tables.invoices.where(F.coalesce("rma_number", F.lit(0)) == 0).select("customer_number").distinct() \
+        .join(customers, "customer_number", "left_semi")
+    rows = tables.ledger.where((F.col("country_code") == promo.country) & (F.col("status") == "P")) \
+        .select(F.col("transaction_number").alias("point_trans_no"), "customer_number")
+    points = tables.profile.where(F.col("country_code") == promo.country).groupBy("customer_number") \
+        .agg(F.max(F.coalesce("pending_points", F.lit(0))).cast("double").alias("pending_points"))
+
+    def mark(found: DataFrame, name: str) -> DataFrame:
+        return found.withColumn(name, F.lit(1.0))
+
+    left = F.col("pending_points") - F.col("earlier_awards") * promo.points
+    return (awards.join(mark(valid, "valid_membership"), "tracker_id", "left")
+            .join(mark(buyers, "unreturned_invoice"), "customer_number", "left")
+            .join(mark(rows, "linked_ledger_row"), ["point_trans_no", "customer_number"], "left")
+            .join(points, "customer_number", "left").fillna(0.0)
+            .withColumn("points_cover_award", (left >= promo.points).cast("double"))
+            .select("tracker_id", "customer_number", "active_date", *FEATURES))
+
+
+def fit_outcome_model(labelled: DataFrame):
+    """Fit the scaler and logistic regression on features with a ``label``."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0001),
     ])
-    return pipeline.fit(features.where(F.col("label").isNotNull()))
-
+    return pipeline.fit(labelled)
 
-def score(model, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
-    return scored.select("tracker_id", "customer_number", "point_status",
-                         vector_to_array("probability")[1].alias("p_activate"),
-                         F.when(F.col("prediction") == 1.0, F.lit("A")).otherwise(F.lit("E")).alias("predicted"))
 
+def award_outcome_model(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF) -> DataFrame:
+    """Chance of activation and predicted status (``A`` or ``E``) of every pending award.
 
-def award_outcome_model(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
-    """Scores of the awards still pending (status ``P``): chance of activation and predicted status."""
-    features = award_features(tables, promo).cache()
-    model = fit_outcome_model(features)
-    return score(model, features.where(F.col("point_status") == "P"))
+    Both are null if no award is overdue, as there is nothing to learn from then.
+    """
+    features = stored(award_features(tables, promo, as_of))
+    scores = ["tracker_id", "customer_number", F.lit("P").alias("point_status")]
+    if features.where(F.col("active_date") < date_lit(as_of)).isEmpty():
+        return features.select(*scores, F.lit(None).cast("double").alias("p_activate"),
+                               F.lit(None).cast("string").alias("predicted"))
+    outcomes = settle(tables, promo, as_of, stranded=True)[3]
+    labels = outcomes.select("tracker_id", (F.col("point_status") == "A").cast("double").alias("label"))
+    model = fit_outcome_model(features.join(labels, "tracker_id"))
+    return model.transform(features).select(
+        *scores, vector_to_array("probability")[1].alias("p_activate"),
+        F.when(F.col("prediction") == 1.0, F.lit("A")).otherwise(F.lit("E")).alias("predicted"))
 
 
 def award_outcome_model_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,27 +1,31 @@
-"""The outcome model on held-out settled awards."""
+"""The outcome model against what settling decides for awards that it has not learnt from."""
 
-from pyspark.sql import functions as F
+import os
 
 from ledgerloom.plans import model as M
 from ledgerloom.plans.params import PromotionTables
+from ledgerloom.plans.settle import settle
 
+from .conftest import data_root
 
-def test_held_out_accuracy_beats_majority(spark, sf_mid):
-    tables = PromotionTables.load(spark, sf_mid)
-    features = M.award_features(tables).where(F.col("label").isNotNull()).cache()
-    train = features.where(F.xxhash64("tracker_id") % 4 != 0)
-    test = features.where(F.xxhash64("tracker_id") % 4 == 0)
-    model = M.fit_outcome_model(train)
-    scored = model.transform(test)
-    n = scored.count()
-    correct = scored.where(F.col("prediction") == F.col("label")).count()
-    majority = max(test.where("label = 1").count(), test.where("label = 0").count())
-    assert n > 0 and correct >= majority, (correct, majority, n)
+
+def test_predicts_awards_due_today(spark):
+    tables = PromotionTables.load(spark, os.path.join(data_root(), "sf0.1"))
+    predicted = {r.tracker_id: r.predicted for r in M.award_outcome_model(tables).collect()}
+    settled = [(r.point_status, predicted[r.tracker_id]) for r in settle(tables)[3].collect()]
+    right = [sum(s == p == status for s, p in settled) / sum(s == status for s, _ in settled) for status in "AE"]
+    assert sum(right) / 2 > 0.8, right
 
 
 def test_scores_every_pending_award(spark, sf_mid):
     tables = PromotionTables.load(spark, sf_mid)
     scores = M.award_outcome_model(tables)
-    pending = tables.tracker.where("point_status = 'P'").count()
-    assert scores.count() == pending
-    assert scores.where("p_activate < 0 or p_activate > 1").count() == 0
+    assert scores.count() == tables.tracker.where("point_status = 'P'").count()
+    assert scores.where("p_activate between 0 and 1").count() == scores.count()
+
+
+def test_without_overdue_awards_nothing_is_predicted(spark, sf_small):
+    tables = PromotionTables.load(spark, sf_small)
+    due_later = tables.tracker.where("active_date >= date'2021-04-09'")
+    scores = M.award_outcome_model(tables.with_state(due_later, tables.ledger, tables.profile))
+    assert scores.where("p_activate is not null or predicted is not null").count() == 0
