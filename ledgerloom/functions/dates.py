@@ -60,23 +60,6 @@ def days_before(as_of: datetime | date | str, days: int) -> datetime:
     return midnight(as_of) - timedelta(days=days)
 
 
-def day_diff(start: Column | str, end: Column | str) -> Column:
-    """Calendar midnights crossed from ``start`` to ``end`` (like T-SQL ``DATEDIFF(day)``)."""
-    return F.datediff(F.to_date(end), F.to_date(start))
-
-
-def add_days(col: Column | str, days: int, keep_time: bool = True) -> Column:
-    """Shift by whole days; timestamps keep their time of day unless ``keep_time`` is off."""
-    col = F.col(col) if isinstance(col, str) else col
-    if keep_time:
-        return F.timestamp_add("DAY", F.lit(days), col)
-    return F.date_add(F.to_date(col), days)
-
-
-def truncate_to_date(col: Column | str) -> Column:
-    return F.to_date(col)
-
-
 def strip_weekday(text: Column) -> Column:
     """Drop a leading English weekday and its comma, in any letter case."""
     names = "|".join(WEEKDAYS)

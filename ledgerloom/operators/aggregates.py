@@ -17,31 +17,3 @@ def count_matching(items: DataFrame, codes: DataFrame, key: str, count_col: str,
     copies = codes.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     joined = items.where(F.col(count_col).isNotNull()).select(key).join(copies, on=key, how="inner")
     return joined.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias(out))
-
-
-def qualifying_groups(df: DataFrame, group: str, id_col: str, amount_col: str,
-                      threshold, carry=None) -> DataFrame:
-    """Per group: lowest id, total and count, keeping groups whose total is above ``threshold``.
-
-    ``carry`` lists further columns to take from the row with the lowest id
-    (one ``min`` over a struct led by the id, so no join back is needed).
-    """
-    carry = list(carry or [])
-    aggs = [F.sum(amount_col).alias("total_amount"), F.count(F.lit(1)).alias("n_rows"),
-            F.min(id_col).alias(f"first_{id_col}")]
-    if carry:
-        aggs.append(F.min(F.struct(F.col(id_col), *[F.col(c) for c in carry])).alias("_first"))
-    out = df.groupBy(group).agg(*aggs).where(F.col("total_amount") > F.lit(threshold))
-    return out
-
-
-def latest_id(df: DataFrame, keys, id_col: str) -> DataFrame:
-    """Highest ``id_col`` per key, with the number of rows."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(F.max(id_col).alias(id_col), F.count(F.lit(1)).alias("n_rows"))
-
-
-def affected_counts(outcomes: DataFrame, flag: str) -> DataFrame:
-    """Rows applied and missed by a mutation, from its per-request flag."""
-    return outcomes.agg(F.count_if(F.col(flag)).alias("applied"),
-                        F.count_if(~F.col(flag)).alias("missed"))

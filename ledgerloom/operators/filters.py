@@ -7,25 +7,10 @@ row-group statistics and partition pruning.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_datetime, date_lit, days_before, midnight, ts_lit
-
-
-def pending_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose result column is still null."""
-    return df.where(F.col(col).isNull())
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Rows where every named column equals the given value (binary comparison)."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
+from ..functions.dates import as_datetime, date_lit, days_before, ts_lit
 
 
 def within_period(df: DataFrame, cols, begin, end) -> DataFrame:
@@ -42,39 +27,14 @@ def valid_at_condition(start_col: str, end_col: str, as_of) -> Column:
     return (F.col(start_col) <= t) & (F.col(end_col) >= t)
 
 
-def valid_at(df: DataFrame, start_col: str, end_col: str, as_of) -> DataFrame:
-    return df.where(valid_at_condition(start_col, end_col, as_of))
-
-
 def within_last_days_condition(col: str, days: int, as_of) -> Column:
     """At most ``days`` calendar days before ``as_of``'s date; later dates pass."""
     return F.col(col) >= ts_lit(days_before(as_of, days))
 
 
-def within_last_days(df: DataFrame, col: str, days: int, as_of) -> DataFrame:
-    return df.where(within_last_days_condition(col, days, as_of))
-
-
 def due_condition(col: str, as_of, catch_up: bool = False) -> Column:
     """A ``date`` column equal to ``as_of``'s date (or on/before it with ``catch_up``)."""
     day = as_datetime(as_of).date()
     if catch_up:
         return F.col(col) <= date_lit(day)
     return F.col(col) == date_lit(day)
-
-
-def due_on(df: DataFrame, col: str, as_of, catch_up: bool = False) -> DataFrame:
-    return df.where(due_condition(col, as_of, catch_up))
-
-
-def falls_on_day(col: str, as_of) -> Column:
-    """A timestamp on ``as_of``'s calendar day, as the half-open range ``[day, day + 1)``."""
-    start = midnight(as_of)
-    return (F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(start + timedelta(days=1)))
-
-
-def stamp(df: DataFrame, **constants) -> DataFrame:
-    """Add constant columns (literal values or Columns)."""
-    return df.withColumns({k: v if isinstance(v, Column) else F.lit(v)
-                           for k, v in constants.items()})
-

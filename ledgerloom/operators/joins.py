@@ -26,14 +26,6 @@ def exclude_existing(df: DataFrame, existing: DataFrame, keys, existing_keys=Non
     return df.join(right, on=keys, how="left_anti")
 
 
-def keep_existing(df: DataFrame, existing: DataFrame, keys, existing_keys=None) -> DataFrame:
-    """``EXISTS``: rows of ``df`` with some row of ``existing`` on the keys, each once."""
-    keys = _keys(keys)
-    other = _keys(existing_keys) if existing_keys else keys
-    right = existing.select(*[F.col(o).alias(k) for k, o in zip(keys, other)])
-    return df.join(right, on=keys, how="left_semi")
-
-
 def flag_existing(df: DataFrame, existing: DataFrame, keys, flag: str) -> DataFrame:
     """Add a boolean ``flag``: true when ``existing`` has a row with the same keys.
 
