@@ -33,7 +33,7 @@ NOTICES = {
                   "License<<beginOptional>>, version <<var;words=1>><<endOptional>>",
     "cc-by-nc-4.0": "Licensed under <<beginOptional>>a<<endOptional>> CC BY-NC 4.0",
     "cc-by-4.0": "Licensed under <<beginOptional>>a<<endOptional>> CC BY 4.0",
-    "all-rights-reserved": "Copyright <<var;words=8>> All rights reserved",
+    "all-rights-reserved": "<<beginOptional>>Copyright <<var;words=8>><<endOptional>> All rights reserved",
 }
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var)(?:;words=(\d+))?>>")

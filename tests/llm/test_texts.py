@@ -176,6 +176,13 @@ def test_license_templates(spark):
         [{"mit-notice"}, {"cc-by-nc-4.0"}, {"all-rights-reserved"}, {"gpl-notice"}]
 
 
+def test_reserved_rights_need_no_copyright_line(spark):
+    rows = ["Some prose.\nAll rights reserved.", "Copyright 2020 Jo. All rights reserved", "All rights", None]
+    got = license_scan.license_notices(frame(spark, rows), license_scan.NOTICES).collect()
+    assert {r["doc_id"]: {m["label"] for m in r["matches"]} for r in got} == \
+        {0: {"all-rights-reserved"}, 1: {"all-rights-reserved"}, 2: set(), 3: set()}
+
+
 def test_optional_and_replaceable_wording():
     automaton = license_scan.compile_template("t", "a <<beginOptional>>b c<<endOptional>> <<var;words=2>> d")
 
