@@ -140,16 +140,18 @@ def gumbel(seed: int) -> Column:
 
 
 def resample(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS,
-             temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
+             temperature: float = TEMPERATURE, seed: int = SEED, more: tuple[str, ...] = ()) -> DataFrame:
     """Sample the documents that read like those labelled good: ``doc_id, log_weight, key, kept``.
 
+    The columns of ``docs`` that ``more`` names follow ``doc_id``.
+
     The corpus's model counts all of ``docs``, the target's the documents with ``quality`` 1. As many
     are kept as have at least the weight that best parts good from bad labelled documents; which
     ones, the noisy keys decide. There is a row for every row of ``docs``; those with the same key
     as the last one kept are
     kept too. Null and empty texts have weight 0. Without labels of both qualities everything is kept.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs, *more)
     usable = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good")).distinct()
     picked = [usable.where(part).orderBy(F.xxhash64("doc_id")).limit(target_rows) for part in ("good", "not good")]
     sample = stored(picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.max("good").alias("good")))
@@ -158,11 +160,11 @@ def resample(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS,
     weighed = stored(weigh(marked, ratios).withColumn("key", F.col("log_weight") + temperature * gumbel(seed)))
     known = weighed.where("label is not null").select("log_weight", "label").toPandas()
     if known["label"].nunique() < 2:
-        return weighed.select("doc_id", "log_weight", "key", F.lit(True).alias("kept"))
+        return weighed.select("doc_id", *more, "log_weight", "key", F.lit(True).alias("kept"))
     cut = best_cut(known["log_weight"].to_numpy(), known["label"].to_numpy(bool))
     size = weighed.where(F.col("log_weight") >= cut).count()
     last = nth_largest(weighed, size) if size else float("inf")
-    return weighed.select("doc_id", "log_weight", "key", (F.col("key") >= last).alias("kept"))
+    return weighed.select("doc_id", *more, "log_weight", "key", (F.col("key") >= last).alias("kept"))
 
 
 def quality_sample_from_folder(spark: SparkSession, folder: str) -> DataFrame:
