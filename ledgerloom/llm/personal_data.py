@@ -9,6 +9,7 @@ than the scan. Offsets count code points; ends are exclusive.
 from __future__ import annotations
 
 import functools
+import re
 import string
 from bisect import bisect_left
 from itertools import accumulate
@@ -29,6 +30,8 @@ PHONE = DIGITS | frozenset(" ().-")
 IDENTIFIER = LABEL | frozenset("_")
 CUE_WORDS = ("account", "iban", "passport", "password", "secret", "ssn", "token")
 BETWEEN = frozenset(" \t:=#'\"")
+# Words that may stand between a cue word and its identifier, as in "account no. is".
+LINKS = re.compile(r"""(?:[ \t:=#'"_-]*(?:(?:number|id|is)(?![\w-])|n[or](?:\.|(?![\w-]))))*""", re.IGNORECASE)
 URL_END = frozenset(string.whitespace + "\"'<>/?#")
 
 
@@ -90,7 +93,7 @@ def phone_at(text: str, sign: int) -> int | None:
 
 def identifier_after(text: str, cue_end: int) -> tuple[int, int] | None:
     """The identifier that a cue word announces: six characters or more, with a digit."""
-    start = run_end(text, cue_end, BETWEEN)
+    start = run_end(text, LINKS.match(text, cue_end).end(), BETWEEN)
     end = run_end(text, start, IDENTIFIER)
     if start == cue_end or end - start < 6 or DIGITS.isdisjoint(text[start:end]):
         return None

@@ -161,6 +161,16 @@ def test_masking_keeps_other_columns(spark):
     assert got[2]["n_words"] == "x"
 
 
+def test_identifiers_after_linking_words():
+    # Made-up identifiers.
+    for cue, identifier in (("account number: ", "12345678"), ("account no. ", "12345678"), ("Account No.", "12345678"),
+                            ("passport number ", "X1234567"), ("password is ", "hunter22"), ("account_id=", "12345678"),
+                            ("SSN nr: ", "078-05-1120"), ("account number is '", "12345678"), ("token ", "id-123456")):
+        assert personal_data.find_spans(cue + identifier) == [("account", len(cue), len(cue + identifier))], cue
+    for text in ("account number: none", "the account is closed", "token no. 5", "account notes 12345678"):
+        assert personal_data.find_spans(text) == [], text
+
+
 def test_license_templates(spark):
     rows = texts(7) + ["Released under the MIT License.", "licensed under CC-BY NC 4.0", "Copyright 2020 Jo. All rights reserved",
                        "licensed under the GNU General Public License, version 3"]
