@@ -36,6 +36,29 @@ def plain_address(url: str | Column) -> Column:
     return F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(/index)?\.html?$|/$", ""))
 
 
+def without_dots(address: Column) -> Column:
+    """``address`` with the path's ``.`` and ``..`` steps taken."""
+    parts = F.split(F.regexp_replace(path_of(address), r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part))))
+    return F.concat(F.regexp_extract(address, r"(?s)^.*?://[^/?#]*", 0), F.array_join(taken, "/"),
+                    F.regexp_extract(address, r"(?s)^[^?#]*(.*)$", 1))
+
+
+def resolved(target: Column, url: str) -> Column:
+    """The whole address that ``target`` stands for on the page ``url``."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(path_of(url), r"(?s)^.*/", 0)
+    whole = F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target) \
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target)) \
+        .when(target.startswith("/"), F.concat(site, target)) \
+        .when(target.startswith("?"), F.concat(site, path_of(url), target)) \
+        .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"(?s)^[^#]*", 0), target)) \
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    return F.when(whole.rlike(r"^[^?#]*/\.\.?([/?#]|$)"), without_dots(whole)).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``a, b`` from each URL to its redirects, canonical links and plain address."""
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
@@ -44,8 +67,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     targets = F.concat(
         F.transform(canonical, lambda t: F.regexp_extract(t, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(refresh, lambda t: F.regexp_extract(t, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    absolute = F.transform(targets, lambda t: F.when(t.rlike("^/(?!/)"), F.concat(site, t)).otherwise(t))
+    absolute = F.transform(F.filter(targets, lambda t: t != ""), lambda t: resolved(t, "url"))
     named = F.filter(absolute, lambda t: t.contains("://"))
     return pages.where("url like '%://%'").select(
         F.col("url").alias("a"),

@@ -64,6 +64,20 @@ def test_url_decisions_reach_aliases(spark):
         (8, "free.example", "/", "", "allow"), (8, "free.example", "/", "", "allow")]
 
 
+def test_relative_targets_become_whole_addresses(spark):
+    targets = ["//spam.net/x", "page2.html", "?id=3", "/top", "../up/./a", "https://b.example/../c", "mailto:jo", "#part", "", ".."]
+    page = "http://a.example/d/e/f.html?q=1#top"
+    html = "".join(f'<link rel="canonical" href="{t}">' for t in targets)
+    links = url_filter.page_links(spark.createDataFrame([(1, page, html), (2, "http://c.example", '<link rel=canonical href="g">')],
+                                                        "page_id long, url string, html string"))
+    got = [(r["a"], r["b"]) for r in links.collect()]
+    assert {b for a, b in got if a == page} == {
+        "https://a.example/d/e/f", "http://spam.net/x", "http://a.example/d/e/page2.html", "http://a.example/d/e/f.html?id=3",
+        "http://a.example/top", "http://a.example/d/up/a", "https://b.example/c", "http://a.example/d/e/f.html?q=1#part",
+        "http://a.example/d/"}
+    assert ("http://c.example", "http://c.example/g") in got
+
+
 def test_search_equals_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD_ROWS", 300)
     rng = np.random.default_rng(3)
