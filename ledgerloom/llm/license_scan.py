@@ -21,12 +21,54 @@ from ledgerloom.llm.decontaminate import WORD_BYTES, Words
 # Names of licences, and the labels that they give.
 NAMES = {"mit": "MIT License", "apache": "Apache License", "gpl": "General Public License"}
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: <<beginOptional>><<var;words=1>><<endOptional>> Redistributions of
+    source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    <<beginOptional>><<var;words=1>><<endOptional>> Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution. """
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY <<var;words=20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+    BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+    IN NO EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA,
+    OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+    LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+    ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"""
+
 # Wording by which a text puts itself under a licence.
 NOTICES = {
     "mit-notice": "<<beginOptional>>Licensed<<endOptional>><<beginOptional>>Released<<endOptional>> under the "
                   "<<beginOptional>>terms of the<<endOptional>> MIT License",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-                 "<<var;words=4>> and associated documentation files",
+    "mit-grant": """Permission is hereby granted, free of charge, to any person obtaining a copy of this <<var;words=4>>
+        and associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
+        of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice <<beginOptional>>(including the next
+        paragraph)<<endOptional>> shall be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+        TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        <<var;words=20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE""",
+    "bsd-2-clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "bsd-3-clause": BSD_CONDITIONS + """ <<beginOptional>><<var;words=1>><<endOptional>> Neither the name of
+        <<var;words=25>> may be used to endorse or promote products derived from this software without specific prior
+        written permission. """ + BSD_DISCLAIMER,
+    "isc": """Permission to use, copy, modify, <<beginOptional>>and<<endOptional>><<beginOptional>>/or<<endOptional>>
+        distribute this software for any purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND
+        <<var;words=20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+        ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE""",
+    "mpl-2.0": """Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at <<var;words=2>> mozilla.org/MPL/2.0""",
+    "gpl-header": """free software; you can redistribute it and/or modify it under the terms
+        of the GNU <<beginOptional>>Lesser<<endOptional>><<beginOptional>>Library<<endOptional>>
+        <<beginOptional>>Affero<<endOptional>> General Public License <<beginOptional>>version <<var;words=2>><<endOptional>>
+        as published by the Free Software Foundation<<beginOptional>>, either<<endOptional>>
+        <<beginOptional>>version <<var;words=2>> of the License<<endOptional>>""",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "gpl-notice": "licensed under the <<beginOptional>>terms of the<<endOptional>> GNU "
                   "<<beginOptional>>Lesser<<endOptional>><<beginOptional>>Affero<<endOptional>> General Public "
@@ -36,6 +78,7 @@ NOTICES = {
     "all-rights-reserved": "<<beginOptional>>Copyright <<var;words=8>><<endOptional>> All rights reserved",
 }
 
+CURLY_QUOTES = re.compile(rb"\xe2\x80[\x98-\x9f]")
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var)(?:;words=(\d+))?>>")
 
 
@@ -76,7 +119,7 @@ class Automaton:
         """The number of words of the longest match that begins at ``at``, or 0."""
         states, length, n = self.reach({0}), 0, 0
         while states and at + n < last:
-            word = words.text(at + n, 1)
+            word = CURLY_QUOTES.sub(b"", words.text(at + n, 1))
             states = self.reach({s[key] for s in map(self.steps.__getitem__, states) for key in (word, None) if key in s})
             n += 1
             if len(self.steps) - 1 in states:
