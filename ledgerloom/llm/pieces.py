@@ -89,9 +89,32 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+@functools.lru_cache(maxsize=2)
+def _place_factors(size: int) -> np.ndarray:
+    """An odd random factor for each place in a piece; a larger table starts with the same ones."""
+    return np.random.PCG64(7).random_raw(size).astype(np.uint64) | np.uint64(1)
+
+
+def piece_hashes(chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every piece, where each piece ends at the next one's start.
+
+    Every place has a random factor of its own. With powers of one number for factors, long pieces
+    of two alternating letters could share a hash.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(np.append(starts, len(chars)))
+    factors = _place_factors(1 << max(12, int(lengths.max()).bit_length()))
+    places = np.arange(len(chars)) - np.repeat(starts, lengths)
+    sums = np.add.reduceat((chars.astype(np.uint64) + np.uint64(1)) * factors[places], starts)
+    return (sums ^ (sums >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 class PieceCoder:
     """Codes texts piece by piece, remembering the ids of pieces seen before.
 
+    ``split`` finds where pieces start; the first piece of a text starts with it.
+
     ``encode`` takes a list of distinct pieces and returns how many ids each has, and all ids; the
     ids may be any numbers that follow from a piece alone, such as scores. The
     memory is a table of fixed size, in which a newer piece displaces an older one; it starts anew
@@ -99,8 +122,9 @@ class PieceCoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 slots_log2: int = 20, max_pieces: int = 2_000_000, dtype: type = np.uint16):
-        self.dtype = dtype
+                 slots_log2: int = 20, max_pieces: int = 2_000_000, dtype: type = np.uint16,
+                 split: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        self.dtype, self.split = dtype, split
         self.encode, self.shift, self.max_pieces = encode, np.uint64(64 - slots_log2), max_pieces
         self._forget()
 
@@ -120,9 +144,9 @@ class PieceCoder:
             chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
             ends = np.cumsum([len(t) for t in texts[low:high]])
             text_starts = np.concatenate([[0], ends[:-1]])
-            starts = piece_starts(chars, text_starts[text_starts < len(chars)])
+            starts = self.split(chars, text_starts[text_starts < len(chars)])
             stops = np.append(starts[1:], len(chars))
-            hashes = span_hashes(chars, starts, stops) if len(chars) else np.zeros(0, np.uint64)
+            hashes = piece_hashes(chars, starts)
             per_text = np.diff(np.searchsorted(starts, np.append(text_starts, len(chars))))
             slot = hashes >> self.shift
             entry = self.entry[slot]
