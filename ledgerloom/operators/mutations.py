@@ -2,8 +2,8 @@
 
 Parquet files are immutable, so ``UPDATE``, ``DELETE`` and ``MERGE`` become
 joins that produce the next state, which the caller writes as a new table
-version. Update requests must be unique per key; every operator here joins
-many-to-one, so no target row is ever multiplied.
+version. Every operator here joins many-to-one, so no target row is ever
+multiplied; update requests that repeat a key fail.
 """
 
 from __future__ import annotations
@@ -25,26 +25,36 @@ def _keys(keys):
 
 
 def _join_requests(target: DataFrame, updates: DataFrame, keys) -> DataFrame:
+    """Join each target row with its request, if any; a key with several requests fails.
+
+    The requests are grouped by the keys that they are joined on, so one shuffle serves both.
+    """
     keys = _keys(keys)
-    req = updates.select(*keys, *[F.col(c).alias(UPDATE_PREFIX + c)
-                                  for c in updates.columns if c not in keys])
-    return target.join(req.withColumn(MATCHED, F.lit(True)), on=keys, how="left")
+    others = [F.first(c).alias(UPDATE_PREFIX + c) for c in updates.columns if c not in keys]
+    named = F.concat_ws(", ", *[F.concat(F.lit(f"{k} = "), F.col(k).cast("string")) for k in keys])
+    single = F.when(F.col(MATCHED) == 1, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("several update requests for "), named)))
+    requests = (updates.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(MATCHED), *others)
+                .withColumn(MATCHED, single))
+    return target.join(requests, on=keys, how="left")
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, keys, assign: dict[str, Column],
-                  where: Column | None = None) -> DataFrame:
+                  where: Column | None = None, applied: str | None = None) -> DataFrame:
     """Set ``assign`` columns on target rows matched by key (and ``where``).
 
     ``assign`` expressions may use the target's own columns by name and the
     request's columns through :func:`new_value`; all of them read the old
-    values, like one SQL ``UPDATE``. Unmatched rows are unchanged.
+    values, like one SQL ``UPDATE``. Unmatched rows are unchanged. Requests
+    that repeat a key raise an error when the result is computed. ``applied``
+    names a further column that says which rows were updated.
     """
     joined = _join_requests(target, updates, keys)
     hit = F.col(MATCHED).isNotNull()
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))
     return joined.select(*[F.when(hit, assign[c]).otherwise(F.col(c)).alias(c) if c in assign
-                           else F.col(c) for c in target.columns])
+                           else F.col(c) for c in target.columns], *([hit.alias(applied)] if applied else []))
 
 
 def replace_key_groups(target: DataFrame, replacement: DataFrame, keys) -> DataFrame:

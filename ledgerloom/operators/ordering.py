@@ -56,6 +56,16 @@ def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
+def take_first(df: DataFrame, key: str, n: int, after=None) -> DataFrame:
+    """The ``n`` rows with the smallest keys above ``after`` (null keys never count).
+
+    Each task hands on its own first ``n`` rows at most, so select only the columns needed. With the
+    largest key taken stored as the next ``after``, repeated calls go through a table once.
+    """
+    rest = df.where(F.col(key).isNotNull() if after is None else F.col(key) > F.lit(after))
+    return rest.orderBy(key).limit(n)
+
+
 def plan_batches(df: DataFrame, key: str, batch: int = 500, limit: int | None = None,
                  rank_col: str = "rank", batch_col: str = "batch_number") -> DataFrame:
     """Rank rows by ``key``, keep the run's share and label each row with its batch.

@@ -1,107 +1,106 @@
 """The daily promotion job: qualify, grant, then settle, each phase on the writes before it.
 
-One run changes three tables. They are written together under one run
-folder, and the run's step report is written last: a reader only accepts a
-run folder whose report exists, so it sees all three new tables or none.
+One run changes three tables. Each is divided into key ranges, and a run
+writes only the ranges that it changed, all under one run folder. Its manifest
+names a path for every range and is written last: a reader only accepts a run
+folder that has one, so it sees all three new tables or none.
 Between phases only the small per-run deltas (new awards, the granted set,
-the rows settling touches) are checkpointed to the shared checkpoint folder;
-the full tables stay the old tables joined with those deltas and are written
-once per run, so a day costs one rewrite of each table, and a lost executor
-recomputes from the last checkpoint instead of from the sources.
+what settling changes) are stored; the full tables stay the old tables joined
+with those deltas, and a lost executor recomputes from the last stored delta
+instead of from the sources.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-from ..sources.tables import scan_table, table_path, work_folder, write_table
+from ..sources.tables import scan_table, stored, table_path, work_folder, write_table
+from ..sources.versions import RANGE_WIDTH, Version, changed_ranges, read_version, write_version
 from . import grant, promotion, settle
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 
-STATE_TABLES = ("award_tracker", "point_ledger", "customer_profile")
+# The tables that a run changes, and the keys of their ranges.
+STATE_KEYS = {"award_tracker": "tracker_id", "point_ledger": "transaction_number", "customer_profile": "customer_number"}
 REPORT = "run_report"
 
 
-def run_day(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=QUALIFY_AS_OF,
-            catch_up: bool = False):
-    """``(next_tables, report)`` for one daily run at ``as_of``.
+@dataclass(frozen=True)
+class Day:
+    """The tables after a daily run, and what it did."""
 
-    ``report`` has one row per step with the rows applied and missed.
-    """
+    tables: PromotionTables
+    report: DataFrame                     # one row per step with the rows applied and missed
+    changed: dict[str, list[DataFrame]]   # for each table that changed, the keys of changed and new rows
+
+
+def run_day(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=QUALIFY_AS_OF,
+            catch_up: bool = False) -> Day:
+    """One daily run at ``as_of``. Nothing is written yet but small sets of changes."""
     spark = tables.tracker.sparkSession
-    new_awards = cut_lineage(promotion.qualify_awards(tables, promo, as_of))
-    state = tables.with_state(tables.tracker.unionByName(new_awards), tables.ledger, tables.profile)
-
-    counts = {"qualified": (new_awards.count(), 0)}
-    if state.tracker.where(F.col("point_status").isNull()).limit(1).count():
-        tracker, ledger, profile, new_rows = grant.grant_pending(state, promo, as_of)
-        state = state.with_state(tracker, ledger, profile)
-        counts["granted"] = (new_rows.count(), 0)
-    else:
-        counts["granted"] = (0, 0)
-
-    if settle.due_awards(state.tracker, as_of, catch_up).limit(1).count():
-        tracker, ledger, profile, outcomes = settle.settle(state, promo, as_of, catch_up)
-        state = state.with_state(tracker, ledger, profile)
-        o = outcomes.agg(F.count_if("ledger_applied").alias("la"), F.count_if(~F.col("ledger_applied")).alias("lm"),
-                         F.count_if("profile_applied").alias("pa"), F.count_if(~F.col("profile_applied")).alias("pm"),
-                         F.count_if(F.col("point_status") == "A").alias("act"),
-                         F.count_if(F.col("point_status") == "E").alias("err")).first()
-        counts.update({"settle_ledger": (o.la, o.lm), "settle_profile": (o.pa, o.pm),
-                       "settle_tracker": (o.act, o.err)})
-    else:
-        counts.update({"settle_ledger": (0, 0), "settle_profile": (0, 0), "settle_tracker": (0, 0)})
-    report = spark.createDataFrame(
-        [(str(as_of), step, int(a), int(m)) for step, (a, m) in counts.items()],
-        "as_of string, step string, applied bigint, missed bigint")
-    return state, report
-
-
-MANIFEST_SCHEMA = "kind string, as_of string, name string, applied bigint, missed bigint, path string"
-
-
-def changed_tables(report_rows) -> set[str]:
-    """State tables a run changed, from its report rows (step, applied, missed)."""
-    steps = {r["step"]: (r["applied"], r["missed"]) for r in report_rows}
-    changed = set()
-    if sum(steps.get("qualified", (0, 0))) or sum(steps.get("granted", (0, 0))):
-        changed.add("award_tracker")
-    if sum(steps.get("granted", (0, 0))) or any(sum(v) for k, v in steps.items() if k.startswith("settle")):
-        changed.update(STATE_TABLES)
-    return changed
-
-
-def write_run(state: PromotionTables, report: DataFrame, run_folder: str,
-              previous: dict[str, str] | None = None) -> dict[str, str]:
+    changed: dict[str, list[DataFrame]] = {}
+    steps = ("qualified", "granted", "settle_ledger", "settle_profile", "settle_tracker")
+    counts = dict.fromkeys(steps, (0, 0))
+
+    new_awards = stored(promotion.qualify_awards(tables, promo, as_of))
+    counts["qualified"] = (new_awards.count(), 0)
+    state = tables
+    if counts["qualified"][0]:
+        state = state.with_state(state.tracker.unionByName(new_awards), state.ledger, state.profile)
+        changed["award_tracker"] = [new_awards.select("tracker_id")]
+
+    granted = stored(grant.granted_awards(state, promo))
+    counts["granted"] = (granted.count(), 0)
+    if counts["granted"][0]:
+        state = state.with_state(*grant.tables_after_grant(state, granted, promo, as_of))
+        for name, key in STATE_KEYS.items():
+            changed.setdefault(name, []).append(granted.select(key))
+
+    if not settle.due_awards(state.tracker, as_of, catch_up).isEmpty():
+        change = settle.settlement(state, promo, as_of, catch_up)
+        state = state.with_state(*settle.tables_after_settling(state, change, promo, as_of))
+        for name, keys in zip(STATE_KEYS, (change.outcomes, change.ledger_updates, change.profiles)):
+            changed.setdefault(name, []).append(keys.select(STATE_KEYS[name]))
+        flags = {"settle_ledger": F.col("ledger_applied"), "settle_profile": F.col("profile_applied"),
+                 "settle_tracker": F.col("point_status") == "A"}
+        found = change.outcomes.agg(F.count(F.lit(1)).alias("all"), *[F.count_if(f).alias(s) for s, f in flags.items()]).first()
+        counts.update({s: (found[s], found["all"] - found[s]) for s in flags})
+    report = spark.createDataFrame([(str(as_of), step, *counts[step]) for step in steps],
+                                   "as_of string, step string, applied bigint, missed bigint")
+    return Day(state, report, changed)
+
+
+MANIFEST_SCHEMA = ("kind string, as_of string, name string, applied bigint, missed bigint, key_range bigint, "
+                   "path string")
+
+
+def write_run(day: Day, run_folder: str, previous: dict[str, Version] | None = None,
+              width: int = RANGE_WIDTH) -> dict[str, Version]:
     """Write a run under ``run_folder``; returns where each state table now lives.
 
-    Tables the run changed are written into the folder. With ``previous``
-    (table -> path of the prior state), an unchanged table is not copied: the
-    run records the prior path instead, so a quiet day costs no rewrite of the
-    ledger. The run's manifest (step counts and table locations) comes last;
-    a run folder without it is incomplete and never read.
+    ``previous`` says where the tables lived before the run. Of those, only the key ranges that the run
+    changed are written; without it, the tables are written whole. The manifest (step counts and the
+    location of every range) comes last; a run folder without it is incomplete and never read.
     """
-    spark = state.tracker.sparkSession
-    rows = report.collect()
-    changed = changed_tables(rows) if previous else set(STATE_TABLES)
-    frames = dict(zip(STATE_TABLES, (state.tracker, state.ledger, state.profile)))
+    frames = dict(zip(STATE_KEYS, (day.tables.tracker, day.tables.ledger, day.tables.profile)))
     where = {}
-    for name in STATE_TABLES:
-        if name in changed:
-            where[name] = write_table(frames[name], run_folder, name)
+    for name, key in STATE_KEYS.items():
+        if previous:
+            ranges = changed_ranges(day.changed.get(name, []), width)
+            where[name] = write_version(frames[name], previous[name], ranges, run_folder, name, key, width)
         else:
-            where[name] = previous[name]
-    # One manifest: the step counts and where each table lives. Written last, it marks the run complete.
-    manifest = ([("run", None, REPORT, None, None, run_folder)]
-                + [("step", r["as_of"], r["step"], int(r["applied"]), int(r["missed"]), None) for r in rows]
-                + [("table", None, name, None, None, path) for name, path in sorted(where.items())])
-    write_table(spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1), run_folder, REPORT)
+            where[name] = Version(write_table(frames[name], run_folder, name))
+    manifest = [("run", None, REPORT, None, None, width, run_folder)]
+    manifest += [("step", r["as_of"], r["step"], r["applied"], r["missed"], None, None) for r in day.report.collect()]
+    for name, version in where.items():
+        manifest.append(("table", None, name, None, None, None, version.base))
+        manifest += [("range", None, name, None, None, number, path) for number, path in version.ranges.items()]
+    write_table(day.report.sparkSession.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1), run_folder, REPORT)
     return where
 
 
@@ -113,12 +112,15 @@ def run_complete(spark: SparkSession, run_folder: str) -> bool:
         return False
 
 
-def run_locations(spark: SparkSession, run_folder: str) -> dict[str, str]:
-    """Where the state tables of a completed run live."""
+def run_locations(spark: SparkSession, run_folder: str) -> tuple[dict[str, Version], int]:
+    """Where the state tables of a completed run live, and the width of their key ranges."""
     if not run_complete(spark, run_folder):
         raise ValueError(f"run folder {run_folder} has no report: the run did not complete")
-    rows = scan_table(spark, run_folder, REPORT).where("kind = 'table'").collect()
-    return {r["name"]: r["path"] for r in rows}
+    rows = scan_table(spark, run_folder, REPORT).where("kind <> 'step'").collect()
+    bases = {r["name"]: r["path"] for r in rows if r["kind"] == "table"}
+    ranges = {name: {r["key_range"]: r["path"] for r in rows if r["kind"] == "range" and r["name"] == name} for name in bases}
+    return ({name: Version(base, ranges[name]) for name, base in bases.items()},
+            next(r["key_range"] for r in rows if r["kind"] == "run"))
 
 
 def run_report(spark: SparkSession, run_folder: str) -> DataFrame:
@@ -129,8 +131,8 @@ def run_report(spark: SparkSession, run_folder: str) -> DataFrame:
 
 def load_run(spark: SparkSession, sources: PromotionTables, run_folder: str) -> PromotionTables:
     """The state a completed run left; refuses an incomplete run folder."""
-    where = run_locations(spark, run_folder)
-    return sources.with_state(*[spark.read.parquet(where[n]) for n in STATE_TABLES])
+    where, width = run_locations(spark, run_folder)
+    return sources.with_state(*[read_version(spark, where[name], key, width) for name, key in STATE_KEYS.items()])
 
 
 def day_folder(root: str, day: date) -> str:
@@ -139,26 +141,27 @@ def day_folder(root: str, day: date) -> str:
 
 def run_days(spark: SparkSession, sources: PromotionTables, out_root: str, first: date, last: date,
              promo: Promotion = DEFAULT_PROMOTION, at: time = time(12, 0),
-             source_paths: dict[str, str] | None = None) -> PromotionTables:
+             source_paths: dict[str, str] | None = None, width: int = RANGE_WIDTH) -> PromotionTables:
     """Run every day from ``first`` to ``last``, each on the previous day's tables.
 
-    Every attempt at a day gets a new folder below that day's, holding the
-    tables it changed and the locations of the others (``source_paths`` gives
+    Every attempt at a day gets a new folder below that day's, holding the key
+    ranges it changed and the locations of the others (``source_paths`` gives
     those of the given tables). Days with a complete attempt are skipped, so
     after a stop the job resumes from the last completed day, whatever the
-    stopped attempt left behind.
+    stopped attempt left behind. ``width`` must stay the same for all days of a folder.
     """
-    state, where = sources, dict(source_paths) if source_paths else None
+    state = sources
+    where = {name: Version(path) for name, path in source_paths.items()} if source_paths else None
     day = first
     while day <= last:
         folder = complete_attempt(spark, day_folder(out_root, day))
         if folder:
-            where = run_locations(spark, folder)
+            where, width = run_locations(spark, folder)
         else:
-            state, report = run_day(state, promo, datetime.combine(day, at))
+            done = run_day(state, promo, datetime.combine(day, at))
             folder = f"{day_folder(out_root, day)}/attempt-{uuid.uuid4().hex}"
-            where = write_run(state, report, folder, where)
-        state = load_run(spark, sources, folder)
+            where = write_run(done, folder, where, width)
+        state = sources.with_state(*[read_version(spark, where[name], key, width) for name, key in STATE_KEYS.items()])
         day += timedelta(days=1)
     return state
 
@@ -183,17 +186,19 @@ def latest_complete_day(spark: SparkSession, out_root: str, first: date, last: d
 
 # Folder-level entry points.
 
+def _given(folder: str) -> dict[str, str]:
+    return {name: table_path(folder, name) for name in STATE_KEYS}
+
+
 def run_promotion_day_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One daily run on the tables of ``folder``, written as a run of its own; gives the tracker it left."""
     tables = PromotionTables.load(spark, folder)
     out = work_folder(spark, "day")
-    write_run(*run_day(tables), out)
+    write_run(run_day(tables), out, {name: Version(path) for name, path in _given(folder).items()})
     return load_run(spark, tables, out).tracker
 
 
 def run_promotion_days_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    out_root = work_folder(spark, "days")
-    paths = {name: table_path(folder, name) for name in STATE_TABLES}
-    state = run_days(spark, PromotionTables.load(spark, folder), out_root,
-                     date(2021, 3, 10), date(2021, 4, 9), source_paths=paths)
+    state = run_days(spark, PromotionTables.load(spark, folder), work_folder(spark, "days"),
+                     date(2021, 3, 10), date(2021, 4, 9), source_paths=_given(folder))
     return state.tracker

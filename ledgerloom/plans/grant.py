@@ -22,7 +22,7 @@ from ..operators.joins import exclude_existing
 from ..operators.mutations import first_by, new_value, replace_key_groups, tag_rows, update_by_key
 from ..operators.ordering import assign_ids, first_per_key
 from ..session import cut_lineage
-from ..sources.tables import append_rows, scan_table, work_folder, write_table
+from ..sources.tables import append_rows, scan_table, stored, work_folder, write_table
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
 from .promotion import next_id
 
@@ -157,6 +157,14 @@ def profile_choice(tracker: DataFrame, ledger: DataFrame, profiles: DataFrame,
                          adjust_or_zero("first.pending_points", promo.points).alias("new_pending_points"))
 
 
+def tables_after_grant(tables: PromotionTables, granted: DataFrame, promo: Promotion = DEFAULT_PROMOTION,
+                       as_of=QUALIFY_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(tracker, ledger, profile)`` with the granted awards written to them."""
+    return (tracker_after_grant(tables.tracker, granted, promo),
+            tables.ledger.unionByName(ledger_rows(granted, tables.ledger, promo, as_of)),
+            profile_after_grant(tables.profile, granted, promo, as_of))
+
+
 def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
                   as_of=QUALIFY_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """``(tracker, ledger, profile, new_ledger_rows)`` after granting.
@@ -164,15 +172,12 @@ def grant_pending(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION,
     Only the granted set (one row per grant) is materialised; the three
     tables are the old tables joined with it, written once by the caller.
     """
-    granted = cut_lineage(granted_awards(tables, promo))
+    granted = stored(granted_awards(tables, promo))
     new_rows = ledger_rows(granted, tables.ledger, promo, as_of)
     if granted.isEmpty():
         # Nothing to grant (for example, every new award is blocked): the tables stay as they are.
         return tables.tracker, tables.ledger, tables.profile, new_rows
-    return (tracker_after_grant(tables.tracker, granted, promo),
-            tables.ledger.unionByName(new_rows),
-            profile_after_grant(tables.profile, granted, promo, as_of),
-            new_rows)
+    return *tables_after_grant(tables, granted, promo, as_of), new_rows
 
 
 # Folder-level entry points.

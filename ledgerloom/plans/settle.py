@@ -8,17 +8,19 @@ ledger row is zeroed and its pending points are taken back. Each step can miss
 (no matching ledger row, or no profile with enough points); the tracker row
 records the outcome and a message.
 
-The rules settle awards one at a time in ``tracker_id`` order, so a
-customer's second award sees the first one's effects. Customers are
-independent of each other, so the plan ranks each customer's due awards and
-runs one set-based pass per rank (usually one or two). The passes touch only
-small subsets -- the linked ledger rows, a per-customer balance aggregated
-once, and the customers' profile rows -- which are checkpointed between
-passes; the full tables are rewritten once at the end by key joins.
+The rules settle awards one at a time by due day and number, so a customer's
+second award sees the first one's effects. Customers are independent of each
+other, and within a customer the effects add up: running sums over the
+ordered awards give the balance that each award finds, and running sums over
+the ordered profiles say how many awards each profile can cover. So one pass
+settles all awards, however many a customer has. It computes small sets of
+changes, which the full tables are then joined with.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ from ..functions.columns import adjust_or_zero, append_memo, flag_text
 from ..functions.dates import date_lit, ts_lit
 from ..operators.filters import due_condition, valid_at_condition
 from ..operators.joins import flag_existing
-from ..operators.mutations import new_value, replace_key_groups, tag_rows, update_by_key
-from ..session import cut_lineage
-from ..sources.tables import work_folder, write_table
+from ..operators.mutations import new_value, replace_key_groups, update_by_key
+from ..sources.tables import stored, work_folder, write_table
 from .grant import PROFILE_ORDER
 from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
 
 OUTCOME_COLUMNS = ["tracker_id", "customer_number", "qualified", "ledger_applied",
                    "profile_applied", "point_status"]
+SETTLE_ORDER = ["active_date", "tracker_id"]  # in which a customer's awards are settled
 
 
 def due_awards(tracker: DataFrame, as_of=SETTLE_AS_OF, catch_up: bool = False) -> DataFrame:
@@ -77,116 +79,115 @@ def active_balance(ledger: DataFrame, promo: Promotion = DEFAULT_PROMOTION) -> D
         F.coalesce(F.sum(F.when(positive, F.col("left_points").cast("bigint"))), F.lit(0)).alias("balance"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
+@dataclass(frozen=True)
+class Settlement:
+    """What settling changes, each a small stored table."""
 
+    outcomes: DataFrame        # one row per settled award, see OUTCOME_COLUMNS
+    ledger_updates: DataFrame  # transaction_number, n_awards, qualified, balance
+    profiles: DataFrame        # the in-country profiles of the awards' customers, as they stand afterwards
 
-def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF,
-           catch_up: bool = False, stranded: bool = False):
-    """``(tracker, ledger, profile, outcomes)`` after settling the due awards.
 
-    ``stranded`` settles only those whose due day has passed. A customer's awards are settled by
-    due day, then by number.
-    """
-    now = ts_lit(as_of)
-    pts = promo.points
+def settlement(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF,
+               catch_up: bool = False, stranded: bool = False) -> Settlement:
+    """Settle the due awards, or with ``stranded`` only those whose due day has passed."""
     due = due_awards(tables.tracker, as_of, catch_up or stranded) \
         .where((F.col("active_date") < date_lit(as_of)) if stranded else F.lit(True)) \
         .select("tracker_id", "customer_number", "point_trans_no", "active_date")
-    due = still_qualified(due, tables.accounts, tables.invoices, as_of, promo)
-    due = due.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("customer_number").orderBy("active_date", "tracker_id"))).drop("active_date")
-    due = _checkpointed(due)
-    passes = due.agg(F.max("_rank")).first()[0] or 0
-
-    # Linked ledger rows, whatever customer they belong to.
-    links = due.select(F.col("point_trans_no").alias("transaction_number")).dropna().distinct()
-    targets = tables.ledger.join(links, "transaction_number", "left_semi")
-    # Positive active balance of each due customer from all other rows, summed once.
-    counted = ((F.col("status") == "A") & (F.col("country_code") == promo.country) & (F.col("left_points") > 0))
-    base = (tables.ledger.where(counted).select("customer_number", "transaction_number", "left_points")
-            .join(due.select("customer_number").distinct(), "customer_number", "left_semi")
-            .join(links, "transaction_number", "left_anti")
-            .groupBy("customer_number").agg(F.sum(F.col("left_points").cast("bigint")).alias("_base")))
-    # In-country profiles of due customers, each row numbered within its customer.
-    keys = due.select("customer_number").distinct().withColumn("country_code", F.lit(promo.country))
-    # Row ids tell identical profile rows apart; the order is fixed before any pass changes a balance.
-    profiles = cut_lineage(tag_rows(tables.profile.join(keys, ["customer_number", "country_code"], "left_semi"))
-                           .withColumn("_order", F.struct(*PROFILE_ORDER)))
-    # Both come from full scans of the ledger and are read by every pass and output; keep them.
-    targets, base = _checkpointed(targets), _checkpointed(base)
-
-    outcomes = None
-    for rank in range(1, passes + 1):
-        awards = due.where(F.col("_rank") == rank).drop("_rank")
-        # Ledger step: the linked row of the same customer in the country (pending, to activate).
-        t = targets.alias("t")
-        a = awards.alias("a")
-        match = ((F.col("t.transaction_number") == F.col("a.point_trans_no"))
-                 & (F.col("t.customer_number") == F.col("a.customer_number"))
-                 & (F.col("t.country_code") == promo.country)
-                 & (~F.col("a.qualified") | (F.col("t.status") == "P")))
-        hits = a.join(t, match, "inner").select(
-            F.col("a.tracker_id").alias("tracker_id"), F.col("t.transaction_number").alias("transaction_number"),
-            F.col("a.customer_number").alias("customer_number"), F.col("a.qualified").alias("qualified"))
-        now_balance = (targets.where(counted).groupBy("customer_number")
-                       .agg(F.sum(F.col("left_points").cast("bigint")).alias("_more")))
-        hits = (hits.join(base, "customer_number", "left").join(now_balance, "customer_number", "left")
-                .withColumn("_balance", F.lit(pts).cast("bigint") + F.coalesce("_base", F.lit(0))
-                            + F.coalesce("_more", F.lit(0))))
-        q = new_value("qualified")
-        targets = update_by_key(targets, hits.select("transaction_number", "qualified", "_balance"),
-                                "transaction_number", {
-                                    "status": F.when(q, F.lit("A")).otherwise(F.col("status")),
-                                    "left_points": F.when(q, F.col("left_points")).otherwise(F.lit(0)),
-                                    "available_balance": F.when(q, new_value("_balance"))
-                                                          .otherwise(F.col("available_balance")),
-                                    "memo": append_memo("memo", F.when(q, F.lit(promo.activate_ledger_msg))
-                                                        .otherwise(F.lit(promo.not_qualified_msg))),
-                                    "last_edit_date": now,
-                                    "last_edit_user": F.lit(promo.ledger_edit_user),
-                                })
-        # Profile step: the first eligible in-country profile row of the customer.
-        eligible = profiles.join(awards.select("customer_number", "qualified"), "customer_number").where(
-            (adjust_or_zero("pending_points", -pts) >= 0)
-            & (~F.col("qualified") | (adjust_or_zero("active_points", 0) >= 0)))
-        chosen = eligible.groupBy("customer_number").agg(
-            F.min(F.struct("_order", "_rid"))["_rid"].alias("_rid"), F.first("qualified").alias("qualified"))
-        q = new_value("qualified")
-        profiles = update_by_key(profiles, chosen, ["customer_number", "_rid"], {
-            "pending_points": adjust_or_zero("pending_points", -pts),
-            "active_points": F.when(q, adjust_or_zero("active_points", pts)).otherwise(F.col("active_points")),
-            "points_last_expire_date": F.when(q, F.timestamp_add("DAY", F.lit(promo.profile_expire_days), now))
-                                        .otherwise(F.col("points_last_expire_date")),
-            "last_edit_date": now,
-            "last_edit_user": F.lit(promo.edit_user),
-        })
-        result = (flag_existing(flag_existing(awards, hits, "tracker_id", "ledger_applied"),
-                                chosen, "customer_number", "profile_applied")
-                  .withColumn("point_status", F.when(F.col("qualified") & F.col("ledger_applied")
-                                                     & F.col("profile_applied"), F.lit("A")).otherwise(F.lit("E"))))
-        result = result.select(*OUTCOME_COLUMNS)
-        if rank < passes:
-            # The next pass reads these several times; the last pass's output is read once.
-            targets, profiles, result = _checkpointed(targets), _checkpointed(profiles), _checkpointed(result)
-        outcomes = result if outcomes is None else outcomes.unionByName(result)
-
-    if outcomes is None:
-        outcomes = due.select(*[F.col(c) for c in ("tracker_id", "customer_number", "qualified")],
-                              F.lit(False).alias("ledger_applied"), F.lit(False).alias("profile_applied"),
-                              F.lit("E").alias("point_status")).limit(0)
-
-    outcomes = _checkpointed(outcomes)   # read by the tracker update and by the run report
-    tracker = update_by_key(tables.tracker, outcomes, "tracker_id", {
+    due = stored(still_qualified(due, tables.accounts, tables.invoices, as_of, promo))
+    hits = ledger_hits(due, tables.ledger, promo)
+    profiles = covered_profiles(due, tables.profile, promo)
+    room = profiles.groupBy("customer_number").agg(F.sum("_room").alias("_room"))
+    turn = F.row_number().over(Window.partitionBy("customer_number").orderBy(*SETTLE_ORDER))
+    applied = F.col("ledger_applied") & F.col("profile_applied")
+    outcomes = (flag_existing(due.withColumn("_turn", turn), hits, "tracker_id", "ledger_applied")
+                .join(room, "customer_number", "left")
+                .withColumn("profile_applied", F.col("_turn") <= F.coalesce("_room", F.lit(0)))
+                .withColumn("point_status", F.when(F.col("qualified") & applied, F.lit("A")).otherwise(F.lit("E"))))
+    updates = hits.groupBy(F.col("point_trans_no").alias("transaction_number")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_awards"), F.max("qualified").alias("qualified"), F.max("balance").alias("balance"))
+    return Settlement(stored(outcomes.select(*OUTCOME_COLUMNS)), stored(updates),
+                      stored(profile_after_settling(profiles, promo, as_of).select(*tables.profile.columns)))
+
+
+def ledger_hits(due: DataFrame, ledger: DataFrame, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
+    """The awards whose linked ledger row exists, with the ``balance`` that an activated one leaves.
+
+    The row must be the customer's own, in the country, and to be activated also pending; so of
+    several awards that link to one row, only the first can activate it. The balance is the award plus
+    the positive points of the customer's active rows, those that earlier awards activated included.
+    """
+    qualified = F.col("qualified")
+    domestic = ledger.where(F.col("country_code") == promo.country)
+    rows = domestic.select(F.col("transaction_number").alias("point_trans_no"), "customer_number", "status", "left_points")
+    first = F.row_number().over(Window.partitionBy("point_trans_no").orderBy(*SETTLE_ORDER)) == 1
+    hits = (due.join(rows, ["point_trans_no", "customer_number"]).where(~qualified | (F.col("status") == "P"))
+            .withColumn("_first", first).where(~qualified | F.col("_first")))
+    active = (domestic.where((F.col("status") == "A") & (F.col("left_points") > 0))
+              .join(due.where(qualified).select("customer_number").distinct(), "customer_number", "left_semi")
+              .groupBy("customer_number").agg(F.sum(F.col("left_points").cast("bigint")).alias("_active")))
+    earlier = Window.partitionBy("customer_number").orderBy(*SETTLE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    activated = F.sum(F.greatest("left_points", F.lit(0)).cast("bigint")).over(earlier)
+    return hits.withColumn("_activated", activated).join(active, "customer_number", "left").select(
+        "tracker_id", "point_trans_no", "qualified",
+        (F.lit(promo.points) + F.coalesce("_active", F.lit(0)) + F.coalesce("_activated", F.lit(0))).alias("balance"))
+
+
+def covered_profiles(due: DataFrame, profile: DataFrame, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
+    """In-country profiles of the awards' customers, with ``_room`` and ``_used``.
+
+    ``_room`` is how many awards a profile can cover, and ``_used`` how many it covers: each award goes
+    to the customer's first profile that has enough pending points left, and to activate one, active
+    points that aren't negative. Equal profiles may change places without a difference.
+    """
+    awards = due.groupBy("customer_number").agg(F.count(F.lit(1)).alias("_awards"), F.max("qualified").alias("_qualified"))
+    own = profile.where(F.col("country_code") == promo.country).join(awards, "customer_number")
+    able = (adjust_or_zero("pending_points", 0) >= promo.points) & (~F.col("_qualified") | (adjust_or_zero("active_points", 0) >= 0))
+    room = F.when(able, F.floor(F.col("pending_points") / promo.points)).otherwise(F.lit(0))
+    earlier = Window.partitionBy("customer_number").orderBy(*PROFILE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_awards") - F.coalesce(F.sum("_room").over(earlier), F.lit(0))
+    return own.withColumn("_room", room).withColumn("_used", F.greatest(F.least("_room", left), F.lit(0)).cast("int"))
+
+
+def profile_after_settling(profiles: DataFrame, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF) -> DataFrame:
+    """The profiles with the points of the awards that they cover taken from pending, or made active."""
+    now, moved, used = ts_lit(as_of), F.col("_used") * promo.points, F.col("_used") > 0
+    gains = used & F.col("_qualified")
+    new = {"pending_points": F.when(used, adjust_or_zero("pending_points", -moved)),
+           "active_points": F.when(gains, adjust_or_zero("active_points", moved)),
+           "points_last_expire_date": F.when(gains, F.timestamp_add("DAY", F.lit(promo.profile_expire_days), now)),
+           "last_edit_date": F.when(used, now), "last_edit_user": F.when(used, F.lit(promo.edit_user))}
+    return profiles.withColumns({name: F.coalesce(value, F.col(name)) for name, value in new.items()})
+
+
+def tables_after_settling(tables: PromotionTables, change: Settlement, promo: Promotion = DEFAULT_PROMOTION,
+                          as_of=SETTLE_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(tracker, ledger, profile)`` with a settlement applied."""
+    now, qualified = ts_lit(as_of), new_value("qualified")
+    tracker = update_by_key(tables.tracker, change.outcomes, "tracker_id", {
         "point_status": new_value("point_status"),
         "memo": append_memo("memo", tracker_message(promo), promo.memo_len),
         "last_edit_date": now,
         "last_edit_user": F.lit(promo.edit_user),
     })
-    ledger = tables.ledger.join(targets.select("transaction_number"), "transaction_number", "left_anti") \
-        .unionByName(targets.select(*tables.ledger.columns))
-    profile = replace_key_groups(tables.profile, profiles.drop("_rid", "_order"), ["customer_number", "country_code"])
-    return tracker, ledger, profile, outcomes
+    # A row that several revoked awards link to gets the message from each of them.
+    message = F.when(qualified, F.lit(promo.activate_ledger_msg)).otherwise(F.lit(promo.not_qualified_msg))
+    ledger = update_by_key(tables.ledger, change.ledger_updates, "transaction_number", {
+        "status": F.when(qualified, F.lit("A")).otherwise(F.col("status")),
+        "left_points": F.when(qualified, F.col("left_points")).otherwise(F.lit(0)),
+        "available_balance": F.when(qualified, new_value("balance")).otherwise(F.col("available_balance")),
+        "memo": append_memo("memo", F.repeat(message, new_value("n_awards"))),
+        "last_edit_date": now,
+        "last_edit_user": F.lit(promo.ledger_edit_user),
+    })
+    return tracker, ledger, replace_key_groups(tables.profile, change.profiles, ["customer_number", "country_code"])
+
+
+def settle(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF,
+           catch_up: bool = False, stranded: bool = False):
+    """``(tracker, ledger, profile, outcomes)`` after settling the due awards."""
+    change = settlement(tables, promo, as_of, catch_up, stranded)
+    return *tables_after_settling(tables, change, promo, as_of), change.outcomes
 
 
 def tracker_message(promo: Promotion = DEFAULT_PROMOTION) -> Column:

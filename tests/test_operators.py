@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.mutations import move_rows, new_value, update_by_key
 from ledgerloom.operators.ordering import assign_ids, first_per_key, plan_batches
+from ledgerloom.operators.rejects import first_failure, split_rejects
 
 
 def test_assign_ids_is_consecutive_in_key_order(spark):
@@ -63,6 +66,33 @@ def test_update_by_key_and_move_rows(spark):
     assert sorted(tuple(r) for r in new_history.collect()) == [(2, "b"), (2, "b"), (3, "c")]
 
 
+def test_repeated_update_keys_fail_without_a_further_shuffle(spark):
+    target = spark.range(1000).withColumn("v", F.lit(0))
+    updates = spark.createDataFrame([(2, 5), (2, 5), (3, None)], "id bigint, v int")
+    assign = {"v": new_value("v")}
+    with pytest.raises(SparkRuntimeException, match="several update requests for id = 2"):
+        update_by_key(target, updates, "id", assign).collect()
+    single = update_by_key(target, updates.where("id = 3"), "id", assign, applied="changed").where("changed").collect()
+    assert [tuple(r) for r in single] == [(3, None, True)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = update_by_key(target, updates, "id", assign)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 2  # the target's and the requests'
+
+
+def test_split_rejects_of_purchases(spark, scratch):
+    # Purchases made up for the test.
+    rows = spark.createDataFrame([(1, 5.0, "A"), (2, -1.0, "A"), (3, None, None), (4, 0.0, "B")], "id int, amount double, kind string")
+    checks = [("no amount", F.col("amount").isNull()), ("negative", F.col("amount") < 0)]
+    split = split_rejects(rows, first_failure(checks), scratch, "purchases", {"kind_a": F.col("kind") == "A"})
+    assert sorted(split.good.collect()) == [(1, 5.0, "A"), (4, 0.0, "B")]
+    assert {(r.id, r.reason) for r in split.rejects.collect()} == {(2, "negative"), (3, "no amount")}
+    assert split.counts == {"good": 2, "rejected": 2, "kind_a": 2} and split.rows.count() == 4
+
+
 def test_components_equal_search(spark):
     rng = random.Random(1)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(1000 + i, 1001 + i) for i in range(60)] \

@@ -74,25 +74,12 @@ def test_daily_run_is_written_whole_and_resumes(spark, sf_small, scratch):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert first.tracker.count() <= resumed.tracker.count()
     # A rerun of a day grants nothing twice.
-    again, report = D.run_day(resumed, as_of=datetime(2021, 3, 12, 12))
-    granted = {r.step: r.applied for r in report.collect()}["granted"]
-    assert granted == 0 or again.ledger.where("event_type = 'CourtesyPoint' and status = 'P'") \
+    again = D.run_day(resumed, as_of=datetime(2021, 3, 12, 12))
+    granted = {r.step: r.applied for r in again.report.collect()}["granted"]
+    assert granted == 0 or again.tables.ledger.where("event_type = 'CourtesyPoint' and status = 'P'") \
         .groupBy("customer_number").count().where("count > 1").count() == 0
 
 
-def test_quiet_day_changes_no_table():
-    from ledgerloom.plans.daily import STATE_TABLES, changed_tables
-
-    def rows(**applied):
-        steps = ["qualified", "granted", "settle_ledger", "settle_profile", "settle_tracker"]
-        return [{"step": s, "applied": applied.get(s, 0), "missed": 0} for s in steps]
-
-    assert changed_tables(rows()) == set()
-    assert changed_tables(rows(qualified=2)) == {"award_tracker"}
-    assert changed_tables(rows(granted=1)) == set(STATE_TABLES)
-    assert changed_tables(rows(settle_tracker=1)) == set(STATE_TABLES)
-
-
 def test_multi_day_run_keeps_links_and_balances_sound(spark, sf_small, scratch):
     from datetime import date
 
