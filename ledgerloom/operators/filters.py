@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_datetime, date_lit, days_before, ts_lit
 
 
+# Ignores upper and lower case and trailing blanks, as many databases compare texts by default.
+LOOSE = "UTF8_LCASE_RTRIM"
+
+
+def equal_texts(collation: str | None = None, **values: str) -> Column:
+    """All the named columns equal their values; null equals nothing.
+
+    Texts compare exactly, which can be pushed into the scan, or by ``collation``.
+    """
+    cond = F.lit(True)
+    for name, value in values.items():
+        text = F.lit(value)
+        cond = cond & (F.col(name) == text if collation is None else F.collate(name, collation) == F.collate(text, collation))
+    return cond
+
+
 def within_period(df: DataFrame, cols, begin, end) -> DataFrame:
     """Rows whose listed timestamp columns all lie in ``[begin, end]``."""
     cond = F.lit(True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import count_matching
+from ..operators.filters import LOOSE
 from ..operators.mutations import move_rows
 from ..operators.ordering import plan_batches
 from ..sources.tables import scan_table, work_folder, write_table
@@ -30,6 +31,20 @@ def select_retired(items: DataFrame, retired: DataFrame, key: str = "promotion_c
     return items.join(retired.select(key), on=key, how="left_semi").select(*items.columns)
 
 
+def missed_retired(items: DataFrame, retired: DataFrame, key: str = "promotion_code") -> DataFrame:
+    """Items that stay live only because their code differs from a retired one in case or trailing blanks.
+
+    ``retired_code`` is the retired code that the item's is alike to, the lowest if there are several.
+    The codes are joined under a collation, so they are compared as a database with that collation would.
+    """
+    alike = F.collate(F.col(key), LOOSE).alias("alike")
+    codes = retired.where(F.col(key).isNotNull()).select(alike, F.col(key).alias("retired_code"))
+    # Spark groups by the collation too: one row for all codes that are alike.
+    codes = codes.groupBy("alike").agg(F.min("retired_code").alias("retired_code"))
+    left = items.join(retired.select(key), key, "left_anti").select("transaction_number", key, alike)
+    return left.join(codes, "alike").select("transaction_number", key, "retired_code")
+
+
 def count_retired(items: DataFrame, retired: DataFrame) -> DataFrame:
     """Pairs of (item, retired code row) with a non-null number; the job's "any work?" test."""
     return count_matching(items, retired, "promotion_code", "transaction_number")
@@ -165,6 +180,11 @@ def archive_all_retired_from_folder(spark: SparkSession, folder: str) -> DataFra
     return live.unionByName(history)
 
 
+def missed_retired_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    items, _, retired = _load(spark, folder)
+    return missed_retired(items, retired)
+
+
 def archive_overlap_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     items, history, _ = _load(spark, folder)
     return overlap_items(items, history)

@@ -63,3 +63,10 @@ SELECT r.promotion_code, COUNT(*) AS live_items, COUNT(m.batch_number) AS moved_
        MIN(m.batch_number) AS first_batch, MAX(m.batch_number) AS last_batch
 FROM retired r LEFT JOIN moved m ON m.transaction_number = r.transaction_number
 GROUP BY r.promotion_code"""
+
+MISSED_RETIRED_ITEMS_SQL = """
+SELECT i.transaction_number, i.promotion_code, min(r.promotion_code) AS retired_code
+FROM promotion_items i
+JOIN retired_codes r ON lower(rtrim(i.promotion_code, ' ')) = lower(rtrim(r.promotion_code, ' '))
+WHERE i.promotion_code NOT IN (SELECT promotion_code FROM retired_codes)
+GROUP BY ALL"""

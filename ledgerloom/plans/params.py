@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from ..operators.filters import equal_texts
 from ..sources.tables import scan_table
 
 # Default run clocks: the qualifying and granting run, and the settling day.
@@ -25,6 +26,7 @@ class Promotion:
     end: datetime = datetime(2021, 3, 15)
     member_status: str = "A"
     country: str = "USB"
+    collation: str | None = None               # how status and country of a membership compare; None: exactly
     company: int = 1003
     min_total: Decimal = Decimal("500")        # recent purchases must exceed this
     invoice_days: int = 1                      # invoices dated at most this many days back
@@ -50,6 +52,11 @@ class Promotion:
     activate_profile_missed_msg: str = ";Profile data error"
 
 
+    def membership(self) -> Column:
+        """Whether a row of the memberships is active and in the country."""
+        return equal_texts(self.collation, status=self.member_status, country_code=self.country)
+
+
 DEFAULT_PROMOTION = Promotion()
 
 

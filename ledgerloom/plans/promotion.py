@@ -39,9 +39,8 @@ def enrolled_customers(accounts: DataFrame, customers: DataFrame, contacts: Data
 
     One row per distinct (customer_number, merchant_id, enrolled_date, entered_date).
     """
-    members = within_period(
-        accounts.where((F.col("status") == promo.member_status) & (F.col("country_code") == promo.country)),
-        "in_date", promo.begin, promo.end).select("customer_number", F.col("in_date").alias("enrolled_date"))
+    members = within_period(accounts.where(promo.membership()), "in_date", promo.begin, promo.end).select(
+        "customer_number", F.col("in_date").alias("enrolled_date"))
     registered = within_period(customers, "entered_date", promo.begin, promo.end).select(
         "customer_number", "entered_date")
     joined = (members.join(registered, on="customer_number")
@@ -67,8 +66,7 @@ def recent_invoices(invoices: DataFrame, as_of=QUALIFY_AS_OF, days: int = 1) ->
 def valid_memberships(accounts: DataFrame, as_of, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:
     """Memberships that are active, in-country and valid at ``as_of``; repeats kept."""
     t = ts_lit(as_of)
-    return accounts.where((F.col("status") == promo.member_status) & (F.col("country_code") == promo.country)
-                          & (F.col("start_date") <= t) & (F.col("expiration_date") >= t))
+    return accounts.where(promo.membership() & (F.col("start_date") <= t) & (F.col("expiration_date") >= t))
 
 
 def member_recent_invoices(invoices: DataFrame, contacts: DataFrame, enrolled: DataFrame,
@@ -186,8 +184,7 @@ def literal_qualified_rows(tables: PromotionTables, promo: Promotion = DEFAULT_P
     literal multiset.
     """
     enrolled_rows = (within_period(
-        tables.accounts.where((F.col("status") == promo.member_status)
-                              & (F.col("country_code") == promo.country)),
+        tables.accounts.where(promo.membership()),
         "in_date", promo.begin, promo.end).select("customer_number", F.col("in_date").alias("enrolled_date"))
         .join(within_period(tables.customers, "entered_date", promo.begin, promo.end)
               .select("customer_number", "entered_date"), on="customer_number")

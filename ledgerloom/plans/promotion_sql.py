@@ -1,96 +1,9 @@
-"""Expected-result SQL (DuckDB dialect) for the qualification steps.
+"""Expected-result SQL (DuckDB dialect) for two plain selections of the qualification.
 
-Each statement spells a step out directly from its rules, with the default
-parameters (run at 2021-03-10 12:00, period 2021-02-15 to 2021-03-15), over
-the tables registered as views under their own names. Tests compare the
-Spark plans with these statements.
+The tables are registered as views under their own names. Tests compare the Spark plans with these
+statements.
 """
 
-ENROLLED_CTE = """
-enrolled AS (
-  SELECT DISTINCT pa.customer_number, mc.merchant_id, pa.in_date AS enrolled_date, cm.entered_date
-  FROM premier_account pa
-  JOIN customer_master cm ON cm.customer_number = pa.customer_number
-  JOIN merchant_contact mc ON mc.customer_number = pa.customer_number
-  WHERE pa.status = 'A' AND pa.country_code = 'USB'
-    AND pa.in_date BETWEEN TIMESTAMP '2021-02-15 00:00:00' AND TIMESTAMP '2021-03-15 00:00:00'
-    AND cm.entered_date BETWEEN TIMESTAMP '2021-02-15 00:00:00' AND TIMESTAMP '2021-03-15 00:00:00'
-    AND NOT EXISTS (SELECT 1 FROM award_tracker t WHERE t.customer_number = pa.customer_number)
-)"""
-
-MEMBERS_CTE = ENROLLED_CTE + """,
-members AS (
-  SELECT DISTINCT mc.customer_number, e.merchant_id, e.enrolled_date, e.entered_date
-  FROM enrolled e JOIN merchant_contact mc ON mc.merchant_id = e.merchant_id
-)"""
-
-RECENT_CTE = MEMBERS_CTE + """,
-recent AS (
-  SELECT DISTINCT m.merchant_id, i.invoice_number, i.customer_number, i.invoice_amount,
-         i.invoice_date, i.so_number, i.rma_number
-  FROM members m JOIN invoice i ON i.customer_number = m.customer_number
-  WHERE date_diff('day', CAST(m.enrolled_date AS DATE), DATE '2021-03-10') <= 30
-    AND date_diff('day', CAST(i.invoice_date AS DATE), DATE '2021-03-10') <= 1
-)"""
-
-QUALIFYING_CTE = RECENT_CTE + """,
-qualifying AS (
-  SELECT merchant_id, MIN(invoice_number) AS first_invoice_number,
-         SUM(invoice_amount) AS total_amount, COUNT(*) AS n_invoices
-  FROM recent GROUP BY merchant_id HAVING SUM(invoice_amount) > 500
-)"""
-
-ENROLLED_CUSTOMERS_SQL = "WITH " + ENROLLED_CTE + " SELECT * FROM enrolled"
-
-MERCHANT_GROUP_MEMBERS_SQL = "WITH " + MEMBERS_CTE + " SELECT * FROM members"
-
-MEMBER_RECENT_INVOICES_SQL = "WITH " + RECENT_CTE + " SELECT * FROM recent"
-
-QUALIFYING_MERCHANTS_SQL = "WITH " + QUALIFYING_CTE + " SELECT * FROM qualifying"
-
-WINNING_INVOICES_SQL = "WITH " + QUALIFYING_CTE + """
-SELECT r.* FROM recent r
-JOIN qualifying q ON q.merchant_id = r.merchant_id AND q.first_invoice_number = r.invoice_number"""
-
-QUALIFY_AWARDS_SQL = "WITH " + QUALIFYING_CTE + """,
-win AS (
-  SELECT r.* FROM recent r
-  JOIN qualifying q ON q.merchant_id = r.merchant_id AND q.first_invoice_number = r.invoice_number
-),
-buyer_dates AS (
-  SELECT * FROM (
-    SELECT m.*, row_number() OVER (PARTITION BY m.merchant_id, m.customer_number
-                                   ORDER BY m.enrolled_date, m.entered_date) AS rn
-    FROM members m
-    WHERE date_diff('day', CAST(m.enrolled_date AS DATE), DATE '2021-03-10') <= 30
-  ) WHERE rn = 1
-),
-fresh AS (
-  SELECT w.customer_number, w.merchant_id, d.entered_date, d.enrolled_date,
-         w.invoice_number AS qualify_invoice_number, w.invoice_date, w.so_number
-  FROM win w
-  JOIN buyer_dates d ON d.merchant_id = w.merchant_id AND d.customer_number = w.customer_number
-  WHERE NOT EXISTS (SELECT 1 FROM award_tracker t WHERE t.merchant_id = w.merchant_id)
-)
-SELECT (SELECT COALESCE(MAX(tracker_id), 0) FROM award_tracker)
-         + row_number() OVER (ORDER BY merchant_id) AS tracker_id,
-       customer_number, merchant_id, entered_date, enrolled_date, qualify_invoice_number,
-       invoice_date, so_number, 'USB' AS country_code, CAST(NULL AS VARCHAR) AS point_status,
-       CAST(NULL AS DATE) AS active_date, CAST(NULL AS BIGINT) AS point_trans_no,
-       CAST(NULL AS VARCHAR) AS memo, TIMESTAMP '2021-03-10 12:00:00' AS in_date,
-       'B2B Courtesyjob' AS in_user, CAST(NULL AS TIMESTAMP) AS last_edit_date,
-       CAST(NULL AS VARCHAR) AS last_edit_user
-FROM fresh"""
-
-PROMOTION_FUNNEL_SQL = "WITH " + QUALIFYING_CTE + """
-SELECT (SELECT COUNT(DISTINCT customer_number) FROM enrolled) AS n_enrolled,
-       (SELECT COUNT(DISTINCT customer_number) FROM members) AS n_members,
-       (SELECT COUNT(*) FROM recent) AS n_recent_invoices,
-       (SELECT COUNT(*) FROM qualifying) AS n_qualifying,
-       (SELECT COUNT(*) FROM qualifying q
-        WHERE NOT EXISTS (SELECT 1 FROM award_tracker t WHERE t.merchant_id = q.merchant_id))
-         AS n_new_awards"""
-
 RECENT_INVOICES_SQL = """
 SELECT DISTINCT invoice_number, customer_number, invoice_amount, invoice_date, so_number, rma_number
 FROM invoice WHERE CAST(invoice_date AS DATE) >= DATE '2021-03-09'"""

@@ -61,9 +61,7 @@ def still_qualified(due: DataFrame, accounts: DataFrame, invoices: DataFrame, as
     the flags are joined back, so the large invoice table is only probed.
     """
     customers = due.select("customer_number").distinct()
-    members = accounts.where((F.col("status") == promo.member_status)
-                             & (F.col("country_code") == promo.country)
-                             & valid_at_condition("start_date", "expiration_date", as_of))
+    members = accounts.where(promo.membership() & valid_at_condition("start_date", "expiration_date", as_of))
     members = members.select("customer_number").join(customers, "customer_number", "left_semi")
     buyers = (invoices.where(F.coalesce(F.col("rma_number"), F.lit(0)) == 0).select("customer_number")
               .distinct().join(customers, "customer_number", "left_semi"))

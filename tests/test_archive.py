@@ -19,6 +19,7 @@ CASES = [
     (A.archive_overlap_items_from_folder, S.ARCHIVE_OVERLAP_ITEMS_SQL),
     (A.promotion_code_usage_from_folder, S.PROMOTION_CODE_USAGE_SQL),
     (A.archive_code_backlog_from_folder, S.ARCHIVE_CODE_BACKLOG_SQL),
+    (A.missed_retired_items_from_folder, S.MISSED_RETIRED_ITEMS_SQL),
 ]
 
 
@@ -46,6 +47,14 @@ def test_batches_and_cap(spark):
     assert capped == 1000                                       # the cap is checked before each batch
 
 
+def test_codes_alike_but_for_case_and_trailing_blanks(spark):
+    codes = ["R1", "r1", "R1 ", "r1   ", " R1", "R1\t", "É2", "é2 ", "E2", None, "B3", "b3"]
+    items = spark.createDataFrame([(i, c, "p") for i, c in enumerate(codes)], ITEM)
+    retired = spark.createDataFrame([("R1",), ("R1",), ("r1  ",), ("É2",), ("B3 ",), ("b3",), (None,)], "promotion_code string")
+    got = {r.promotion_code: r.retired_code for r in A.missed_retired(items, retired).collect()}
+    assert got == {"r1": "R1", "R1 ": "R1", "r1   ": "R1", "é2 ": "É2", "B3": "B3 "}
+
+
 def test_nothing_retired_changes_nothing(spark):
     items = _items(spark, 10)
     history = spark.createDataFrame([], ITEM)

@@ -1,39 +1,47 @@
-"""Qualification steps against their expected-result SQL, plus hand-built edge cases."""
+"""Qualification steps against a row-by-row model, plus hand-built edge cases."""
 
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from ledgerloom.operators.filters import LOOSE
 from ledgerloom.plans import promotion as P
 from ledgerloom.plans import promotion_sql as S
 from ledgerloom.plans.params import Promotion, PromotionTables
 
 from .oracle import assert_same
-
-CASES = [
-    (P.enrolled_customers_from_folder, S.ENROLLED_CUSTOMERS_SQL),
-    (P.merchant_group_members_from_folder, S.MERCHANT_GROUP_MEMBERS_SQL),
-    (P.member_recent_invoices_from_folder, S.MEMBER_RECENT_INVOICES_SQL),
-    (P.qualifying_merchants_from_folder, S.QUALIFYING_MERCHANTS_SQL),
-    (P.winning_invoices_from_folder, S.WINNING_INVOICES_SQL),
-    (P.qualify_awards_from_folder, S.QUALIFY_AWARDS_SQL),
-    (P.promotion_funnel_from_folder, S.PROMOTION_FUNNEL_SQL),
-    (P.recent_invoices_from_folder, S.RECENT_INVOICES_SQL),
-    (P.valid_memberships_from_folder, S.VALID_MEMBERSHIPS_SQL),
-]
-
-
-@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+from .promotion_model import Qualification
+
+STEPS = {
+    "enrolled": P.enrolled_customers_from_folder,
+    "members": P.merchant_group_members_from_folder,
+    "recent": P.member_recent_invoices_from_folder,
+    "qualifying": P.qualifying_merchants_from_folder,
+    "winners": P.winning_invoices_from_folder,
+    "awards": P.qualify_awards_from_folder,
+    "funnel": P.promotion_funnel_from_folder,
+}
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "sf_odd"])
+def test_steps_match_the_row_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    t = PromotionTables.load(spark, folder)
+    want = Qualification(t.accounts.collect(), t.customers.collect(), t.contacts.collect(),
+                         t.invoices.select(*P.INVOICE_COLUMNS).collect(), t.tracker.collect())
+    assert want.awards and len(want.qualifying) > len(want.awards)
+    for name, step in STEPS.items():
+        got = [tuple(r) for r in step(spark, folder).collect()]
+        assert len(got) == len(set(got)) and set(got) == getattr(want, name), name
+
+
+@pytest.mark.parametrize("fn,sql", [(P.recent_invoices_from_folder, S.RECENT_INVOICES_SQL),
+                                    (P.valid_memberships_from_folder, S.VALID_MEMBERSHIPS_SQL)])
 def test_matches_expected_sql(spark, sf_mid, fn, sql):
     assert_same(fn(spark, sf_mid), sql, sf_mid)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
-def test_matches_expected_sql_on_odd_rows(spark, sf_odd, fn, sql):
-    assert_same(fn(spark, sf_odd), sql, sf_odd)
-
-
 def _tables(spark, accounts, customers, contacts, invoices, tracker=None):
     acc = spark.createDataFrame(accounts, "customer_number bigint, status string, country_code string, "
                                 "in_date timestamp_ntz, start_date timestamp_ntz, expiration_date timestamp_ntz")
@@ -96,6 +104,15 @@ def test_enrolment_age_limit(spark):
     assert [r.merchant_id for r in recent.collect()] == [10]
 
 
+def test_memberships_compare_by_a_collation_on_request(spark):
+    day = datetime(2021, 3, 1)
+    t = _tables(spark, [_acct(1, day), _acct(2, day, "a"), _acct(3, day, "A "), _acct(4, day, "B")],
+                [(c, day) for c in range(1, 5)], [(c, c) for c in range(1, 5)], [])
+    found = [sorted(r.customer_number for r in P.enrolled_customers(t.accounts, t.customers, t.contacts, t.tracker, promo).collect())
+             for promo in (Promotion(), Promotion(collation=LOOSE))]
+    assert found == [[1], [1, 2, 3]]
+
+
 def test_period_end_is_inclusive_at_midnight(spark):
     t = _tables(spark,
                 [_acct(1, datetime(2021, 3, 15)), _acct(2, datetime(2021, 3, 15, 0, 1))],
