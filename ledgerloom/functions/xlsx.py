@@ -23,6 +23,9 @@ WORKBOOK_RELS = "xl/_rels/workbook.xml.rels"
 SHARED_STRINGS = "xl/sharedStrings.xml"
 REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
+# The format's own limits.
+MAX_COLUMNS, MAX_ROWS = 16_384, 1_048_576
+
 
 class WorkbookError(ValueError):
     """The content is not a readable workbook; the message says why."""
@@ -42,7 +45,7 @@ def column_index(ref: str) -> int:
             n = n * 26 + (ord(ch) - 96)
         else:
             break
-    if n == 0:
+    if not 0 < n <= MAX_COLUMNS:
         raise WorkbookError(f"bad cell reference {ref!r}")
     return n - 1
 
@@ -105,6 +108,8 @@ def sheet_rows(data: bytes, name: str, strings: list[str]):
             if _local(elem.tag) != "row":
                 continue
             number = int(elem.get("r")) if elem.get("r") else (rows[-1][0] + 1 if rows else 1)
+            if not 0 < number <= MAX_ROWS:
+                raise WorkbookError(f"bad row number {number} in {name}")
             cells, nxt = {}, 0
             for c in elem:
                 if _local(c.tag) != "c":
@@ -145,6 +150,15 @@ def decode(content: bytes, sheet: int = 0):
     A to that sheet's last used column; it is empty when the workbook has no
     such sheet.
     """
+    try:
+        return _decode(content, sheet)
+    except WorkbookError:
+        raise
+    except Exception as e:  # a damaged file can fail anywhere in the zip and XML readers
+        raise WorkbookError(f"unreadable: {type(e).__name__}: {e}") from e
+
+
+def _decode(content: bytes, sheet: int):
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         bad = z.testzip()

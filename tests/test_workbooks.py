@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import xlsx
 from ledgerloom.sources import workbooks as W
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -156,3 +157,44 @@ def test_exported_rows_stay_one_line(spark, scratch):
     rows = spark.createDataFrame([("a", 2, ["x\r\ny", None, "z"])], "path string, row_number long, cells array<string>")
     W.export_rows_as_text(rows, scratch + "/text")
     assert [r.value for r in spark.read.text(scratch + "/text").collect()] == ["x yz"]
+
+
+def packed(content: bytes) -> bytes:
+    """The same workbook with compressed parts, as spreadsheet programs write them."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    return buf.getvalue()
+
+
+def test_no_damaged_byte_stops_the_decoder():
+    good = packed(make_xlsx([("Contacts", [(1, ["Customer", "Note"]), (2, [7, "x"])])], use_shared=True))
+    readable = 0
+    for at in range(len(good)):
+        for flip in (0xFF, 0x01):
+            try:
+                xlsx.decode(good[:at] + bytes([good[at] ^ flip]) + good[at + 1:])
+                readable += 1
+            except xlsx.WorkbookError as e:
+                assert str(e)
+    assert 0 < readable < len(good)
+
+
+def test_damaged_files_are_rejected_and_the_others_load(spark):
+    good = packed(make_xlsx([("Contacts", [(1, ["Customer"]), (2, [7])])]))
+    # Deliberately damaged: a byte within compressed data, an unknown encoding, odd row and column numbers.
+    broken = {f"byte{at}": good[:at] + bytes([good[at] ^ 0xFF]) + good[at + 1:] for at in range(8, len(good), 40)}
+    for name, old, new in (("encoding", b"<worksheet", b'<?xml version="1.0" encoding="x-none"?><worksheet'),
+                           ("row", b'r="2"', b'r="two"'), ("far", b'r="A2"', b'r="ZZZZZZ2"'), ("zero", b'r="2"', b'r="-2"')):
+        plain = make_xlsx([("Contacts", [(1, ["Customer"]), (2, [7])])])
+        buf = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(plain)) as given, zipfile.ZipFile(buf, "w") as out:
+            for part in given.namelist():
+                out.writestr(part, given.read(part).replace(old, new))
+        broken[name] = buf.getvalue()
+    files = spark.createDataFrame([("good", good), *broken.items()], "path string, content binary")
+    rows = {r.path for r in W.load_workbooks(files).collect()}
+    rejects = {r.path for r in W.workbook_rejects(files).collect()}
+    assert "good" in rows and not rows & rejects
+    assert {"encoding", "row", "far", "zero"} <= rejects and rows | rejects == {"good", *broken}
