@@ -15,12 +15,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import scan_table, stored, table_path, work_folder, write_table
+from ..sources.tables import at_once, scan_table, stored, table_path, work_folder, write_table
 from ..sources.versions import RANGE_WIDTH, Version, changed_ranges, read_version, write_version
 from . import grant, promotion, settle
 from .params import DEFAULT_PROMOTION, QUALIFY_AS_OF, Promotion, PromotionTables
@@ -88,13 +89,14 @@ def write_run(day: Day, run_folder: str, previous: dict[str, Version] | None = N
     location of every range) comes last; a run folder without it is incomplete and never read.
     """
     frames = dict(zip(STATE_KEYS, (day.tables.tracker, day.tables.ledger, day.tables.profile)))
-    where = {}
-    for name, key in STATE_KEYS.items():
-        if previous:
-            ranges = changed_ranges(day.changed.get(name, []), width)
-            where[name] = write_version(frames[name], previous[name], ranges, run_folder, name, key, width)
-        else:
-            where[name] = Version(write_table(frames[name], run_folder, name))
+
+    def write(name: str) -> Version:
+        if not previous:
+            return Version(write_table(frames[name], run_folder, name))
+        ranges = changed_ranges(day.changed.get(name, []), width)
+        return write_version(frames[name], previous[name], ranges, run_folder, name, STATE_KEYS[name], width)
+
+    where = dict(zip(STATE_KEYS, at_once(*[partial(write, name) for name in STATE_KEYS])))
     manifest = [("run", None, REPORT, None, None, width, run_folder)]
     manifest += [("step", r["as_of"], r["step"], r["applied"], r["missed"], None, None) for r in day.report.collect()]
     for name, version in where.items():

@@ -29,7 +29,7 @@ from ..functions.dates import date_lit, ts_lit
 from ..operators.filters import due_condition, valid_at_condition
 from ..operators.joins import flag_existing
 from ..operators.mutations import new_value, replace_key_groups, update_by_key
-from ..sources.tables import stored, work_folder, write_table
+from ..sources.tables import at_once, stored, work_folder, write_table
 from .grant import PROFILE_ORDER
 from .params import DEFAULT_PROMOTION, SETTLE_AS_OF, Promotion, PromotionTables
 
@@ -104,8 +104,9 @@ def settlement(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as
                 .withColumn("point_status", F.when(F.col("qualified") & applied, F.lit("A")).otherwise(F.lit("E"))))
     updates = hits.groupBy(F.col("point_trans_no").alias("transaction_number")).agg(
         F.count(F.lit(1)).cast("int").alias("n_awards"), F.max("qualified").alias("qualified"), F.max("balance").alias("balance"))
-    return Settlement(stored(outcomes.select(*OUTCOME_COLUMNS)), stored(updates),
-                      stored(profile_after_settling(profiles, promo, as_of).select(*tables.profile.columns)))
+    following = profile_after_settling(profiles, promo, as_of).select(*tables.profile.columns)
+    return Settlement(*at_once(lambda: stored(outcomes.select(*OUTCOME_COLUMNS)), lambda: stored(updates),
+                               lambda: stored(following)))
 
 
 def ledger_hits(due: DataFrame, ledger: DataFrame, promo: Promotion = DEFAULT_PROMOTION) -> DataFrame:

@@ -8,13 +8,17 @@ scan; filters written on the result are pushed into the Parquet reader.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
+T = TypeVar("T")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -55,6 +59,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def at_once(*writes: Callable[[], T]) -> list[T]:
+    """Results of writes that don't depend on each other; Spark runs their small jobs side by side."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [done.result() for done in [pool.submit(w) for w in writes]]
+
+
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
     """``INSERT`` with a column list: columns missing from ``rows`` become null.
 
