@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.session import ship_package
 
@@ -16,7 +17,7 @@ SLICE_CHARS = 1_000_000
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-                schema: str, bytes_at_once: int | None = None) -> DataFrame:
+                schema: str | StructType, bytes_at_once: int | None = None) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; it may return None for no rows.
 
     With ``bytes_at_once`` a larger batch is handed over in runs of rows of about that size.

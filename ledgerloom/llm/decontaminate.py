@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgerloom.llm.batches import binary_rows, map_batches, read_table, slices, texts_of
 from ledgerloom.llm.pieces import span_hashes
@@ -118,9 +119,10 @@ def benchmark_bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _candidates(docs: DataFrame, bitmap: np.ndarray, short: list[int], window: int, gram: int) -> DataFrame:
-    """``doc_id, n_words`` of every document, and its windows that may be the benchmark's."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+def _candidates(texts: DataFrame, bitmap: np.ndarray, short: list[int], window: int, gram: int) -> DataFrame:
+    """``n_words`` of every row in place of ``text``, and ``hits``: its windows that may be the benchmark's."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+    others = [f for f in texts.schema.fields if f.name != "text"]
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = np.unpackbits(shared.value)
@@ -155,12 +157,25 @@ def _candidates(docs: DataFrame, bitmap: np.ndarray, short: list[int], window: i
                                            pa.array(np.concatenate(sizes), pa.int32()),
                                            pa.array(texts, pa.binary())], ["start", "words", "window"])
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.concatenate(counts), pa.int64()), pa.ListArray.from_arrays(ends, hits)],
-            ["doc_id", "n_words", "hits"])
+            [*(batch[f.name] for f in others), pa.array(np.concatenate(counts), pa.int64()), pa.ListArray.from_arrays(ends, hits)],
+            [*(f.name for f in others), "n_words", "hits"])
 
-    rows = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    return map_batches(rows, scan, "doc_id long, n_words long, "
-                                   "hits array<struct<start: long, words: int, window: binary>>")
+    hits = StructType().add("start", "long").add("words", "integer").add("window", "binary")
+    return map_batches(texts.withColumn("text", F.col("text").cast("binary")), scan,
+                       StructType([*others]).add("n_words", "long").add("hits", ArrayType(hits)))
+
+
+def _scanned(texts: DataFrame, windows: DataFrame, window: int, gram: int) -> DataFrame:
+    """The candidates of all texts, stored, with a number for each row."""
+    short = [r["words"] for r in windows.where(F.col("words") < window).select("words").distinct().collect()]
+    return stored(_candidates(texts, benchmark_bitmap(windows), sorted(short), window, gram)
+                  .withColumn("number", F.monotonically_increasing_id()))
+
+
+def _matches(scanned: DataFrame, known: DataFrame) -> DataFrame:
+    """The candidates that equal a ``window`` of ``known``, word for word."""
+    hits = scanned.where(F.size("hits") > 0).select("number", F.explode("hits").alias("hit"))
+    return hits.select("number", "hit.*").join(known, "window")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
@@ -172,14 +187,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     but is not listed. With an empty benchmark nothing is contaminated.
     """
     windows = stored(item_windows(benchmark, window, gram))
-    short = [r["words"] for r in windows.where(F.col("words") < window).select("words").distinct().collect()]
-    scanned = stored(_candidates(docs, benchmark_bitmap(windows), sorted(short), window, gram)
-                     .withColumn("row", F.monotonically_increasing_id()))
+    scanned = _scanned(texts_of(docs), windows, window, gram)
     known = windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))
-    hits = (scanned.where(F.size("hits") > 0).select("row", F.explode("hits").alias("hit")).select("row", "hit.*")
-            .join(known, "window"))
     # A word counts once: each match adds what lies beyond the furthest end before it.
-    matched = hits.groupBy("row").agg(
+    matched = _matches(scanned, known).groupBy("number").agg(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("words")).alias("end")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.aggregate(
@@ -188,12 +199,26 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             (done["n"] + F.greatest(F.lit(0).cast("long"), span["end"] - F.greatest(span["start"], done["end"])))
             .alias("n"), F.greatest(done["end"], span["end"]).alias("end")), lambda done: done["n"])
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return scanned.select("row", "doc_id", "n_words") \
-        .join(matched.select("row", covered.alias("n_hit"), "items"), "row", "left") \
+    return scanned.select("number", "doc_id", "n_words") \
+        .join(matched.select("number", covered.alias("n_hit"), "items"), "number", "left") \
         .select("doc_id", "n_words", n_hit.alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated"))
 
 
+def drop_overlapping(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+    """The rows of ``docs`` that share no window with the benchmark, with all their columns.
+
+    Rows without a candidate are clean as they stand. Only the others, mostly few, are shuffled to
+    leave out those whose candidates prove right.
+    """
+    windows = stored(item_windows(benchmark, window, gram))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
+    scanned = _scanned(texts, windows, window, gram)
+    found = _matches(scanned, windows.select("window").distinct()).select("number")
+    suspects = scanned.where(F.size("hits") > 0).select("number", "row").join(found, "number", "left_anti")
+    return scanned.where(F.size("hits") == 0).select("row.*").unionByName(suspects.select("row.*"))
+
+
 def benchmark_overlap_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Overlap of all documents with the benchmark, with a digest of the matching items."""
     found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -32,6 +32,9 @@ CUE_WORDS = ("account", "iban", "passport", "password", "secret", "ssn", "token"
 BETWEEN = frozenset(" \t:=#'\"")
 # Words that may stand between a cue word and its identifier, as in "account no. is".
 LINKS = re.compile(r"""(?:[ \t:=#'"_-]*(?:(?:number|id|is)(?![\w-])|n[or](?:\.|(?![\w-]))))*""", re.IGNORECASE)
+DATE = re.compile(r"\d{4}[-_]\d\d[-_]\d\d(?!\d)")
+# An international bank account number: country, two check digits, then groups of four.
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 URL_END = frozenset(string.whitespace + "\"'<>/?#")
 
 
@@ -92,12 +95,28 @@ def phone_at(text: str, sign: int) -> int | None:
 
 
 def identifier_after(text: str, cue_end: int) -> tuple[int, int] | None:
-    """The identifier that a cue word announces: six characters or more, with a digit."""
+    """The identifier that a cue word announces: six characters or more, with a digit, and no date.
+
+    If only blanks stand between the two, half of it must be digits, so that words don't count.
+    """
     start = run_end(text, LINKS.match(text, cue_end).end(), BETWEEN)
     end = run_end(text, start, IDENTIFIER)
-    if start == cue_end or end - start < 6 or DIGITS.isdisjoint(text[start:end]):
+    digits = sum(c in DIGITS for c in text[start:end])
+    if start == cue_end or end - start < 6 or not digits or DATE.match(text, start):
+        return None
+    return None if text[cue_end:start].isspace() and 2 * digits < end - start else (start, end)
+
+
+def iban_at(text: str, digit: int) -> tuple[int, int] | None:
+    """The bank account number whose check digits start here, if they are right."""
+    start = digit - 2
+    if start < 0 or text[start - 1: start].isalnum() and start or not (found := IBAN.match(text, start)):
         return None
-    return start, end
+    for end in (found.end(), text.rfind(" ", start, found.end())):  # the last group may be a word that follows
+        compact = text[start:end].replace(" ", "")
+        if len(compact) >= 15 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1:
+            return start, end
+    return None
 
 
 def address_after(text: str, scheme_end: int) -> tuple[int, int] | None:
@@ -125,8 +144,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All ``(kind, start, end)`` by start, then in the order of KINDS.
 
     Spans of one base kind never overlap; where a pattern fits but its check fails, the text it
-    covers is not tried again for that kind. ``account`` holds identifiers announced by a cue word,
-    and numbers of 12 to 34 digits that are no valid card; ``address`` the credentials in a URL.
+    covers is not tried again for that kind. ``account`` holds identifiers announced by a cue word and
+    valid international bank account numbers; ``address`` the credentials in a URL.
     These two are only reported where no other span lies.
     """
     found: list[tuple[str, int, int]] = []
@@ -137,6 +156,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if anchor in DIGITS:
             if at >= run_done:
                 run_done = run_end(text, at, DIGITS)
+                if span := iban_at(text, at):
+                    more.append(("account", *span))
                 if at >= ip_done and (ip := ip_at(text, at)):
                     ip_done = ip[0]
                     if all(int(part[-4:]) <= 255 and not part[:-4].strip("0") for part in ip[1]):
@@ -146,8 +167,6 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                     digits = text[at:number_done].replace(" ", "").replace("-", "")
                     if 14 <= len(digits) <= 19 and luhn(digits):
                         found.append(("card", at, number_done))
-                    elif 12 <= len(digits) <= 34:
-                        more.append(("account", at, number_done))
         elif anchor == "@":
             if span := email_at(text, at, email_done):
                 found.append(("email", *span))

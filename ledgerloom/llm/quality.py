@@ -1,16 +1,20 @@
 """Choosing documents that read like good ones, by importance resampling.
 
 A document is a bag of hashed n-grams. One model holds how often each hash occurs in documents known
-to be good, another how often in the whole corpus. The log ratio of the two, summed over a document,
-is its importance weight. With Gumbel noise added, the documents of the largest keys are a sample
-without replacement in proportion to the weights.
+to be good, another how often in the whole corpus. The mean log ratio of the two over a document's
+n-grams says how much it reads like a good one, whatever its length; its importance weight is that of
+a passage of fixed length. With Gumbel noise added to the logs of the weights, the documents of the
+largest keys are a sample without replacement in proportion to the weights.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import binary_rows, map_batches, read_table, slices, texts_of
 from ledgerloom.llm.pieces import span_hashes
@@ -19,7 +23,7 @@ from ledgerloom.sources.tables import stored
 BUCKET_BITS = 16     # log2 of the number of n-gram hashes
 PRIOR = 5.0          # occurrences of each hash that count as seen at the corpus's rate
 TARGET_ROWS = 20_000 # labelled documents of either quality that are used at most, picked by a hash of their id
-TEMPERATURE = 0.1    # scale of the noise beside the weights
+PASSAGE = 100        # n-grams of the passage that a document's weight stands for
 SEED = 11
 
 # Kinds of bytes: white space, signs, and what makes up words.
@@ -83,21 +87,23 @@ def log_ratios(totals: np.ndarray) -> np.ndarray:
     return np.log((target + PRIOR) / (expected + PRIOR))
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def weigh(docs: DataFrame, ratios: np.ndarray, passage: int = PASSAGE) -> DataFrame:
     """``docs`` with ``log_weight`` in place of ``text``; a text without n-grams has weight 0."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    others = [(n, t) for n, t in docs.dtypes if n != "text"]
+    others = [f for f in docs.schema.fields if f.name != "text"]
+    names = [f.name for f in others]
 
     def compute(batch: pa.RecordBatch) -> pa.RecordBatch:
         flat, offsets = binary_rows(batch["text"])
         weights = []
         for low, high in slices(np.diff(offsets)):
             buckets, text = hashed_ngrams(flat[offsets[low]: offsets[high]], offsets[low: high + 1] - offsets[low])
-            weights.append(np.bincount(text, shared.value[buckets], minlength=high - low))
-        return pa.RecordBatch.from_arrays([*(batch[n] for n, _ in others), pa.array(np.concatenate(weights))],
-                                          [*(n for n, _ in others), "log_weight"])
+            total = np.bincount(text, shared.value[buckets], minlength=high - low)
+            weights.append(passage * total / np.maximum(1, np.bincount(text, minlength=high - low)))
+        return pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(np.concatenate(weights))],
+                                          [*names, "log_weight"])
 
-    return map_batches(_binary(docs), compute, ", ".join(f"`{n}` {t}" for n, t in others) + ", log_weight double")
+    return map_batches(_binary(docs), compute, StructType([*others]).add("log_weight", "double"))
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -139,32 +145,57 @@ def gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS,
-             temperature: float = TEMPERATURE, seed: int = SEED, more: tuple[str, ...] = ()) -> DataFrame:
-    """Sample the documents that read like those labelled good: ``doc_id, log_weight, key, kept``.
+@dataclass(frozen=True)
+class Sampler:
+    """What decides on a document, given its id and text alone."""
+
+    ratios: np.ndarray   # of the n-gram models
+    last: float          # the smallest key that is kept
+
+    def keys(self, docs: DataFrame, seed: int = SEED) -> DataFrame:
+        """``docs`` with ``log_weight`` and ``key`` in place of ``text``."""
+        return weigh(docs, self.ratios).withColumn("key", F.col("log_weight") + gumbel(seed))
 
-    The columns of ``docs`` that ``more`` names follow ``doc_id``.
+
+def fit_sampler(docs: DataFrame, labels: DataFrame, target_rows: int = TARGET_ROWS, seed: int = SEED) -> Sampler:
+    """Learn the models from the corpus and its labels, and find out how many documents to keep.
 
     The corpus's model counts all of ``docs``, the target's the documents with ``quality`` 1. As many
     are kept as have at least the weight that best parts good from bad labelled documents; which
-    ones, the noisy keys decide. There is a row for every row of ``docs``; those with the same key
-    as the last one kept are
-    kept too. Null and empty texts have weight 0. Without labels of both qualities everything is kept.
+    ones, the noisy keys decide. Without labels of both qualities everything is kept.
     """
-    texts = texts_of(docs, *more)
     usable = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good")).distinct()
     picked = [usable.where(part).orderBy(F.xxhash64("doc_id")).limit(target_rows) for part in ("good", "not good")]
     sample = stored(picked[0].unionByName(picked[1]).groupBy("doc_id").agg(F.max("good").alias("good")))
-    marked = texts.join(F.broadcast(sample.withColumnRenamed("good", "label")), "doc_id", "left")
+    marked = texts_of(docs).join(F.broadcast(sample.withColumnRenamed("good", "label")), "doc_id", "left")
     ratios = log_ratios(count_ngrams(marked.withColumn("good", F.coalesce("label", F.lit(False)))))
-    weighed = stored(weigh(marked, ratios).withColumn("key", F.col("log_weight") + temperature * gumbel(seed)))
+    weighed = stored(Sampler(ratios, 0.0).keys(marked, seed))
     known = weighed.where("label is not null").select("log_weight", "label").toPandas()
     if known["label"].nunique() < 2:
-        return weighed.select("doc_id", *more, "log_weight", "key", F.lit(True).alias("kept"))
+        return Sampler(ratios, float("-inf"))
     cut = best_cut(known["log_weight"].to_numpy(), known["label"].to_numpy(bool))
     size = weighed.where(F.col("log_weight") >= cut).count()
-    last = nth_largest(weighed, size) if size else float("inf")
-    return weighed.select("doc_id", *more, "log_weight", "key", (F.col("key") >= last).alias("kept"))
+    return Sampler(ratios, nth_largest(weighed, size) if size else float("inf"))
+
+
+def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sample the documents that read like those labelled good: ``doc_id, log_weight, key, kept``.
+
+    There is a row for every row of ``docs``; those with the same key as the last one kept are kept
+    too. Null and empty texts have weight 0.
+    """
+    sampler = fit_sampler(docs, labels)
+    return sampler.keys(texts_of(docs)).withColumn("kept", F.col("key") >= sampler.last)
+
+
+def keep_sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the sample holds, with all their columns.
+
+    Each row is weighed again where it is read, so no text has to be moved to meet its decision.
+    """
+    sampler = fit_sampler(docs, labels)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct("*").alias("row"))
+    return sampler.keys(rows).where(F.col("key") >= sampler.last).select("row.*")
 
 
 def quality_sample_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Vectors are divided into shards of bounded size. In a shard, a posting segment lists the vectors that
 have the same quantised value in one dimension. A query takes all segments by descending impact, the
-product of that value and its own, and adds them up for each vector. It may stop once no vector
+product of that value and its own, and adds them up for each vector. It goes on until no vector
 outside a small set can still reach the best scores found; that set is then scored exactly.
 """
 
@@ -19,8 +19,7 @@ from ledgerloom.sources.tables import stored
 from ledgerloom.session import ship_package
 
 SHARD_ROWS = 8192   # vectors in a shard on average
-STEPS = (0.04, 0.1)       # shares of a shard's postings after which a query looks whether it can stop
-SMALL_SHARE = 0.2         # of a shard, the part that is scored exactly at the end
+FIRST_SHARE = 1 / 32  # of a shard's postings, after which a query first looks whether it can stop; then twice that, ...
 
 
 class ImpactIndex:
@@ -46,24 +45,22 @@ class ImpactIndex:
         ends = np.cumsum(self.counts[order])
         n = len(self.ids)
         possible = np.flatnonzero(self.ids != query_id)
-        for share in STEPS:
-            seen = order[: int(np.searchsorted(ends, len(self.postings) * share))]
-            if len(possible) <= max(k, SMALL_SHARE * n) or not len(seen) or len(seen) == len(order):
-                break
-            # What is not seen yet adds at most the next impact for its dimension.
-            following = float(impact[order[len(seen)]])
+        reached, known = np.zeros(n), np.zeros(n)  # for each vector, its score so far and in how many dimensions
+        done, share = 0, FIRST_SHARE
+        while done < len(order) and len(possible) > 4 * k:
+            upto = max(done + 1, int(np.searchsorted(ends, len(self.postings) * share)))
+            seen = order[done:upto]
             rows = self.postings[spans(self.starts[seen], self.counts[seen])]
-            limit = np.bincount(rows, np.repeat(impact[seen] - following, self.counts[seen]), minlength=n)
-            limit += self.dimensions * following
-            leading = possible[np.argpartition(-limit[possible], k)[: 4 * k]]
+            reached += np.bincount(rows, np.repeat(impact[seen], self.counts[seen]), minlength=n)
+            known += np.bincount(rows, minlength=n)
+            done, share = upto, 2 * share
+            # What is not seen yet adds at most the next impact for its dimension.
+            following = float(impact[order[done]]) if done < len(order) else 0.0
+            limit = (reached + (self.dimensions - known) * following)[possible]
+            leading = possible[np.argpartition(-limit, k)[: 4 * k]]
             worst = np.partition(self.vectors[leading] @ query, -k)[-k]
-            possible = possible[limit[possible] >= worst]
-        # Picking rows out costs more than scoring them, so many rows are scored with all the others.
-        few = len(possible) < n // 8
-        scores = self.vectors[possible] @ query if few else (self.vectors @ query)[possible]
-        if len(scores) > k:
-            able = scores >= np.partition(scores, -k)[-k]
-            possible, scores = possible[able], scores[able]
+            possible = possible[limit >= worst]
+        scores = self.vectors[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible[best]], scores[best]
 
@@ -79,12 +76,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` says which rows are queries. Scores
     are inner products of the quantised components; equal scores rank by ``vec_id``. Vectors that
-    are null, empty or not finite take no part, and a vector of fewer dimensions counts as zero in
+    are null, empty or not finite take no part, nor do those without a ``vec_id``, and a vector of fewer dimensions counts as zero in
     the others. With fewer than ``k`` other rows all are returned.
     """
     ship_package(vectors.sparkSession)
     usable = stored(vectors.select("vec_id", is_query.alias("query"), quantised("embedding", scale).alias("vector"))
-                    .where("size(vector) > 0"))
+                    .where("size(vector) > 0 AND vec_id IS NOT NULL"))
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     shards = -(-count // SHARD_ROWS) or 1
     # Each shard gets its own vectors first, and then every query.

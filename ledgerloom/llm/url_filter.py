@@ -31,9 +31,13 @@ def path_of(url: str | Column) -> Column:
 
 
 def plain_address(url: str | Column) -> Column:
-    """The address that variants share: no ``www.`` or ``m.``, query, fragment or ``.html``."""
+    """The address that variants share: no ``www.`` or ``m.``, fragment or ``.html``.
+
+    The query stays, since it often says which page is meant.
+    """
     host = F.regexp_replace(host_of(url), r"^(www|m|mobile)\.(?=.*\.)", "")
-    return F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(/index)?\.html?$|/$", ""))
+    return F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(/index)?\.html?$|/$", ""),
+                    F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
 
 
 def without_dots(address: Column) -> Column:

@@ -42,6 +42,24 @@ def test_models_on_texts_they_have_not_seen(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, none).collect()} == {0.0}
 
 
+def test_sample_follows_the_weights(spark):
+    """Of rows with weights 1, 2 and 4, a small sample holds them in about these proportions."""
+    rows = spark.range(120_000).selectExpr("id AS doc_id", "ln(pow(2.0D, id % 3)) AS log_weight")
+    keyed = rows.withColumn("key", rows["log_weight"] + quality.gumbel(5)).cache()
+    last = quality.nth_largest(keyed, 6000)
+    counts = dict(keyed.where(keyed["key"] >= last).groupBy((keyed["doc_id"] % 3).alias("kind")).count().collect())
+    assert sum(counts.values()) == 6000
+    assert 1.8 < counts[1] / counts[0] < 2.2 and 3.5 < counts[2] / counts[0] < 4.4
+
+
+def test_length_changes_no_weight(spark):
+    texts = ["ka lo mi ren tu"] * 3
+    docs = spark.createDataFrame([(i, " ".join([t] * 4 ** i)) for i, t in enumerate(texts)], "doc_id long, text string")
+    ratios = np.random.default_rng(1).normal(size=1 << quality.BUCKET_BITS)
+    weights = [r["log_weight"] for r in quality.weigh(docs, ratios).orderBy("doc_id").collect()]
+    assert abs(weights[2] - weights[1]) < 0.2 * np.abs(weights).max() + 10
+
+
 def test_nth_largest_with_ties(spark):
     values = [float(v) for v in [5, 5, 5, 1, 2, 2, 9, -3]] + [i / 7 for i in range(500)]
     keys = spark.createDataFrame([(v,) for v in values], "key double")
@@ -52,16 +70,45 @@ def test_nth_largest_with_ties(spark):
 def test_url_decisions_reach_aliases(spark):
     html = '<head><LINK rel="canonical" href="https://ok.example.org/fr/a"></head>'
     refresh = '<meta http-equiv="refresh" content="0; url=http://bad.net/x">'
-    pages = [(1, "http://site.example/p", html), (2, "http://other.example/q?x=1", refresh), (3, "http://www.other.example/q.html", None),
+    pages = [(1, "http://site.example/p", html), (2, "http://other.example/q?x=1", refresh), (3, "http://www.other.example/q.html?x=1", None),
              (4, "HTTP://A.Example.NET/en/1#top", ""), (5, "http://a.example.net/de", ""), (6, None, html), (7, "nothing", ""),
-             (8, "http://free.example/", ""), (8, "http://free.example/", "")]
+             (8, "http://free.example/", ""), (8, "http://free.example/", ""), (9, "http://other.example/q?x=2", "")]
     rules = spark.createDataFrame(url_filter.STANDARD_RULES, "verdict string, host string, path string")
     got = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
     assert sorted((r["page_id"], r["host"], r["path"], r["rule"] or "", r["verdict"]) for r in got) == [
         (1, "site.example", "/p", "", "allow"), (2, "other.example", "/q", "", "block"),
         (3, "www.other.example", "/q.html", "", "block"), (4, "a.example.net", "/en/1", "example.net/en/", "allow"),
         (5, "a.example.net", "/de", "net/", "block"), (6, "", "", "", "allow"), (7, "", "", "", "allow"),
-        (8, "free.example", "/", "", "allow"), (8, "free.example", "/", "", "allow")]
+        (8, "free.example", "/", "", "allow"), (8, "free.example", "/", "", "allow"), (9, "other.example", "/q", "", "allow")]
+
+
+def test_decisions_equal_a_plain_search(spark):
+    """Random redirects, whose groups are walked page by page."""
+    rng = random.Random(8)
+    hosts = ["a.example", "b.example", "shop.net", "example.net", "x.org", "example.com"]
+    urls = [f"https://{rng.choice(hosts)}/{rng.choice(['en', 'fr', 'de'])}/{i}" for i in range(120)]
+    targets = {i: rng.randrange(120) for i in rng.sample(range(120), 70)}
+    pages = [(i, url, f'<meta http-equiv=refresh content="0;url={urls[targets[i]]}">' if i in targets else "") for i, url in enumerate(urls)]
+
+    def ruled(url):
+        host, path = url[8:].split("/", 1)
+        fits = [(len(h + p), v) for v, h, p in url_filter.STANDARD_RULES
+                if ("." + host).endswith("." + h) and ("/" + path).startswith(p)]
+        return max(fits)[1] if fits else None
+
+    want = {}
+    for i, url in enumerate(urls):
+        group, waiting = {i}, [i]
+        while waiting:
+            at = waiting.pop()
+            near = {targets.get(at, at)} | {a for a, b in targets.items() if b == at}
+            waiting += near - group
+            group |= near
+        found = {ruled(urls[j]) for j in group}
+        want[i] = ruled(url) or ("allow" if "allow" in found else "block" if "block" in found else "allow")
+    rules = spark.createDataFrame(url_filter.STANDARD_RULES, "verdict string, host string, path string")
+    got = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == want and len({(v, r["rule"]) for v, r in zip(want.values(), got)}) > 3
 
 
 def test_relative_targets_become_whole_addresses(spark):
@@ -72,7 +119,7 @@ def test_relative_targets_become_whole_addresses(spark):
                                                         "page_id long, url string, html string"))
     got = [(r["a"], r["b"]) for r in links.collect()]
     assert {b for a, b in got if a == page} == {
-        "https://a.example/d/e/f", "http://spam.net/x", "http://a.example/d/e/page2.html", "http://a.example/d/e/f.html?id=3",
+        "https://a.example/d/e/f?q=1", "http://spam.net/x", "http://a.example/d/e/page2.html", "http://a.example/d/e/f.html?id=3",
         "http://a.example/top", "http://a.example/d/up/a", "https://b.example/c", "http://a.example/d/e/f.html?q=1#part",
         "http://a.example/d/"}
     assert ("http://c.example", "http://c.example/g") in got
@@ -83,7 +130,8 @@ def test_search_equals_all_scores(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
     vectors = [(centres[i % 12] + rng.normal(size=16) * 0.05).round(2).tolist() for i in range(1000)]
-    rows = list(enumerate(vectors)) + [(2000, None), (2010, []), (2020, [float("nan")] * 16), (2030, [None] * 16)]
+    rows = list(enumerate(vectors)) + [(2000, None), (2010, []), (2020, [float("nan")] * 16), (2030, [None] * 16),
+                                           (None, vectors[0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"])
            for r in topk_search.top_k(frame, frame["vec_id"] % 10 == 0, k=5).collect()}

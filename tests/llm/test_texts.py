@@ -167,10 +167,19 @@ def test_identifiers_after_linking_words():
                             ("passport number ", "X1234567"), ("password is ", "hunter22"), ("account_id=", "12345678"),
                             ("SSN nr: ", "078-05-1120"), ("account number is '", "12345678"), ("token ", "id-123456")):
         assert personal_data.find_spans(cue + identifier) == [("account", len(cue), len(cue + identifier))], cue
-    for text in ("account number: none", "the account is closed", "token no. 5", "account notes 12345678"):
+    for text in ("account number: none", "the account is closed", "token no. 5", "account notes 12345678",
+                 "account 2021-03-05", "secret agent007", "Scores: 12 15 18 22 31 45 50", "ISBN 978-3-16-148410-0",
+                 "at 20210305 120000 123", "GB82 WEST 1234 5698 7654 33"):
         assert personal_data.find_spans(text) == [], text
 
 
+def test_bank_account_numbers_are_validated():
+    # Published examples of the format.
+    for number in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"):
+        assert personal_data.find_spans(f"to {number} NOW") == [("account", 3, 3 + len(number))]
+        assert personal_data.find_spans(number) == [("account", 0, len(number))]
+
+
 def test_license_templates(spark):
     rows = texts(7) + ["Released under the MIT License.", "licensed under CC-BY NC 4.0", "Copyright 2020 Jo. All rights reserved",
                        "licensed under the GNU General Public License, version 3"]
