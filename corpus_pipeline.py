@@ -9,48 +9,32 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerloom.llm.batches import read_table
 from ledgerloom.llm.bpe import default_path, encode_documents, read_ranks
-from ledgerloom.llm.decontaminate import benchmark_overlap
+from ledgerloom.llm.decontaminate import drop_overlapping
 from ledgerloom.llm.personal_data import mask_personal_data
-from ledgerloom.llm.quality import resample
+from ledgerloom.llm.quality import keep_sampled
 from ledgerloom.llm.simhash import near_duplicates
 from ledgerloom.sources.tables import stored
 
 
-# Tells the rows apart, since ids may be null or repeated. The stages that drop documents hand it on.
-ROW = "_row_number"
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number in each row, which stays the same however often they are read."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
-
-
-def by_number(docs: DataFrame) -> DataFrame:
-    """The texts, with the row's number for an id."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
-
-
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality sample holds."""
-    docs = numbered(docs)
-    rejected = resample(docs, read_table(spark, sf_dir, "labels"), more=(ROW,)).where(~F.col("kept"))
-    return docs.join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
+    return keep_sampled(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, one document with the smallest id; null counts as the largest."""
-    docs = numbered(docs)
-    groups = near_duplicates(by_number(docs)).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    # Ids may be null or repeated, so rows get numbers, which have to stay the same when they are read again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = (rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+             .groupBy("component_id").agg(F.min(order).alias("first")))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    docs = numbered(docs)
-    found = benchmark_overlap(by_number(docs), read_table(spark, sf_dir, "benchmark")).where("contaminated")
-    return docs.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
+    return drop_overlapping(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
