@@ -24,8 +24,16 @@ def test_scores_every_pending_award(spark, sf_mid):
     assert scores.where("p_activate between 0 and 1").count() == scores.count()
 
 
-def test_without_overdue_awards_nothing_is_predicted(spark, sf_small):
+def test_without_overdue_awards_settled_ones_teach(spark, sf_small):
     tables = PromotionTables.load(spark, sf_small)
-    due_later = tables.tracker.where("active_date >= date'2021-04-09'")
+    due_later = tables.tracker.where("active_date >= date'2021-04-09' or point_status <> 'P'")
     scores = M.award_outcome_model(tables.with_state(due_later, tables.ledger, tables.profile))
-    assert scores.where("p_activate is not null or predicted is not null").count() == 0
+    assert scores.count() == due_later.where("point_status = 'P'").count() > 0
+    assert scores.where("p_activate between 0 and 1 and predicted in ('A', 'E')").count() == scores.count()
+
+
+def test_without_any_outcome_nothing_is_predicted(spark, sf_small):
+    tables = PromotionTables.load(spark, sf_small)
+    pending = tables.tracker.where("active_date >= date'2021-04-09' and point_status = 'P'")
+    scores = M.award_outcome_model(tables.with_state(pending, tables.ledger, tables.profile))
+    assert scores.count() > 0 and scores.where("p_activate is not null or predicted is not null").count() == 0
