@@ -1,5 +1,6 @@
 """Settling against a one-award-at-a-time model, plus expected-result SQL for the simple checks."""
 
+from collections import Counter
 from datetime import datetime
 
 import pandas as pd
@@ -45,6 +46,8 @@ def test_settle_matches_sequential_model(spark, request, which):
     got = outcomes.toPandas()
     assert rows_of(got, T.OUTCOME_COLUMNS) == sorted(m_outcomes)
     assert len(m_outcomes) > 0 and not got["qualified"].all()
+    counts = {tuple(r)[:3]: r.n for r in T.settle_outcome_counts_from_folder(spark, folder).collect()}
+    assert counts == Counter(o[2:5] for o in m_outcomes)
     _same_rows(tracker.toPandas(), m_tracker, t.tracker.columns)
     _same_rows(ledger.toPandas(), m_ledger, t.ledger.columns)
     _same_rows(profile.toPandas(), m_profile, t.profile.columns)
