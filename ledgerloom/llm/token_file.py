@@ -28,6 +28,7 @@ from ledgerloom.sources.tables import work_folder
 BLOCK = 256              # ids between two checkpoints
 CODE_LIMIT = 18          # longest code in bits; ids fit 16 bits, so codes of up to 16 bits always suffice
 SEGMENT_IDS = 1_000_000  # ids in a segment, unless one document has more
+NO_ID = -1 << 63         # stands for a null doc_id in a segment; like null, it comes first
 
 
 def code_lengths(counts: np.ndarray, limit: int = CODE_LIMIT) -> np.ndarray:
@@ -137,7 +138,7 @@ def _encode_segments(docs: DataFrame, definition: str, end_id: int) -> DataFrame
         ends = np.cumsum(counts + 1)
         flat = np.full(int(ends[-1]), end_id, np.uint16)
         flat[spans(ends - counts - 1, counts)] = ids
-        doc_ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype("<i8")
+        doc_ids = batch["doc_id"].cast(pa.int64()).fill_null(NO_ID).to_numpy().astype("<i8")
         rows = []
         for low, high in slices(counts + 1, SEGMENT_IDS):
             begin = int(ends[low] - counts[low] - 1)
@@ -169,7 +170,7 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, end_id: int = 0)
 
     ``definition`` is the JSON text of a vocabulary of at most 65,536 ids. ``end_id`` follows every
     document, so an empty or null text has that id alone. Rows with equal ``doc_id`` are ordered by
-    text. An empty table gives empty tables.
+    text, and those without one come first. An empty table gives empty tables.
     """
     spark = docs.sparkSession
     plain = f"{work_folder(spark)}/plain"
@@ -228,10 +229,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                                        np.frombuffer(row["offsets"], "<i8"), row["n_ids"])
             lengths = np.frombuffer(row["lengths"], "<i8")
             ends = np.concatenate([[0], np.cumsum(lengths)])
-            n = len(lengths)
+            n, doc_ids = len(lengths), np.frombuffer(row["doc_ids"], "<i8")
             out.append(pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, row["part"])), pa.array(np.full(n, row["segment"])),
-                 pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(ends[:-1]), pa.array(lengths),
+                 pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(ends[:-1]), pa.array(lengths),
                  to_binary(ids.astype("<u4"), ends * 4)],
                 ["part", "segment", "doc_id", "within", "n_tokens", "ids"]))
         return pa.Table.from_batches(out).combine_chunks().to_batches()[0]

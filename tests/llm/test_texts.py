@@ -60,6 +60,15 @@ def test_token_folder_round_trip(spark):
         start += len(ids)
 
 
+def test_token_folder_keeps_missing_and_large_ids(spark):
+    docs = spark.createDataFrame([(None, "b"), (2 ** 60 + 1, "a"), (0, "c"), (None, "a")], "doc_id long, text string").coalesce(1)
+    folder = f"{work_folder(spark)}/tokens"
+    with open(bpe.default_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_file.write_tokens(docs, file.read(), folder)
+    got = token_file.read_tokens(spark, folder).orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [None, None, 0, 2 ** 60 + 1]
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     assert token_file.code_lengths(counts, 18).tolist() == [9, 9, 8, 7, 6, 5, 4, 3, 2, 1]
