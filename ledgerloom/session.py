@@ -80,9 +80,9 @@ def cut_lineage(df):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Only the workbook decoder runs Python on executors. When the package is
-    not installed on the cluster, a zip of it is added with ``addPyFile``,
-    which Spark distributes to every executor.
+    The workbook decoder and the corpus tools run Python on executors. When
+    the package is not installed on the cluster, a zip of it is added with
+    ``addPyFile``, which Spark distributes to every executor.
     """
     import os
     import zipfile

@@ -156,6 +156,18 @@ def typed_contacts(rows: DataFrame) -> DataFrame:
     return cells_to_columns(rows, CONTACT_SCHEMA)
 
 
+def listed_numbers(files: DataFrame, *names: str) -> DataFrame:
+    """``path, row_number``, the first cells of each row below the header as whole numbers, and ``reason``.
+
+    ``reason`` says which number is missing, or why a file can't be read, which is one row without a
+    ``row_number``; it is null for good rows.
+    """
+    numbers = [_whole(F.get("cells", F.lit(i)), "bigint").alias(name) for i, name in enumerate(names)]
+    records = decode_workbooks(files).where("kind = 'reject' or kind = 'row' and row_number > 1")
+    missing = [F.when(F.col(name).isNull(), F.lit(f"{name.replace('_', ' ')} is not a whole number")) for name in names]
+    return records.select("path", "row_number", "reason", *numbers).withColumn("reason", F.coalesce("reason", *missing))
+
+
 def import_contacts(files: DataFrame, contacts: DataFrame, out_folder: str) -> DataFrame:
     """Add the customer-merchant pairs of all workbooks to ``contacts``, and write the result.
 
@@ -165,17 +177,10 @@ def import_contacts(files: DataFrame, contacts: DataFrame, out_folder: str) -> D
     the others still load. Returns every contact row with ``added``: false for those given, true for
     each new pair, which is added once however many rows name it. A second import adds nothing.
     """
-    spark = files.sparkSession
-    records = stored(decode_workbooks(files).where("kind = 'reject' or kind = 'row' and row_number > 1")
-                     .select("path", "row_number", "reason", *[
-                         _whole(F.get("cells", F.lit(i)), "bigint").alias(name)
-                         for i, name in enumerate(("customer_number", "merchant_id"))]))
-    bad = F.col("customer_number").isNull() | F.col("merchant_id").isNull()
-    write_table(records.where(bad).select("path", "row_number", F.coalesce(
-        "reason", F.when(F.col("customer_number").isNull(), F.lit("customer number is not a whole number")),
-        F.lit("merchant is not a whole number")).alias("reason")), out_folder, "rejects")
     pair = ["customer_number", "merchant_id"]
-    new = records.where(~bad).select(*pair).distinct().join(contacts.select(*pair), pair, "left_anti")
+    records = stored(listed_numbers(files, *pair))
+    write_table(records.where("reason IS NOT NULL").select("path", "row_number", "reason"), out_folder, "rejects")
+    new = records.where("reason IS NULL").select(*pair).distinct().join(contacts.select(*pair), pair, "left_anti")
     marked = stored(contacts.select(*pair, F.lit(False).alias("added"))
                     .unionByName(new.withColumn("added", F.lit(True))))
     write_table(marked.drop("added"), out_folder, "merchant_contact")
