@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ledgerloom.llm.batches import read_table, spans
+from ledgerloom.llm.batches import read_table
 from ledgerloom.sources.tables import stored
 from ledgerloom.session import ship_package
 
 SHARD_ROWS = 8192   # vectors in a shard on average
-FIRST_SHARE = 1 / 32  # of a shard's postings, after which a query first looks whether it can stop; then twice that, ...
+STEPS = (0.06, 0.7, 1)  # shares of a shard's postings after which a query looks whether it can stop
+FEW = 1 / 8           # of a shard: so many vectors are scored exactly in less time than it takes to read on
 
 
 class ImpactIndex:
@@ -30,7 +31,7 @@ class ImpactIndex:
         n, self.dimensions = vectors.shape
         order = np.argsort(vectors, axis=0, kind="stable").T
         values = np.take_along_axis(vectors.T, order, axis=1).reshape(-1)
-        self.postings = order.reshape(-1)
+        self.postings, self.values = order.reshape(-1), values
         dimension = np.repeat(np.arange(self.dimensions), n)
         new = np.ones(len(values), bool)
         new[1:] = (values[1:] != values[:-1]) | (dimension[1:] != dimension[:-1])
@@ -45,18 +46,23 @@ class ImpactIndex:
         ends = np.cumsum(self.counts[order])
         n = len(self.ids)
         possible = np.flatnonzero(self.ids != query_id)
-        reached, known = np.zeros(n), np.zeros(n)  # for each vector, its score so far and in how many dimensions
-        done, share = 0, FIRST_SHARE
-        while done < len(order) and len(possible) > 4 * k:
-            upto = max(done + 1, int(np.searchsorted(ends, len(self.postings) * share)))
-            seen = order[done:upto]
-            rows = self.postings[spans(self.starts[seen], self.counts[seen])]
-            reached += np.bincount(rows, np.repeat(impact[seen], self.counts[seen]), minlength=n)
-            known += np.bincount(rows, minlength=n)
-            done, share = upto, 2 * share
+        for share in STEPS:
+            if len(possible) <= max(4 * k, FEW * n):
+                break
+            seen = np.sort(order[: int(np.searchsorted(ends, len(self.postings) * share, "right"))])
+            if not len(seen):
+                continue
             # What is not seen yet adds at most the next impact for its dimension.
-            following = float(impact[order[done]]) if done < len(order) else 0.0
-            limit = (reached + (self.dimensions - known) * following)[possible]
+            following = float(impact[order[len(seen)]]) if len(seen) < len(order) else 0.0
+            # The segments seen of a dimension are neighbours, so they are added together.
+            new = np.flatnonzero(np.diff(self.dimension[seen], prepend=-1))
+            last = seen[np.append(new[1:], len(seen)) - 1]
+            runs = [(q, slice(low, high)) for q, low, high in
+                    zip(query[self.dimension[seen[new]]].tolist(), self.starts[seen[new]].tolist(),
+                        (self.starts[last] + self.counts[last]).tolist())]
+            limit = np.bincount(np.concatenate([self.postings[run] for _, run in runs]),
+                                np.concatenate([q * self.values[run] - following for q, run in runs]), minlength=n)
+            limit = (limit + self.dimensions * following)[possible]
             leading = possible[np.argpartition(-limit, k)[: 4 * k]]
             worst = np.partition(self.vectors[leading] @ query, -k)[-k]
             possible = possible[limit >= worst]
@@ -76,8 +82,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` says which rows are queries. Scores
     are inner products of the quantised components; equal scores rank by ``vec_id``. Vectors that
-    are null, empty or not finite take no part, nor do those without a ``vec_id``, and a vector of fewer dimensions counts as zero in
-    the others. With fewer than ``k`` other rows all are returned.
+    are null, empty or not finite take no part, nor do those without a ``vec_id``, and a vector of
+    fewer dimensions counts as zero in the others. With fewer than ``k`` other rows all are returned.
     """
     ship_package(vectors.sparkSession)
     usable = stored(vectors.select("vec_id", is_query.alias("query"), quantised("embedding", scale).alias("vector"))
