@@ -57,12 +57,11 @@ class ImpactIndex:
             # The segments seen of a dimension are neighbours, so they are added together.
             new = np.flatnonzero(np.diff(self.dimension[seen], prepend=-1))
             last = seen[np.append(new[1:], len(seen)) - 1]
-            runs = [(q, slice(low, high)) for q, low, high in
-                    zip(query[self.dimension[seen[new]]].tolist(), self.starts[seen[new]].tolist(),
-                        (self.starts[last] + self.counts[last]).tolist())]
-            limit = np.bincount(np.concatenate([self.postings[run] for _, run in runs]),
-                                np.concatenate([q * self.values[run] - following for q, run in runs]), minlength=n)
-            limit = (limit + self.dimensions * following)[possible]
+            limit = np.full(n, self.dimensions * following)
+            for q, low, high in zip(query[self.dimension[seen[new]]].tolist(), self.starts[seen[new]].tolist(),
+                                    (self.starts[last] + self.counts[last]).tolist()):
+                limit += np.bincount(self.postings[low:high], q * self.values[low:high] - following, minlength=n)
+            limit = limit[possible]
             leading = possible[np.argpartition(-limit, k)[: 4 * k]]
             worst = np.partition(self.vectors[leading] @ query, -k)[-k]
             possible = possible[limit >= worst]
