@@ -71,10 +71,14 @@ def award_features(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION
 
 
 def fit_outcome_model(labelled: DataFrame):
-    """Fit a random forest on features with a ``label``."""
+    """Fit a random forest on features with a ``label``.
+
+    A copy is returned, as it leaves out the training summary. That holds the Spark session, which can't be
+    sent to executors once a query of the session was observed.
+    """
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=6, seed=1,
                                     featureSubsetStrategy="all", subsamplingRate=0.7)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled).copy()
 
 
 def award_outcome_model(tables: PromotionTables, promo: Promotion = DEFAULT_PROMOTION, as_of=SETTLE_AS_OF) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from ledgerloom.plans import model as M
 from ledgerloom.plans.params import PromotionTables
 from ledgerloom.plans.settle import settle
@@ -37,3 +40,11 @@ def test_without_any_outcome_nothing_is_predicted(spark, sf_small):
     pending = tables.tracker.where("active_date >= date'2021-04-09' and point_status = 'P'")
     scores = M.award_outcome_model(tables.with_state(pending, tables.ledger, tables.profile))
     assert scores.count() > 0 and scores.where("p_activate is not null or predicted is not null").count() == 0
+
+
+def test_predicts_in_a_session_that_has_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    rows = spark.range(40).select(*[(F.col("id") % 2).cast("double").alias(name) for name in [*M.FEATURES, "label"]])
+    right = M.fit_outcome_model(rows).transform(rows).where("prediction = label").count()
+    assert (seen.get["n"], right) == (3, 40)
