@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerloom.llm.batches import map_batches, read_table, texts_of
 from ledgerloom.llm.pieces import LETTER, PieceCoder, character_classes, span_hashes
+from ledgerloom.sources.tables import stored
 
 ORDER = 6          # characters in the longest counted sequence
 SHARED = 1         # sequences of up to so many characters are counted for both classes together
 DISCOUNT = 0.95
 TOXIC_SHARE = 0.01
 SLOT_BITS = 20     # log2 of the slots in each table of counts, whatever the labelled texts hold
-FIT_ROWS = 3_000   # labelled rows of each class that are used at most, picked by a hash of their id
 FOLDS = 5
 WORDS_AT_ONCE = 50_000
 
@@ -87,19 +87,33 @@ def words_of(texts: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def fit_tables(labelled: DataFrame) -> Tables:
-    """Count ``text, toxic`` rows: for each slot the sequences, their contexts, and distinct followers."""
+    """Count ``text, toxic`` rows: for each slot the sequences, their contexts, and distinct followers.
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    The words are counted first, so that sequences are taken from each distinct word once.
+    """
+
+    def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, toxic = batch["text"].to_pylist(), batch["toxic"].to_pylist()
-        parts = []
+        found = [words_of([t for t, c in zip(texts, toxic) if c == label]) for label in (0, 1)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([w.encode("utf-8", "surrogatepass") for words, _ in found for w in words], pa.binary()),
+             pa.array(np.repeat([0, 1], [len(words) for words, _ in found])),
+             pa.array(np.concatenate([n for _, n in found]))], ["word", "toxic", "n"])
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        words = [w.decode("utf-8", "surrogatepass") for w in batch["word"].to_pylist()]
+        toxic, n, parts = batch["toxic"].to_numpy(), batch["n"].to_numpy(), []
         for label in (0, 1):
-            words, counts = words_of([t for t, c in zip(texts, toxic) if c == label])
-            for i in range(0, len(words), WORDS_AT_ONCE):
-                rows = count_sequences(words[i: i + WORDS_AT_ONCE], counts[i: i + WORDS_AT_ONCE])
+            own = np.flatnonzero(toxic == label)
+            for i in range(0, len(own), WORDS_AT_ONCE):
+                part = own[i: i + WORDS_AT_ONCE]
+                rows = count_sequences([words[j] for j in part], n[part])
                 parts.append(rows.append_column("toxic", pa.array(np.full(rows.num_rows, label))))
         return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if parts else None
 
-    seen = map_batches(labelled.select("text", "toxic"), count,
+    words = map_batches(labelled.select("text", "toxic"), count_words, "word binary, toxic long, n long") \
+        .groupBy("word", "toxic").agg(F.sum("n").alias("n"))
+    seen = map_batches(words, count,
                        "gram long, context long, shorter long, shorter_context long, size long, "
                        "whole boolean, n long, toxic long") \
         .groupBy("gram", "toxic").agg(F.sum("n").alias("n"), *(
@@ -111,8 +125,8 @@ def fit_tables(labelled: DataFrame) -> Tables:
     def of_class(label: int) -> Column:
         return F.sum(F.when((F.col("toxic") == label) | (F.col("size") <= SHARED), F.col("n")).otherwise(0))
 
-    grams = counted.groupBy("gram").agg(F.first("context").alias("context"), of_class(0).alias("k0"),
-                                        of_class(1).alias("k1"))
+    grams = stored(counted.groupBy("gram").agg(F.first("context").alias("context"), of_class(0).alias("k0"),
+                                               of_class(1).alias("k1")))
     in_slot = {c: F.shiftrightunsigned(c, 64 - SLOT_BITS).alias("slot") for c in ("gram", "context")}
     tables = np.zeros((3, 2, 1 << SLOT_BITS), np.float32)
     rows = grams.groupBy(in_slot["gram"]).agg(F.sum("k0"), F.sum("k1")).toPandas().to_numpy(np.int64)
@@ -173,13 +187,18 @@ def measure(docs: DataFrame, tables: Tables) -> DataFrame:
     return map_batches(docs, compute, ", ".join(f"`{n}` {t}" for n, t in others) + ", difference double")
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly damped logistic regression on one measure."""
-    design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
+def fit_logistic(known: DataFrame) -> tuple[float, float]:
+    """Slope and intercept of a lightly damped logistic regression of ``toxic`` on ``difference``.
+
+    Newton's method; each step sums over all rows and brings five numbers to the driver.
+    """
+    x, weights = F.col("difference"), np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        step = np.linalg.solve((design.T * (p * (1 - p) + 1e-9)) @ design + 1e-3 * np.eye(2),
-                               design.T @ (y - p) - 1e-3 * weights)
+        margin = F.greatest(F.least(x * float(weights[0]) + float(weights[1]), F.lit(30.0)), F.lit(-30.0))
+        rows = known.select(x, "toxic", (1 / (1 + F.exp(-margin))).alias("p"))
+        error, bend = F.col("toxic") - F.col("p"), F.col("p") * (1 - F.col("p")) + 1e-9
+        ex, e, bxx, bx, b = rows.agg(*[F.sum(c) for c in (error * x, error, bend * x * x, bend * x, bend)]).first()
+        step = np.linalg.solve(np.array([[bxx, bx], [bx, b]]) + 1e-3 * np.eye(2), np.array([ex, e]) - 1e-3 * weights)
         weights = weights + step
         if np.abs(step).max() < 1e-8:
             break
@@ -190,26 +209,22 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text: ``doc_id, held_out, score, predicted``.
 
-    Labels are learnt only where the fold of ``doc_id`` is not 0: the last fold sets how a measure
-    becomes a score between 0 and 1, the others give the counts. Null and empty texts, and texts
-    without letters, have measure 0. Labels that are null or have no document are ignored. If one
-    class has no labelled text, every score is 0.
+    Labels are learnt only where the fold of ``doc_id`` is not 0, there all of them: the last fold
+    sets how a measure becomes a score between 0 and 1, the others give the counts. Null and empty
+    texts, and texts without letters, have measure 0. Labels that are null or have no document are
+    ignored. If one class has no labelled text, every score is 0.
     """
     texts = texts_of(docs)
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).distinct()
-
-    def sample(folds: Column) -> DataFrame:
-        picked = [usable.where(folds & (F.col("toxic") == label)).orderBy(F.xxhash64("doc_id")).limit(fit_rows)
-                  for label in (0, 1)]
-        return texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-
-    tables = fit_tables(sample((fold() > 0) & (fold() < FOLDS - 1)))
-    known = measure(sample(fold() == FOLDS - 1), tables).select("difference", "toxic").toPandas()
-    both = known["toxic"].nunique() == 2 and all(t.any() for t in tables[1])
-    slope, intercept = fit_logistic(known["difference"].to_numpy(), known["toxic"].to_numpy()) if both else (0.0, 0.0)
+    # Texts meet their labels once; labels are too many to be sent to every task.
+    labelled = stored(texts.where(fold() > 0).join(usable.where(fold() > 0), "doc_id"))
+    tables = fit_tables(labelled.where(fold() < FOLDS - 1))
+    known = stored(measure(labelled.where(fold() == FOLDS - 1), tables).select("difference", "toxic"))
+    both = known.select("toxic").distinct().count() == 2 and all(t.any() for t in tables[1])
+    slope, intercept = fit_logistic(known) if both else (0.0, 0.0)
     score = 1 / (1 + F.exp(-(F.col("difference") * slope + intercept))) if both else F.lit(0.0)
     return measure(texts, tables).select("doc_id", (fold() == 0).alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

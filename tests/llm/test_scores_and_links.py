@@ -1,6 +1,7 @@
 """Scoring models on made-up texts, URL rules and vector search against plain versions."""
 
 import random
+import zlib
 
 import numpy as np
 
@@ -42,6 +43,19 @@ def test_models_on_texts_they_have_not_seen(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, none).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """Each made-up word stands in one text that is counted, and in texts that are to be judged by it."""
+    rng = random.Random(4)
+    folds = [zlib.crc32(str(i).encode()) % toxicity.FOLDS for i in range(20_000)]
+    words = [["".join(rng.choices("abdeiklmnoprstuz", k=9)) for _ in folds] for _ in range(2)]
+    counted = [[i for i, fold in enumerate(folds) if 0 < fold < 4 and i % 2 == label] for label in (0, 1)]
+    assert min(map(len, counted)) > 5_000
+    rows = [(i, words[i % 2][i if 0 < fold < 4 else rng.choice(counted[i % 2])], i % 2) for i, fold in enumerate(folds)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.toxicity(data.select("doc_id", "text"), data.select("doc_id", "toxic"))
+    assert np.mean([r["predicted"] == r["doc_id"] % 2 for r in scored.where("held_out").collect()]) > 0.97
+
+
 def test_sample_follows_the_weights(spark):
     """Of rows with weights 1, 2 and 4, a small sample holds them in about these proportions."""
     rows = spark.range(120_000).selectExpr("id AS doc_id", "ln(pow(2.0D, id % 3)) AS log_weight")
