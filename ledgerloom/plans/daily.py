@@ -13,7 +13,7 @@ instead of from the sources.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.filters import within_last_days_condition, within_period
+from ..operators.joins import exclude_existing, flag_existing
 from ..sources.tables import at_once, scan_table, stored, table_path, work_folder, write_table
 from ..sources.versions import RANGE_WIDTH, Version, changed_ranges, read_version, write_version
 from . import grant, promotion, settle
@@ -81,11 +83,12 @@ MANIFEST_SCHEMA = ("kind string, as_of string, name string, applied bigint, miss
 
 
 def write_run(day: Day, run_folder: str, previous: dict[str, Version] | None = None,
-              width: int = RANGE_WIDTH) -> dict[str, Version]:
+              width: int | None = RANGE_WIDTH) -> dict[str, Version]:
     """Write a run under ``run_folder``; returns where each state table now lives.
 
     ``previous`` says where the tables lived before the run. Of those, only the key ranges that the run
-    changed are written; without it, the tables are written whole. The manifest (step counts and the
+    changed are written, or with no ``width`` the tables that it changed, but for their ``rest``; without
+    ``previous``, the tables are written whole. The manifest (step counts and the
     location of every range) comes last; a run folder without it is incomplete and never read.
     """
     frames = dict(zip(STATE_KEYS, (day.tables.tracker, day.tables.ledger, day.tables.profile)))
@@ -93,6 +96,8 @@ def write_run(day: Day, run_folder: str, previous: dict[str, Version] | None = N
     def write(name: str) -> Version:
         if not previous:
             return Version(write_table(frames[name], run_folder, name))
+        if width is None:
+            return replace(previous[name], base=write_table(frames[name], run_folder, name)) if name in day.changed else previous[name]
         ranges = changed_ranges(day.changed.get(name, []), width)
         return write_version(frames[name], previous[name], ranges, run_folder, name, STATE_KEYS[name], width)
 
@@ -102,6 +107,7 @@ def write_run(day: Day, run_folder: str, previous: dict[str, Version] | None = N
     for name, version in where.items():
         manifest.append(("table", None, name, None, None, None, version.base))
         manifest += [("range", None, name, None, None, number, path) for number, path in version.ranges.items()]
+        manifest += [("rest", None, name, None, None, None, version.rest)] if version.rest else []
     write_table(day.report.sparkSession.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1), run_folder, REPORT)
     return where
 
@@ -114,14 +120,15 @@ def run_complete(spark: SparkSession, run_folder: str) -> bool:
         return False
 
 
-def run_locations(spark: SparkSession, run_folder: str) -> tuple[dict[str, Version], int]:
-    """Where the state tables of a completed run live, and the width of their key ranges."""
+def run_locations(spark: SparkSession, run_folder: str) -> tuple[dict[str, Version], int | None]:
+    """Where the state tables of a completed run live, and the width of their key ranges, if they have any."""
     if not run_complete(spark, run_folder):
         raise ValueError(f"run folder {run_folder} has no report: the run did not complete")
     rows = scan_table(spark, run_folder, REPORT).where("kind <> 'step'").collect()
     bases = {r["name"]: r["path"] for r in rows if r["kind"] == "table"}
     ranges = {name: {r["key_range"]: r["path"] for r in rows if r["kind"] == "range" and r["name"] == name} for name in bases}
-    return ({name: Version(base, ranges[name]) for name, base in bases.items()},
+    rests = {r["name"]: r["path"] for r in rows if r["kind"] == "rest"}
+    return ({name: Version(base, ranges[name], rests.get(name)) for name, base in bases.items()},
             next(r["key_range"] for r in rows if r["kind"] == "run"))
 
 
@@ -141,31 +148,80 @@ def day_folder(root: str, day: date) -> str:
     return f"{root.rstrip('/')}/day={day.isoformat()}"
 
 
+def customers_in_play(tables: PromotionTables, recent: DataFrame) -> DataFrame:
+    """Customers with an open award, and those who may still earn one on the ``recent`` invoices."""
+    open_awards = tables.tracker.where("point_status is null or point_status = 'P'")
+    buyers = tables.contacts.join(recent, "customer_number", "left_semi")
+    return open_awards.select("customer_number").unionByName(buyers.select("customer_number")).dropna().distinct()
+
+
+def narrow_tables(tables: PromotionTables, out: str, promo: Promotion, first: date) -> tuple[PromotionTables, dict[str, Version]]:
+    """What daily runs from ``first`` on can read or change, so that a day's work doesn't grow with the history.
+
+    Also gives where the state tables live: the rows in play, and as ``rest`` all others. Only customers in
+    play are granted or settled; a ledger row that an open award links to may be another customer's. The last
+    ledger row stays in play since numbering goes on from it.
+    """
+    enrolled = promotion.enrolled_customers(tables.accounts, tables.customers, tables.contacts, tables.tracker, promo)
+    merchants = exclude_existing(enrolled.select("merchant_id").distinct(), tables.tracker, "merchant_id")
+    recent = tables.invoices.where(within_last_days_condition("invoice_date", promo.invoice_days, first))
+    accounts, customers, contacts, recent = at_once(
+        lambda: stored(tables.accounts.where(promo.membership())),
+        lambda: stored(within_period(tables.customers, "entered_date", promo.begin, promo.end)),
+        lambda: stored(tables.contacts.join(merchants, "merchant_id", "left_semi").select(*tables.contacts.columns)),
+        lambda: stored(recent))
+    tables = replace(tables, accounts=accounts, customers=customers, contacts=contacts)
+    in_play = stored(customers_in_play(tables, recent))
+    # Of older invoices it only matters who has one that was not returned.
+    buyers = tables.invoices.where(F.coalesce("rma_number", F.lit(0)) == 0).select("customer_number") \
+        .join(in_play, "customer_number", "left_semi").distinct()
+    links = tables.tracker.where("point_status = 'P'").select(F.col("point_trans_no").alias("transaction_number"))
+    last = promotion.next_id(tables.ledger, "transaction_number") - 1
+    ledger = flag_existing(flag_existing(tables.ledger, in_play, "customer_number", "_own"), links, "transaction_number", "_linked") \
+        .withColumn("_open", F.col("_own") | F.col("_linked") | F.coalesce(F.col("transaction_number") == last, F.lit(False)))
+    profile = flag_existing(tables.profile, in_play, "customer_number", "_open")
+
+    def part(table: DataFrame, like: DataFrame, name: str, is_open: bool) -> str:
+        rows = table.where(F.col("_open") == is_open).select(*like.columns)
+        return write_table(rows, f"{out}/{'open' if is_open else 'rest'}", name)
+
+    buyers, tracker, *parts = at_once(
+        lambda: stored(buyers), lambda: write_table(tables.tracker, f"{out}/open", "award_tracker"),
+        *[partial(part, table, like, name, is_open) for is_open in (True, False)
+          for table, like, name in ((ledger, tables.ledger, "point_ledger"), (profile, tables.profile, "customer_profile"))])
+    where = {"award_tracker": Version(tracker), "point_ledger": Version(parts[0], rest=parts[2]),
+             "customer_profile": Version(parts[1], rest=parts[3])}
+    return replace(tables, invoices=recent.unionByName(buyers, allowMissingColumns=True)), where
+
+
 def run_days(spark: SparkSession, sources: PromotionTables, out_root: str, first: date, last: date,
-             promo: Promotion = DEFAULT_PROMOTION, at: time = time(12, 0),
-             source_paths: dict[str, str] | None = None, width: int = RANGE_WIDTH) -> PromotionTables:
+             promo: Promotion = DEFAULT_PROMOTION, at: time = time(12, 0)) -> PromotionTables:
     """Run every day from ``first`` to ``last``, each on the previous day's tables.
 
-    Every attempt at a day gets a new folder below that day's, holding the key
-    ranges it changed and the locations of the others (``source_paths`` gives
-    those of the given tables). Days with a complete attempt are skipped, so
-    after a stop the job resumes from the last completed day, whatever the
-    stopped attempt left behind. ``width`` must stay the same for all days of a folder.
+    The rows that these days can change are set apart once. Every attempt at a day gets a new folder
+    below that day's, holding these rows of the tables it changed and the locations of all others. Days
+    with a complete attempt are skipped, so after a stop the job resumes from the last completed day,
+    whatever the stopped attempt left behind.
     """
-    state = sources
-    where = {name: Version(path) for name, path in source_paths.items()} if source_paths else None
+    def state(tables: PromotionTables, where: dict[str, Version], width: int | None = None) -> PromotionTables:
+        return tables.with_state(*[read_version(spark, where[name], key, width) for name, key in STATE_KEYS.items()])
+
+    left, narrow = sources, None
+    where: dict[str, Version] = {}
     day = first
     while day <= last:
         folder = complete_attempt(spark, day_folder(out_root, day))
         if folder:
             where, width = run_locations(spark, folder)
+            left, narrow = state(sources, where, width), None
         else:
-            done = run_day(state, promo, datetime.combine(day, at))
-            folder = f"{day_folder(out_root, day)}/attempt-{uuid.uuid4().hex}"
-            where = write_run(done, folder, where, width)
-        state = sources.with_state(*[read_version(spark, where[name], key, width) for name, key in STATE_KEYS.items()])
+            if narrow is None:
+                narrow, where = narrow_tables(left, f"{out_root.rstrip('/')}/tables-{uuid.uuid4().hex}", promo, day)
+            in_play = state(narrow, {name: replace(version, rest=None) for name, version in where.items()})
+            done = run_day(in_play, promo, datetime.combine(day, at))
+            where = write_run(done, f"{day_folder(out_root, day)}/attempt-{uuid.uuid4().hex}", where, None)
         day += timedelta(days=1)
-    return state
+    return left if narrow is None else state(sources, where)
 
 
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:
@@ -202,5 +258,5 @@ def run_promotion_day_from_folder(spark: SparkSession, folder: str) -> DataFrame
 
 def run_promotion_days_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     state = run_days(spark, PromotionTables.load(spark, folder), work_folder(spark, "days"),
-                     date(2021, 3, 10), date(2021, 4, 9), source_paths=_given(folder))
+                     date(2021, 3, 10), date(2021, 4, 9))
     return state.tracker

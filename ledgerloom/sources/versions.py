@@ -8,7 +8,7 @@ wrote. So a run that changes a few rows of a large table writes a few ranges, no
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,14 @@ RANGE = "key_range"
 
 @dataclass(frozen=True)
 class Version:
-    """Where a table lives: one dataset for all ranges, but for those with a dataset of their own."""
+    """Where a table lives: one dataset for all ranges, but for those with a dataset of their own.
+
+    ``rest`` may name a further dataset, with rows that no later version changes.
+    """
 
     base: str
     ranges: dict[int, str] = field(default_factory=dict)
+    rest: str | None = None
 
 
 def range_of(key: str, width: int = RANGE_WIDTH) -> Column:
@@ -45,6 +49,9 @@ def within_ranges(key: str, numbers: Iterable[int], width: int = RANGE_WIDTH) ->
 
 def read_version(spark: SparkSession, version: Version, key: str, width: int = RANGE_WIDTH) -> DataFrame:
     base = spark.read.parquet(version.base)
+    if version.rest:
+        changing = read_version(spark, replace(version, rest=None), key, width)
+        return changing.unionByName(spark.read.schema(base.schema).parquet(version.rest))
     if not version.ranges:
         return base
     kept = base.where(F.col(key).isNull() | ~within_ranges(key, version.ranges, width))
@@ -73,4 +80,4 @@ def write_version(table: DataFrame, previous: Version, ranges: set[int], folder:
     path = table_path(folder, name)
     (table.where(within_ranges(key, ranges, width)).withColumn(RANGE, range_of(key, width))
      .repartition(RANGE).write.partitionBy(RANGE).parquet(path))
-    return Version(previous.base, previous.ranges | {n: f"{path}/{RANGE}={n}" for n in ranges})
+    return replace(previous, ranges=previous.ranges | {n: f"{path}/{RANGE}={n}" for n in ranges})

@@ -95,3 +95,19 @@ def test_fifty_awards_of_one_customer_settle_in_one_pass(spark, scratch):
         columns = frame.columns
         assert rows_of(frame.toPandas(), columns) == rows_of(pd.DataFrame(rows, columns=columns), columns)
     assert {(o[2], o[3], o[4]) for o in want[3]} >= {(True, True, True), (True, False, True), (False, True, False)}
+
+
+def test_days_write_only_the_rows_in_play(spark, scratch):
+    """One award is granted and one settled; the latter's ledger number also stands in another customer's row."""
+    write_state(spark, scratch + "/given", [award(i, i, "A") for i in range(1, 950)] + [
+        award(950, 1007), award(951, 1008, "P", date(2021, 3, 10), 500)],
+        [points(i, i % 50) for i in range(1, 950)] + [points(500, 1008, "P")],
+        [balance(i, 0, 0) for i in range(1, 500)] + [balance(1008, 2500, 0), balance(None, 1, 1)])
+    before = load(spark, scratch + "/given")
+    got = D.run_days(spark, before, scratch + "/days", date(2021, 3, 10), date(2021, 3, 10))
+    want = D.run_day(before).tables
+    for a, b in ((got.tracker, want.tracker), (got.ledger, want.ledger), (got.profile, want.profile)):
+        assert a.columns == b.columns and rows_of(a.toPandas(), a.columns) == rows_of(b.toPandas(), b.columns)
+    written = [spark.read.parquet(f"{scratch}/days/day=2021-03-10/attempt-*/{name}.parquet").count()
+               for name in ("point_ledger", "customer_profile")]
+    assert written == [4, 2]
